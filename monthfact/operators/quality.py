@@ -176,12 +176,13 @@ def reconcile_slices_with_raw(slices: DataFrame, rolled: DataFrame) -> DataFrame
         F.sum("total_beneficiarios").cast("long").alias("beneficiarios_bruto"),
         F.sum("valor_total_pago").cast(TOTAL_TYPE).alias("valor_bruto"),
     )
+    r = r.select(*[F.col(c).alias("_r_" + c) for c in key], "beneficiarios_bruto", "valor_bruto")
     cond = F.lit(True)
     for c in key:
-        cond = cond & s[c].eqNullSafe(r[c])
+        cond = cond & F.col(c).eqNullSafe(F.col("_r_" + c))
     joined = s.join(r, cond, "full_outer")
     return joined.select(
-        *[F.coalesce(s[c], r[c]).alias(c) for c in key],
+        *[F.coalesce(F.col(c), F.col("_r_" + c)).alias(c) for c in key],
         "beneficiarios_fatia",
         "beneficiarios_bruto",
         "valor_fatia",
