@@ -80,7 +80,9 @@ def prefer_reduced_per_month(files: DataFrame, marker: str = REDUCED_MARKER) ->
     dated = with_file_month(files).where(F.col("file_month").isNotNull())
     flagged = dated.withColumn("_reduced", is_reduced(marker=marker).cast("int"))
     month_has = F.max("_reduced").over(Window.partitionBy("file_month"))
-    return flagged.where(F.col("_reduced") == month_has).drop("_reduced")
+    return flagged.withColumn("_month_has", month_has).where(F.col("_reduced") == F.col("_month_has")).drop(
+        "_reduced", "_month_has"
+    )
 
 
 def raw_candidates(files: DataFrame, folder: str = "Files/detalhado/", name_part: str = "_pagamentos",
