@@ -30,6 +30,8 @@ from monthfact.schema import CODE, MONTH
 
 # Files are sized by rows: about this many fact rows per output file.
 DEFAULT_ROWS_PER_FILE = 1_000_000
+# Bits of bucket number per clustering column (256 buckets each).
+DEFAULT_BITS = 8
 # A string column with at most this many distinct values is ranked; above it, hashed.
 MAX_RANKED_VALUES = 100_000
 
@@ -92,7 +94,7 @@ def zorder_cluster(
     to the row count divided by `rows_per_file`.
     """
     if bits is None:
-        bits = max(1, min(16, 63 // max(1, len(cols))))
+        bits = max(1, min(DEFAULT_BITS, 63 // max(1, len(cols))))
     total = None
     if n_files is None:
         total = df.count()

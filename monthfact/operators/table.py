@@ -60,6 +60,18 @@ def table_schema(spark: SparkSession, path: str) -> T.StructType:
     return read_fact_table(spark, path).schema
 
 
+def conform_to_table(batch: DataFrame, schema: T.StructType) -> DataFrame:
+    """Batch aligned to the table's spelling and types, with table columns it lacks added as typed nulls.
+
+    Writing the full table schema into every new file keeps a column such as a
+    load timestamp in the table even after every older file has been replaced.
+    """
+    aligned = align_to_schema(batch, schema)
+    present = {c.lower() for c in aligned.columns}
+    missing = [f for f in schema.fields if f.name.lower() not in present]
+    return aligned.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+
+
 def batch_months(batch: DataFrame) -> list[int]:
     """The batch's months, checked: raises InvalidMonthError on a null or invalid month.
 
@@ -92,7 +104,7 @@ def append_evolving(spark: SparkSession, batch: DataFrame, path: str) -> None:
     as null in older rows, because the table is always read with schema merging.
     """
     if table_exists(spark, path):
-        batch = align_to_schema(batch, table_schema(spark, path))
+        batch = conform_to_table(batch, table_schema(spark, path))
     batch.write.mode("append").partitionBy(MONTH).parquet(path)
 
 
@@ -126,8 +138,7 @@ def replace_months(
     if not table_exists(spark, path):
         create_table(batch, path, max_records_per_file)
         return months
-    aligned = align_to_schema(batch, table_schema(spark, path))
-    overwrite_months(aligned, path, max_records_per_file)
+    overwrite_months(conform_to_table(batch, table_schema(spark, path)), path, max_records_per_file)
     return months
 
 
@@ -158,3 +169,19 @@ def delete_months(spark: SparkSession, path: str, months: Iterable[int]) -> None
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{MONTH}` = {m}) SELECT {nulls} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def dedupe_months(spark: SparkSession, path: str) -> list[int]:
+    """Repair months holding repeated rows: keep one copy of each distinct row, rewrite only those months.
+
+    Rows sharing the grain key but differing in any value are all kept. Returns
+    the rewritten months.
+    """
+    from monthfact.operators.quality import months_with_repeats
+
+    current = read_fact_table(spark, path)
+    months = sorted(r[MONTH] for r in months_with_repeats(current).collect())
+    if not months:
+        return []
+    overwrite_months(current.where(F.col(MONTH).isin(months)).distinct(), path)
+    return months

@@ -119,3 +119,72 @@ def landing_inventory(manifest: DataFrame) -> DataFrame:
             F.max("modification_time").alias("ultima_chegada"),
         )
     )
+
+
+class LandingArea:
+    """A landing area: its file listing, and the lines of chosen files grouped by file layout.
+
+    `lines(paths)` returns one DataFrame per file layout, each carrying the
+    source path in `arquivo_origem`, so raw lines of every layout can be
+    conformed separately and combined before a single rollup.
+    """
+
+    def manifest(self) -> DataFrame:
+        raise NotImplementedError
+
+    def lines(self, paths: DataFrame) -> list[DataFrame]:
+        raise NotImplementedError
+
+
+class IngestedLanding(LandingArea):
+    """A landing area whose files were already read into tables keyed by source path.
+
+    `listing` lists the files (path, length, modification_time); each table in
+    `contents` holds the lines of one file layout with the path each line came
+    from in `arquivo_origem`. Choosing files is a semi-join of the contents
+    against the chosen paths, which are few and broadcast after a size check.
+    """
+
+    def __init__(self, listing: DataFrame, contents: list[DataFrame]):
+        self._listing = listing
+        self._contents = contents
+
+    def manifest(self) -> DataFrame:
+        return self._listing
+
+    def lines(self, paths: DataFrame) -> list[DataFrame]:
+        from monthfact.operators.joins import broadcast_if_small
+
+        chosen = broadcast_if_small(paths.select(F.col("path").alias("arquivo_origem")).distinct())
+        return [c.join(chosen, "arquivo_origem", "left_semi") for c in self._contents]
+
+
+class FolderLanding(LandingArea):
+    """A landing folder read directly: files are listed with Spark and read as Parquet.
+
+    Files are grouped by their parent folder, each folder being one delivery
+    series with one layout; each group is read in one scan and tagged with the
+    file it came from (`_metadata.file_path`, made relative to the root).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root.rstrip("/")
+
+    def manifest(self) -> DataFrame:
+        return list_landing(self._spark, self._root)
+
+    def lines(self, paths: DataFrame) -> list[DataFrame]:
+        rows = paths.select("path").distinct().collect()
+        groups: dict[str, list[str]] = {}
+        for r in rows:
+            folder = r.path.rsplit("/", 1)[0] if "/" in r.path else ""
+            groups.setdefault(folder, []).append(f"{self._root}/{r.path}")
+        root_path = urlparse(self._root).path if "://" in self._root or self._root.startswith("file:") else self._root
+        prefix = root_path.rstrip("/") + "/"
+        out = []
+        for folder in sorted(groups):
+            df = self._spark.read.parquet(*sorted(groups[folder]))
+            start = F.instr(F.col("_metadata.file_path"), prefix) + F.lit(len(prefix))
+            out.append(df.withColumn("arquivo_origem", F.col("_metadata.file_path").substr(start, F.lit(1 << 30))))
+        return out
