@@ -37,7 +37,8 @@ MAX_RANKED_VALUES = 100_000
 
 
 def _numeric_bucket(df: DataFrame, c: str, bits: int) -> Column:
-    n = 1 << bits
+    """Bucket 1..2^bits-1 by approximate quantile boundaries; null is 0."""
+    n = (1 << bits) - 1
     probs = [i / n for i in range(1, n)]
     bounds = df.select(F.percentile_approx(F.col(c).cast("double"), probs, 10_000).alias("b")).first()["b"]
     if not bounds:
@@ -49,9 +50,10 @@ def _numeric_bucket(df: DataFrame, c: str, bits: int) -> Column:
 
 
 def _string_bucket(df: DataFrame, c: str, bits: int) -> tuple[Column, DataFrame | None]:
+    """Bucket 1..2^bits-1 by rank among distinct values (or by hash when too many); null is 0."""
     distinct = df.select(c).where(F.col(c).isNotNull()).distinct()
     n_values = distinct.count()
-    top = (1 << bits) - 1
+    top = (1 << bits) - 2
     if n_values <= MAX_RANKED_VALUES:
         ranks = distinct.select(
             c, (F.percent_rank().over(_whole_window(c)) * top).cast("long").alias(f"_rank_{c}")
