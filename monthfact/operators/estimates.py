@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfact.functions import first_name
-from monthfact.operators.joins import broadcast_if_small
 from monthfact.schema import MONTH
 
 NIS = "nis_favorecido"
@@ -75,7 +74,9 @@ def stratified_sample(
     each stratum is split into about n / `rows_per_bin` bins by u, bins are
     counted, the bin holding the cut is found from cumulative bin counts, and
     only the rows of that one bin are ranked. All other rows are kept or
-    dropped by their bin alone.
+    dropped by their bin alone. The per-stratum tables are aggregates; adaptive
+    execution broadcasts them when their measured size is small and shuffles
+    otherwise.
     """
     cols = df.columns
     tagged = df.select("*", F.struct(*strata).alias("_s"), F.rand(seed).alias("_u"))
@@ -84,7 +85,7 @@ def stratified_sample(
         F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(fraction))).cast("long").alias("_k"),
         F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bin))).cast("long").alias("_bins"),
     )
-    binned = tagged.join(broadcast_if_small(sizes), "_s").withColumn(
+    binned = tagged.join(sizes, "_s").withColumn(
         "_bin", F.least(F.floor(F.col("_u") * F.col("_bins")), F.col("_bins") - 1)
     )
     counts = binned.groupBy("_s", "_k", "_bin").agg(F.count(F.lit(1)).alias("_c"))
@@ -93,7 +94,7 @@ def stratified_sample(
     cut = cum.where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
         "_s", F.col("_bin").alias("_cut_bin"), (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_need")
     )
-    rows = binned.join(broadcast_if_small(cut), "_s")
+    rows = binned.join(cut, "_s")
     below = rows.where(F.col("_bin") < F.col("_cut_bin"))
     rank = F.row_number().over(Window.partitionBy("_s", "_bin").orderBy("_u"))
     at_cut = rows.where(F.col("_bin") == F.col("_cut_bin")).withColumn("_r", rank).where(F.col("_r") <= F.col("_need"))

@@ -129,16 +129,16 @@ def replace_months(
 
     Months are validated before anything is written (a null or invalid month
     raises and leaves the table unchanged); an empty batch is a no-op. When no
-    table exists yet the batch creates it. Returns the loaded months.
+    table exists yet the batch creates it (files other than month directories,
+    such as a load journal, are left alone). Returns the loaded months.
     """
     if months is None:
         months = batch_months(batch)
     if not months:
         return []
-    if not table_exists(spark, path):
-        create_table(batch, path, max_records_per_file)
-        return months
-    overwrite_months(conform_to_table(batch, table_schema(spark, path)), path, max_records_per_file)
+    if table_exists(spark, path):
+        batch = conform_to_table(batch, table_schema(spark, path))
+    overwrite_months(batch, path, max_records_per_file)
     return months
 
 
@@ -180,8 +180,12 @@ def dedupe_months(spark: SparkSession, path: str) -> list[int]:
     from monthfact.operators.quality import months_with_repeats
 
     current = read_fact_table(spark, path)
-    months = sorted(r[MONTH] for r in months_with_repeats(current).collect())
+    months = [r[MONTH] for r in months_with_repeats(current).collect()]
     if not months:
         return []
-    overwrite_months(current.where(F.col(MONTH).isin(months)).distinct(), path)
-    return months
+    valid = [m for m in months if m is not None]
+    touched = F.col(MONTH).isin(valid) if valid else F.lit(False)
+    if None in months:
+        touched = touched | F.col(MONTH).isNull()
+    overwrite_months(current.where(touched).distinct(), path)
+    return sorted(months, key=lambda m: (m is None, m))

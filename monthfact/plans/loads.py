@@ -29,6 +29,7 @@ from monthfact.functions import (
 from monthfact.operators.conform import (
     conform_reduced,
     is_pre_aggregated,
+    normalize_columns,
     project_payments,
     union_batches,
 )
@@ -72,22 +73,19 @@ def batch_from_layouts(layouts: list[DataFrame]) -> DataFrame:
     return union_batches(parts).select(*FACT_COLUMNS)
 
 
-def _month_of_line(df: DataFrame) -> F.Column:
-    cols = {c.lower() for c in df.columns}
-    name = MONTH if MONTH in cols else "mes_referencia"
-    return F.col(name).try_cast("int")
 
 
 def quarantine_months(layouts: list[DataFrame], location: str) -> list[DataFrame]:
     """Set aside lines whose month (after aliasing) is null or invalid; write them with their source file.
 
-    Returns the remaining lines per layout. The set-aside lines of each layout
-    are appended to the Parquet table at `location`, one column per original
-    column plus `motivo`.
+    Headers are normalized first. Returns the remaining lines per layout. The
+    set-aside lines of each layout are appended under `location`, in their own
+    columns plus `motivo`.
     """
     kept = []
     for i, df in enumerate(layouts):
-        ok = F.coalesce(valid_month(_month_of_line(df)), F.lit(False))
+        df = normalize_columns(df)
+        ok = F.coalesce(valid_month(F.col(MONTH).try_cast("int")), F.lit(False))
         bad = df.where(~ok).withColumn("motivo", F.lit("mes"))
         bad.write.mode("append").parquet(f"{location}/layout={i}")
         kept.append(df.where(ok))
@@ -350,3 +348,95 @@ def month_slice(spark: SparkSession, base_dir: str, month: int = 202611) -> Data
     rows = conform_reduced(read_table(spark, base_dir, "reduced_slices")).where(F.col(MONTH) == month)
     path = write_slice(rows, fresh_location(spark, "slices"), month)
     return spark.read.parquet(path)
+
+
+# DuckDB statements over views named after the tables.
+
+_RAW_FILE_MONTHS = """
+SELECT path AS arquivo_origem,
+       TRY_CAST(nullif(regexp_extract(regexp_extract(path, '[^/]*$'), '(\\d{6})', 1), '') AS INTEGER) AS slice_month
+FROM landing_files
+WHERE starts_with(path, 'Files/detalhado/') AND regexp_extract(path, '[^/]*$') LIKE '%.parquet'
+  AND contains(regexp_extract(path, '[^/]*$'), '_pagamentos')
+"""
+
+
+def _rollup_of(lines_sql: str) -> str:
+    from monthfact.plans.facts import rollup_sql
+
+    return rollup_sql(lines_sql)
+
+
+# The newest raw month's slice, in slice order.
+NEWEST_MONTH_SLICE_SQL = _rollup_of(
+    f"""
+SELECT p.mes_competencia, p.uf, p.nome_municipio,
+       TRY_CAST(trim(p.cod_municipio_siafi, ' ') AS INTEGER) AS Cod_Municipio_Siafi,
+       p.nome_favorecido, p.nis_favorecido, p.valor_parcela
+FROM payments p JOIN ({_RAW_FILE_MONTHS}) f USING (arquivo_origem)
+WHERE f.slice_month = (SELECT max(slice_month) FROM ({_RAW_FILE_MONTHS}))
+"""
+) + " ORDER BY uf NULLS LAST, nome_municipio NULLS LAST, Genero NULLS LAST"
+
+# Every raw file month's slice, stacked.
+EVERY_MONTH_SLICE_SQL = f"""
+WITH l AS (
+  SELECT f.slice_month, p.mes_competencia AS m, p.uf, p.nome_municipio,
+         TRY_CAST(trim(p.cod_municipio_siafi, ' ') AS INTEGER) AS code,
+         CASE WHEN ends_with(split_part(trim(p.nome_favorecido, ' '), ' ', 1), 'A')
+                OR ends_with(split_part(trim(p.nome_favorecido, ' '), ' ', 1), 'a')
+              THEN 'Feminino' ELSE 'Masculino' END AS Genero,
+         p.nis_favorecido, CAST(p.valor_parcela AS DECIMAL(18,6)) AS v
+  FROM payments p JOIN ({_RAW_FILE_MONTHS}) f USING (arquivo_origem)
+  WHERE f.slice_month IS NOT NULL
+), g AS (
+  SELECT slice_month, m, Genero, nome_municipio, code, uf,
+         CAST(count(nis_favorecido) AS BIGINT) AS total_beneficiarios,
+         CAST(round(sum(v), 2) AS DECIMAL(18,2)) AS valor_total_pago
+  FROM l GROUP BY slice_month, m, Genero, nome_municipio, code, uf
+)
+SELECT slice_month,
+       CASE WHEN m BETWEEN 100000 AND 999999 AND m % 100 BETWEEN 1 AND 12
+            THEN make_date(CAST(m // 100 AS INTEGER), CAST(m % 100 AS INTEGER), 1) END AS Data,
+       Genero, m AS mes_competencia, nome_municipio, code AS Cod_Municipio_Siafi, total_beneficiarios, uf,
+       valor_total_pago,
+       CAST(CASE WHEN m >= 202607 THEN round(valor_total_pago * 1.1504, 2) ELSE valor_total_pago END
+            AS DECIMAL(18,2)) AS valor_total_pago_novo
+FROM g
+"""
+
+
+def _valid_lines(sql: str) -> str:
+    return (
+        f"SELECT * FROM ({sql}) WHERE mes_competencia BETWEEN 100000 AND 999999 "
+        "AND mes_competencia % 100 BETWEEN 1 AND 12"
+    )
+
+
+def _rebuilt_sql() -> str:
+    from monthfact.plans.facts import TYPED_LEGACY_PAYMENTS_SQL, TYPED_PAYMENTS_SQL
+
+    both = f"SELECT * FROM ({TYPED_PAYMENTS_SQL}) UNION ALL SELECT * FROM ({TYPED_LEGACY_PAYMENTS_SQL})"
+    return _rollup_of(_valid_lines(both))
+
+
+def _created_sql() -> str:
+    from monthfact.plans.facts import TYPED_PAYMENTS_SQL
+
+    return _rollup_of(_valid_lines(TYPED_PAYMENTS_SQL))
+
+
+# The table rebuilt from both layouts' lines with valid months.
+REBUILT_TABLE_SQL = _rebuilt_sql()
+
+# A new table from the rollup of valid-month payments.
+CREATED_TABLE_SQL = _created_sql()
+
+# Slice rows of month 202611 in slice order.
+MONTH_SLICE_SQL = """
+SELECT Data, Genero, mes_competencia, nome_municipio,
+       coalesce(Cod_Municipio_Siafi, codigo_municipio_siafi) AS Cod_Municipio_Siafi,
+       total_beneficiarios, uf, valor_total_pago, valor_total_pago_novo
+FROM reduced_slices WHERE mes_competencia = 202611
+ORDER BY uf NULLS LAST, nome_municipio NULLS LAST, Genero NULLS LAST
+"""
