@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,18 +56,12 @@ def _string_bucket(df: DataFrame, c: str, bits: int) -> tuple[Column, DataFrame
     top = (1 << bits) - 2
     if n_values <= MAX_RANKED_VALUES:
         ranks = distinct.select(
-            c, (F.percent_rank().over(_whole_window(c)) * top).cast("long").alias(f"_rank_{c}")
+            c, (F.percent_rank().over(Window.orderBy(c)) * top).cast("long").alias(f"_rank_{c}")
         )
         return F.coalesce(F.col(f"_rank_{c}") + 1, F.lit(0)), F.broadcast(ranks)
     return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(c), F.lit(top)) + 1), None
 
 
-def _whole_window(c: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(c)
-
-
 def interleave(buckets: Sequence[Column], bits: int) -> Column:
     """Interleave the low `bits` bits of each bucket column into one long Z-value."""
     k = len(buckets)

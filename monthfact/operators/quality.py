@@ -153,11 +153,6 @@ def grain_violations(fact: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(fact: DataFrame) -> DataFrame:
-    """Each distinct row once (null equals null)."""
-    return fact.distinct()
-
-
 def months_with_repeats(fact: DataFrame) -> DataFrame:
     """Months holding at least one row that occurs more than once."""
     per_row = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("n"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from monthfact.operators.conform import conform_reduced, is_pre_aggregated, proj
 from monthfact.schema import FACT_COLUMNS, GRAIN, MONTH, TOTAL_TYPE, UPLIFT_FACTOR, UPLIFT_SINCE
 
 
-def monthly_rollup(payments: DataFrame, since: int = UPLIFT_SINCE, factor=UPLIFT_FACTOR) -> DataFrame:
+def monthly_rollup(
+    payments: DataFrame, since: int = UPLIFT_SINCE, factor=UPLIFT_FACTOR, by: Sequence[str] = ()
+) -> DataFrame:
     """Roll typed payment lines up to one fact row per month, municipality, state and inferred gender.
 
     total_beneficiarios counts lines with a payee id (a repeated id counts
@@ -22,10 +24,13 @@ def monthly_rollup(payments: DataFrame, since: int = UPLIFT_SINCE, factor=UPLIFT
 
     The aggregation is a partial (map-side) plus final hash aggregate, so a hot
     municipality is combined inside every map task before the shuffle. The date
-    is derived after grouping, once per group.
+    is derived after grouping, once per group. Columns named in `by` are extra
+    leading grouping keys (for example the month of the file a line came from).
     """
+    by = list(by)
     grouped = (
         payments.select(
+            *by,
             F.col(MONTH),
             infer_gender("nome_favorecido").alias("Genero"),
             "nome_municipio",
@@ -34,11 +39,12 @@ def monthly_rollup(payments: DataFrame, since: int = UPLIFT_SINCE, factor=UPLIFT
             "nis_favorecido",
             exact_amount("valor_parcela").alias("_amount"),
         )
-        .groupBy(MONTH, "Genero", "nome_municipio", "Cod_Municipio_Siafi", "uf")
+        .groupBy(*by, MONTH, "Genero", "nome_municipio", "Cod_Municipio_Siafi", "uf")
         .agg(F.count("nis_favorecido").alias("total_beneficiarios"), F.sum("_amount").alias("_sum"))
     )
     total = cents("_sum")
     return grouped.select(
+        *by,
         month_start(MONTH).alias("Data"),
         "Genero",
         MONTH,

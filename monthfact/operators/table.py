@@ -189,3 +189,28 @@ def dedupe_months(spark: SparkSession, path: str) -> list[int]:
         touched = touched | F.col(MONTH).isNull()
     overwrite_months(current.where(touched).distinct(), path)
     return sorted(months, key=lambda m: (m is None, m))
+
+
+def replace_months_in_named_table(spark: SparkSession, batch: DataFrame, name: str) -> list[int]:
+    """Month replacement for a catalog table partitioned by month (created on first load).
+
+    `insertInto` binds columns by position, so the batch is aligned to the
+    table's columns and order first; dynamic partition overwrite is switched on
+    for the session only for this write and the previous setting restored.
+    """
+    months = batch_months(batch)
+    if not months:
+        return []
+    if not spark.catalog.tableExists(name):
+        batch.write.partitionBy(MONTH).format("parquet").saveAsTable(name)
+        return months
+    target = spark.table(name)
+    aligned = conform_to_table(batch, target.schema).select(*target.columns)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        aligned.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    return months

@@ -275,3 +275,25 @@ FROM fact_history GROUP BY mes_competencia ORDER BY mes_competencia DESC
 
 # Fact table rows of months 202406 and 202412.
 HISTORY_MONTHS_SQL = "SELECT * FROM fact_history WHERE mes_competencia IN (202406, 202412)"
+
+# The first five rows of the payments rollup in grain order, nulls first.
+ROLLUP_PREVIEW_SQL = f"""
+SELECT * FROM ({PAYMENTS_ROLLUP_SQL})
+ORDER BY Data NULLS FIRST, Genero NULLS FIRST, mes_competencia NULLS FIRST, nome_municipio NULLS FIRST,
+         Cod_Municipio_Siafi NULLS FIRST, uf NULLS FIRST
+LIMIT 5
+"""
+
+# Lower-cased slice columns in the fact table's spelling and types, extras kept.
+SLICES_ALIGNED_TO_TABLE_SQL = """
+SELECT Data, Genero, mes_competencia, nome_municipio, Cod_Municipio_Siafi, codigo_municipio_siafi,
+       total_beneficiarios, uf, valor_total_pago, valor_total_pago_novo, arquivo_origem
+FROM reduced_slices
+"""
+
+# The fact table in canonical column order.
+HISTORY_TABLE_SQL = """
+SELECT Data, Genero, mes_competencia, nome_municipio, Cod_Municipio_Siafi, total_beneficiarios, uf,
+       valor_total_pago, valor_total_pago_novo, dt_carga
+FROM fact_history
+"""

@@ -17,15 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfact.functions import (
-    adjust_amount,
-    cents,
-    exact_amount,
-    file_month_of,
-    infer_gender,
-    month_start,
-    valid_month,
-)
+from monthfact.functions import file_month_of, valid_month
 from monthfact.operators.conform import (
     conform_reduced,
     is_pre_aggregated,
@@ -251,7 +243,7 @@ def prepare_all_months(spark: SparkSession, manifest: DataFrame, payments: DataF
     files = raw_file_months(manifest)
     tagged = payments.join(broadcast_if_small(files), SOURCE, "inner")
     parts = project_payments(tagged, keep=["slice_month"])
-    rolled = _rollup_by(parts, "slice_month")
+    rolled = monthly_rollup(parts, by=["slice_month"])
     stage = f"{out_dir.rstrip('/')}/_all_slices"
     rolled.write.mode("overwrite").partitionBy("slice_month").parquet(stage)
     staged = spark.read.parquet(stage)
@@ -261,37 +253,6 @@ def prepare_all_months(spark: SparkSession, manifest: DataFrame, payments: DataF
     return staged.select("slice_month", *FACT_COLUMNS)
 
 
-def _rollup_by(lines: DataFrame, extra: str) -> DataFrame:
-    """The monthly rollup with one more grouping key."""
-    grouped = (
-        lines.select(
-            extra,
-            F.col(MONTH),
-            infer_gender("nome_favorecido").alias("Genero"),
-            "nome_municipio",
-            CODE,
-            "uf",
-            "nis_favorecido",
-            exact_amount("valor_parcela").alias("_amount"),
-        )
-        .groupBy(extra, MONTH, "Genero", "nome_municipio", CODE, "uf")
-        .agg(F.count("nis_favorecido").alias("total_beneficiarios"), F.sum("_amount").alias("_sum"))
-    )
-    total = cents("_sum")
-    return grouped.select(
-        extra,
-        month_start(MONTH).alias("Data"),
-        "Genero",
-        MONTH,
-        "nome_municipio",
-        CODE,
-        "total_beneficiarios",
-        "uf",
-        total.alias("valor_total_pago"),
-        adjust_amount(total, MONTH).alias("valor_total_pago_novo"),
-    )
-
-
 def rebuild_fact_table(
     spark: SparkSession, layouts: list[DataFrame], table_path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE
 ) -> None:

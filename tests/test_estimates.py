@@ -111,3 +111,28 @@ def test_identity_components_on_built_rows(spark):
     assert got == {
         "01": ("01", 3), "02": ("01", 3), "03": ("01", 3), "05": ("05", 2), "06": ("05", 2),
     }
+
+
+def test_profile_clusters_are_nearest_centroid_assignments(spark, sf01):
+    import numpy as np
+
+    out = {r.Cod_Municipio_Siafi: r.grupo for r in P.municipality_profiles(spark, sf01).collect()}
+    assert out and all(0 <= g < 6 for g in out.values())
+    lines = P._lines(spark, sf01).where(
+        "Cod_Municipio_Siafi IS NOT NULL AND mes_competencia BETWEEN 100000 AND 999999 "
+        "AND mes_competencia % 100 BETWEEN 1 AND 12 AND valor_parcela IS NOT NULL"
+    )
+    totals = lines.groupBy("Cod_Municipio_Siafi", "mes_competencia").agg(
+        F.sum(F.col("valor_parcela").cast("decimal(18,6)")).cast("double").alias("y")
+    ).toPandas()
+    months = sorted(totals.mes_competencia.unique())
+    wide = totals.pivot(index="Cod_Municipio_Siafi", columns="mes_competencia", values="y")
+    counts = wide.notna().sum(axis=1)
+    profiles = wide.div(wide.mean(axis=1), axis=0).fillna(0.0)[months]
+    kept = counts[counts >= 6].index
+    assert set(out) == set(kept)
+    x = profiles.loc[list(out)].to_numpy()
+    labels = np.array([out[c] for c in out])
+    centroids = np.array([x[labels == g].mean(axis=0) for g in sorted(set(labels))])
+    nearest = np.array(sorted(set(labels)))[((x[:, None, :] - centroids[None]) ** 2).sum(-1).argmin(1)]
+    assert (nearest == labels).mean() >= 0.95

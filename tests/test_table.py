@@ -157,3 +157,22 @@ def test_decimal_totals_survive_round_trip(spark, fact, where):
     t = table.read_fact_table(spark, where)
     assert dict(t.dtypes)["valor_total_pago"] == "decimal(18,2)"
     assert t.agg(F.sum("valor_total_pago")).first()[0] == Decimal("2800.52")
+
+
+def test_named_table_replacement_keeps_other_months(spark, fact):
+    name = "fact_named_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    table.replace_months_in_named_table(spark, fact.where(F.col("mes_competencia") == 202606), name)
+    table.replace_months_in_named_table(spark, fact.where(F.col("mes_competencia") == 202608), name)
+    table.replace_months_in_named_table(spark, fact.where(F.col("mes_competencia") == 202608), name)
+    got = sorted(r.mes_competencia for r in spark.table(name).collect())
+    assert got == [202606, 202606, 202608]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_scan_facts_requires_files(spark):
+    from monthfact.sources.tables import scan_facts
+
+    with pytest.raises(FileNotFoundError):
+        scan_facts(spark, [])
