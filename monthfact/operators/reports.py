@@ -178,3 +178,25 @@ def amount_histogram(lines: DataFrame, band: int = 100) -> DataFrame:
         .groupBy(MONTH, "faixa")
         .agg(F.count(F.lit(1)).alias("linhas"), total_cents(F.sum(exact_amount("valor_parcela"))).alias("valor"))
     )
+
+
+def municipality_coverage(fact: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Per state (from the dimension) and valid month: municipalities paid, municipalities known, share.
+
+    Only codes the dimension knows count, each under the dimension's state.
+    """
+    dim = broadcast_if_small(municipalities.select(CODE, "uf"))
+    paid = (
+        fact.where(F.col(CODE).isNotNull() & valid_month(MONTH))
+        .select(CODE, MONTH)
+        .distinct()
+        .join(dim, CODE, "inner")
+        .groupBy("uf", MONTH)
+        .agg(F.count(F.lit(1)).alias("municipios_pagos"))
+    )
+    known = dim.groupBy("uf").agg(F.count(F.lit(1)).alias("municipios_uf"))
+    out = paid.join(broadcast_if_small(known), "uf", "inner")
+    return out.select(
+        "uf", MONTH, "municipios_pagos", "municipios_uf",
+        (F.col("municipios_pagos") / F.col("municipios_uf")).alias("cobertura"),
+    )

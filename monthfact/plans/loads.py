@@ -244,8 +244,8 @@ def prepare_all_months(spark: SparkSession, manifest: DataFrame, payments: DataF
     tagged = payments.join(broadcast_if_small(files), SOURCE, "inner")
     parts = project_payments(tagged, keep=["slice_month"])
     rolled = monthly_rollup(parts, by=["slice_month"])
-    stage = f"{out_dir.rstrip('/')}/_all_slices"
-    rolled.write.mode("overwrite").partitionBy("slice_month").parquet(stage)
+    stage = fresh_location(spark, "all_slices")
+    rolled.write.mode("errorifexists").partitionBy("slice_month").parquet(stage)
     staged = spark.read.parquet(stage)
     months = sorted(r.slice_month for r in staged.select("slice_month").distinct().collect())
     for m in months:
@@ -258,11 +258,15 @@ def rebuild_fact_table(
 ) -> None:
     """Create the table from scratch from raw lines of every layout (lines with invalid months left out).
 
-    The rollup is written partitioned by month and clustered on municipality
-    code and gender; any earlier table at the location is replaced.
+    The rollup is computed once and staged as a written table, so the passes
+    that size and cluster the output read the small aggregate, never the raw
+    lines again. It is then written partitioned by month and clustered on
+    municipality code and gender; any earlier table at the location is replaced.
     """
     lines = union_batches([project_payments(df) for df in layouts]).where(valid_month(MONTH))
-    fact = monthly_rollup(lines)
+    stage = fresh_location(spark, "stage")
+    monthly_rollup(lines).write.mode("errorifexists").parquet(stage)
+    fact = spark.read.parquet(stage)
     laid = zorder_cluster(fact, [CODE, "Genero"], rows_per_file=rows_per_file)
     laid.write.mode("overwrite").partitionBy(MONTH).option("maxRecordsPerFile", rows_per_file).parquet(table_path)
 

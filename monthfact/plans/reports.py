@@ -80,6 +80,11 @@ def amount_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.amount_histogram(_lines(spark, base_dir), 100)
 
 
+def state_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each state's municipalities that received payments, per month."""
+    return R.municipality_coverage(payments_rollup(spark, base_dir), read_table(spark, base_dir, "municipalities"))
+
+
 # DuckDB statements over views named after the tables.
 
 # Totals per state and month of the payments rollup.
@@ -223,3 +228,15 @@ SELECT mes_competencia, CAST(floor(valor_parcela / 100) * 100 AS BIGINT) AS faix
 FROM ({TYPED_PAYMENTS_SQL}) WHERE valor_parcela IS NOT NULL
 GROUP BY mes_competencia, faixa
 """
+
+# Share of each state's municipalities paid per month.
+STATE_COVERAGE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT f.Cod_Municipio_Siafi, f.mes_competencia, m.uf
+  FROM ({PAYMENTS_ROLLUP_SQL}) f JOIN municipalities m USING (Cod_Municipio_Siafi)
+  WHERE f.mes_competencia BETWEEN 100000 AND 999999 AND f.mes_competencia % 100 BETWEEN 1 AND 12
+), k AS (SELECT uf, count(*) AS municipios_uf FROM municipalities GROUP BY uf)
+SELECT p.uf, p.mes_competencia, CAST(count(*) AS BIGINT) AS municipios_pagos, CAST(k.municipios_uf AS BIGINT) AS municipios_uf,
+       count(*) / k.municipios_uf AS cobertura
+FROM p JOIN k USING (uf) GROUP BY p.uf, p.mes_competencia, k.municipios_uf
+"""

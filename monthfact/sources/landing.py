@@ -162,9 +162,11 @@ class IngestedLanding(LandingArea):
 class FolderLanding(LandingArea):
     """A landing folder read directly: files are listed with Spark and read as Parquet.
 
-    Files are grouped by their parent folder, each folder being one delivery
-    series with one layout; each group is read in one scan and tagged with the
-    file it came from (`_metadata.file_path`, made relative to the root).
+    Chosen files are grouped by layout so that differently spelled headers are
+    never forced into one schema: the first file of each folder gives the
+    folder's layout (one footer read per folder), folders of one layout are read
+    together in one scan, and every line is tagged with the file it came from
+    (`_metadata.file_path`, made relative to the root).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -176,15 +178,21 @@ class FolderLanding(LandingArea):
 
     def lines(self, paths: DataFrame) -> list[DataFrame]:
         rows = paths.select("path").distinct().collect()
-        groups: dict[str, list[str]] = {}
+        folders: dict[str, list[str]] = {}
         for r in rows:
             folder = r.path.rsplit("/", 1)[0] if "/" in r.path else ""
-            groups.setdefault(folder, []).append(f"{self._root}/{r.path}")
+            folders.setdefault(folder, []).append(f"{self._root}/{r.path}")
+        layouts: dict[tuple, list[str]] = {}
+        for folder in sorted(folders):
+            files = sorted(folders[folder])
+            schema = self._spark.read.parquet(files[0]).schema
+            key = tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
+            layouts.setdefault(key, []).extend(files)
         root_path = urlparse(self._root).path if "://" in self._root or self._root.startswith("file:") else self._root
         prefix = root_path.rstrip("/") + "/"
         out = []
-        for folder in sorted(groups):
-            df = self._spark.read.parquet(*sorted(groups[folder]))
+        for files in layouts.values():
+            df = self._spark.read.parquet(*files)
             start = F.instr(F.col("_metadata.file_path"), prefix) + F.lit(len(prefix))
             out.append(df.withColumn("arquivo_origem", F.col("_metadata.file_path").substr(start, F.lit(1 << 30))))
         return out

@@ -20,6 +20,7 @@ CASES = [
     (reports.state_gender_year_cube, reports.STATE_GENDER_CUBE_SQL),
     (reports.reversals, reports.REVERSALS_SQL),
     (reports.amount_bands, reports.AMOUNT_BANDS_SQL),
+    (reports.state_coverage, reports.STATE_COVERAGE_SQL),
 ]
 
 
