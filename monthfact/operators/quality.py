@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from monthfact.functions import exact_amount, file_month_of, month_index, parse_code, total_cents, valid_month
 from monthfact.schema import GRAIN, MONTH, RAW_LINE_COLUMNS, TOTAL_TYPE
+from monthfact.sources.tables import ensure_checkpoint_dir
 
 SOURCE = "arquivo_origem"
 
@@ -71,12 +72,16 @@ def resent_files(raw: DataFrame, line_cols=tuple(RAW_LINE_COLUMNS)) -> DataFrame
     inside it). Candidates for B are only the files holding A's rarest line
     (the line of A present in the fewest files), so no step pairs up every file
     sharing a common line. Each candidate pair is then verified exactly: every
-    distinct line of A must occur in B with at least A's multiplicity.
+    distinct line of A must occur in B with at least A's multiplicity. The
+    (line, file) counts are read four times, so they are checkpointed once to
+    the shared folder rather than recomputed from the raw lines.
     """
+    ensure_checkpoint_dir(raw.sparkSession)
     counted = (
         raw.select(F.struct(*line_cols).alias("_line"), SOURCE)
         .groupBy("_line", SOURCE)
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
     spread = counted.groupBy("_line").agg(F.count(F.lit(1)).alias("_files"))
     per_file = counted.join(spread, "_line").groupBy(SOURCE).agg(
