@@ -55,6 +55,7 @@ def _string_bucket(df: DataFrame, c: str, bits: int) -> tuple[Column, DataFrame
     n_values = distinct.count()
     top = (1 << bits) - 2
     if n_values <= MAX_RANKED_VALUES:
+        # A single-partition window, bounded by MAX_RANKED_VALUES rows.
         ranks = distinct.select(
             c, (F.percent_rank().over(Window.orderBy(c)) * top).cast("long").alias(f"_rank_{c}")
         )
