@@ -72,21 +72,26 @@ def conform_to_table(batch: DataFrame, schema: T.StructType) -> DataFrame:
     return aligned.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
 
 
-def batch_months(batch: DataFrame) -> list[int]:
-    """The batch's months, checked: raises InvalidMonthError on a null or invalid month.
+def month_counts(batch: DataFrame) -> dict[int, int]:
+    """Rows per month of the batch, checked: raises InvalidMonthError on a null or invalid month.
 
-    Only the distinct months (a few dozen values) reach the driver.
+    Only the distinct months (a few dozen values) and their counts reach the driver.
     """
     rows = (
         batch.groupBy(MONTH)
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(MONTH, valid_month(MONTH).alias("ok"))
+        .select(MONTH, "n", valid_month(MONTH).alias("ok"))
         .collect()
     )
     bad = [r[MONTH] for r in rows if not r["ok"]]
     if bad:
         raise InvalidMonthError(f"batch holds null or invalid months: {bad}")
-    return sorted(r[MONTH] for r in rows)
+    return {r[MONTH]: r["n"] for r in sorted(rows, key=lambda r: r[MONTH])}
+
+
+def batch_months(batch: DataFrame) -> list[int]:
+    """The batch's months, checked: raises InvalidMonthError on a null or invalid month."""
+    return list(month_counts(batch))
 
 
 def create_table(batch: DataFrame, path: str, max_records_per_file: int | None = None) -> None:

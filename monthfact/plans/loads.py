@@ -11,6 +11,7 @@ dynamic-partition write, and reports control totals for the loaded months.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from dataclasses import dataclass, field
 
@@ -29,7 +30,7 @@ from monthfact.operators.layout import DEFAULT_ROWS_PER_FILE, zorder_cluster
 from monthfact.operators.joins import broadcast_if_small
 from monthfact.operators.rollup import control_totals, monthly_rollup
 from monthfact.operators.table import (
-    batch_months,
+    month_counts,
     create_table,
     read_fact_table,
     replace_months,
@@ -127,6 +128,7 @@ def write_batch(
     table_path: str,
     months: list[int],
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    rows: int | None = None,
 ) -> None:
     """Replace `months` of the table with the staged batch, clustered and sized in the same write.
 
@@ -136,7 +138,8 @@ def write_batch(
     """
     run = uuid.uuid4().hex[:16]
     _write_journal(spark, table_path, run, "started", {"run": run, "months": months})
-    laid = zorder_cluster(staged, [CODE, "Genero"], rows_per_file=rows_per_file)
+    n_files = None if rows is None else max(1, math.ceil(rows / rows_per_file))
+    laid = zorder_cluster(staged, [CODE, "Genero"], n_files=n_files, rows_per_file=rows_per_file)
     replace_months(spark, laid, table_path, months=months, max_records_per_file=rows_per_file)
     _write_journal(spark, table_path, run, "done", {"run": run, "months": months})
 
@@ -172,10 +175,11 @@ def load_increment(
     stage = fresh_location(spark, "stage")
     batch.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
-    months = batch_months(staged)
+    counts = month_counts(staged)
+    months = list(counts)
     if not months:
         return LoadResult([], None, quarantine_at, unfinished)
-    write_batch(spark, staged, table_path, months, rows_per_file)
+    write_batch(spark, staged, table_path, months, rows_per_file, rows=sum(counts.values()))
     totals = control_totals(read_fact_table(spark, table_path), months)
     return LoadResult(months, totals, quarantine_at, unfinished)
 
