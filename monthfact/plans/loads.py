@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,6 @@ def batch_from_layouts(layouts: list[DataFrame]) -> DataFrame:
     return union_batches(parts).select(*FACT_COLUMNS)
 
 
-
-
 def quarantine_months(layouts: list[DataFrame], location: str) -> list[DataFrame]:
     """Set aside lines whose month (after aliasing) is null or invalid; write them with their source file.
 
@@ -111,7 +110,11 @@ def unfinished_loads(spark: SparkSession, table_path: str) -> list[dict]:
     return [v for k, v in sorted(started.items()) if k not in done]
 
 
-def _write_journal(spark: SparkSession, table_path: str, run: str, state: str, payload: dict) -> None:
+def write_journal(spark: SparkSession, table_path: str, run: str, state: str, payload: dict) -> None:
+    """Record a load's `state` ('started' or 'done') and months in the table's `_loads` folder.
+
+    The folder name starts with '_', so Spark never reads it as table data.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{_journal_dir(table_path)}/{run}.{state}.json")
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -137,11 +140,11 @@ def write_batch(
     is one dynamic partition overwrite; a journal entry marks the start and end.
     """
     run = uuid.uuid4().hex[:16]
-    _write_journal(spark, table_path, run, "started", {"run": run, "months": months})
+    write_journal(spark, table_path, run, "started", {"run": run, "months": months})
     n_files = None if rows is None else max(1, math.ceil(rows / rows_per_file))
     laid = zorder_cluster(staged, [CODE, "Genero"], n_files=n_files, rows_per_file=rows_per_file)
     replace_months(spark, laid, table_path, months=months, max_records_per_file=rows_per_file)
-    _write_journal(spark, table_path, run, "done", {"run": run, "months": months})
+    write_journal(spark, table_path, run, "done", {"run": run, "months": months})
 
 
 def load_increment(
@@ -161,7 +164,8 @@ def load_increment(
     the batch is replaced whole; a batch with a null or invalid month fails
     before the table changes; an empty batch changes nothing. Loading the same
     input twice gives the same table, and rerunning after an interruption
-    repairs it.
+    repairs it: an earlier unfinished load whose months this load replaces is
+    then marked done in the journal.
     """
     unfinished = unfinished_loads(spark, table_path)
     files = L.discover_files(landing.manifest())
@@ -179,7 +183,13 @@ def load_increment(
     months = list(counts)
     if not months:
         return LoadResult([], None, quarantine_at, unfinished)
+    pending = sorted({m for run in unfinished for m in run.get("months", [])} - set(months))
+    if pending:
+        warnings.warn(f"an earlier load stopped part-way; months {pending} are not in this batch", stacklevel=2)
     write_batch(spark, staged, table_path, months, rows_per_file, rows=sum(counts.values()))
+    for run in unfinished:
+        if set(run.get("months", [])) <= set(months):
+            write_journal(spark, table_path, run["run"], "done", {"run": run["run"], "repaired": True})
     totals = control_totals(read_fact_table(spark, table_path), months)
     return LoadResult(months, totals, quarantine_at, unfinished)
 

@@ -114,7 +114,7 @@ def test_rerun_repairs_an_interrupted_load(spark, landing_root, scratch):
     loads.load_increment(spark, landing, target)
     clean = _table_rows(spark, target)
     # Simulate a stop part-way: one month replaced by wrong rows, another deleted, no end recorded.
-    loads._write_journal(spark, target, "stopped", "started", {"run": "stopped", "months": [202606, 202607]})
+    loads.write_journal(spark, target, "stopped", "started", {"run": "stopped", "months": [202606, 202607]})
     wrong = (
         table.read_fact_table(spark, target).where("mes_competencia = 202607").limit(1)
         .withColumn("mes_competencia", F.lit(202606))
@@ -124,8 +124,9 @@ def test_rerun_repairs_an_interrupted_load(spark, landing_root, scratch):
     assert loads.unfinished_loads(spark, target)[0]["months"] == [202606, 202607]
     result = loads.load_increment(spark, landing, target)
     assert result.unfinished_before and _table_rows(spark, target) == clean
-    loads.load_increment(spark, landing, target)
-    assert _table_rows(spark, target) == clean
+    assert loads.unfinished_loads(spark, target) == []
+    result = loads.load_increment(spark, landing, target)
+    assert not result.unfinished_before and _table_rows(spark, target) == clean
 
 
 def test_stream_survives_restarts(spark, scratch):
