@@ -297,3 +297,27 @@ SELECT Data, Genero, mes_competencia, nome_municipio, Cod_Municipio_Siafi, total
        valor_total_pago, valor_total_pago_novo, dt_carga
 FROM fact_history
 """
+
+# Conformed slice rows in slice order (rows tied on the three keys may come in any order).
+SORTED_SLICES_SQL = f"""
+SELECT * FROM ({CONFORMED_SLICES_SQL})
+ORDER BY uf NULLS LAST, nome_municipio NULLS LAST, Genero NULLS LAST
+"""
+
+# Older-layout headers with their normalized and aliased spelling.
+LEGACY_HEADERS_SQL = """
+WITH h AS (SELECT column_name AS original FROM (DESCRIBE SELECT * FROM payments_legacy)),
+n AS (
+  SELECT original, replace(replace(lower(trim(strip_accents(original), ' ')), ' ', '_'), '-', '_') AS normalized
+  FROM h
+)
+SELECT original, normalized,
+       CASE WHEN normalized = 'codigo_municipio_siafi'
+                 AND NOT EXISTS (SELECT 1 FROM n WHERE normalized = 'cod_municipio_siafi')
+            THEN 'cod_municipio_siafi'
+            WHEN normalized = 'mes_referencia'
+                 AND NOT EXISTS (SELECT 1 FROM n WHERE normalized = 'mes_competencia')
+            THEN 'mes_competencia'
+            ELSE normalized END AS final
+FROM n
+"""

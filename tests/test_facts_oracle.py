@@ -22,6 +22,8 @@ CASES = [
     (facts.history_months, facts.HISTORY_MONTHS_SQL),
     (facts.slices_aligned_to_table, facts.SLICES_ALIGNED_TO_TABLE_SQL),
     (facts.history_table, facts.HISTORY_TABLE_SQL),
+    (facts.sorted_slices, facts.SORTED_SLICES_SQL),
+    (facts.legacy_headers, facts.LEGACY_HEADERS_SQL),
 ]
 
 
