@@ -49,7 +49,8 @@ def heavy_first_names(lines: DataFrame, k: int = 50, floor_share: float = 0.01)
 
     Counts come from one aggregation with map-side combining, so they are exact;
     every name above 1/k of the lines is among the k kept, and no name below
-    the floor is reported.
+    the floor is reported. The total of named lines is a scalar subquery over
+    the same counts, whose shuffle Spark reuses, so the lines are read once.
     """
     names = lines.where(F.col("nome_favorecido").isNotNull()).select(
         F.upper(first_name("nome_favorecido")).alias("primeiro_nome")
