@@ -4,6 +4,7 @@ from monthfact.functions.columns import (
     add_months,
     adjust_amount,
     cents,
+    dataset_name_of,
     exact_amount,
     file_month_of,
     file_name_of,
@@ -21,6 +22,7 @@ __all__ = [
     "add_months",
     "adjust_amount",
     "cents",
+    "dataset_name_of",
     "exact_amount",
     "file_month_of",
     "file_name_of",

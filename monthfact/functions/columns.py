@@ -106,7 +106,17 @@ def folder_of(path: Column | str) -> Column:
     return F.when(p.contains("/"), F.regexp_extract(p, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
 
 
+def dataset_name_of(path: Column | str) -> Column:
+    """The name a file is delivered under: its own name, or for a part file written by Spark inside a
+    folder named '*.parquet', that folder's name (so a slice folder's month and marker are found)."""
+    p = _col(path)
+    name = file_name_of(p)
+    parent = F.substring_index(F.substring_index(p, "/", -2), "/", 1)
+    spark_part = name.startswith("part-") & F.lower(parent).endswith(".parquet") & p.contains("/")
+    return F.when(spark_part, parent).otherwise(name)
+
+
 def file_month_of(path: Column | str) -> Column:
-    """First run of six consecutive digits in the file name, as an unvalidated integer; null if none."""
-    digits = F.regexp_extract(file_name_of(path), r"(\d{6})", 1)
+    """First run of six consecutive digits in the file's delivered name, as an unvalidated integer; null if none."""
+    digits = F.regexp_extract(dataset_name_of(path), r"(\d{6})", 1)
     return F.when(digits != "", digits.cast("int"))

@@ -154,3 +154,15 @@ def test_stream_survives_restarts(spark, scratch):
     lines = S.raw_stream(spark, landing_dir, schema, files_per_batch=1)
     S.stream_monthly_rollup(lines, target, checkpoint).awaitTermination()
     assert _table_rows(spark, target) == want
+
+
+def test_per_month_choice_sees_months_of_spark_written_slices(spark, landing_root, scratch):
+    slice_dir = os.path.join(landing_root, "Files", "novos_meses")
+    loads.prepare_month(spark, list_landing(spark, landing_root), _lines_with_origin(spark, landing_root), slice_dir)
+    from monthfact.sources.landing import discover_files, prefer_reduced_per_month
+
+    chosen = {r.path: r.file_month for r in prefer_reduced_per_month(discover_files(list_landing(spark, landing_root))).collect()}
+    assert chosen["Files/detalhado/202606_pagamentos.parquet"] == 202606
+    slice_files = [p for p in chosen if "novos_meses" in p]
+    assert slice_files and all(chosen[p] == 202607 for p in slice_files)
+    assert "Files/detalhado/202607_pagamentos.parquet" not in chosen
