@@ -51,3 +51,29 @@ def test_rollup_matches_brute_force(spark, lines, parts):
     df = spark.createDataFrame(lines, RAW_SCHEMA).repartition(parts)
     got = {tuple(r) for r in monthly_rollup(project_payments(df)).collect()}
     assert got == brute_force(lines)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    first=st.lists(st.sampled_from([202601, 202602, 202603, 202604]), min_size=1, max_size=4),
+    second=st.lists(st.sampled_from([202601, 202602, 202603, 202604]), min_size=0, max_size=4),
+)
+def test_replacing_months_touches_only_batch_months(spark, scratch, first, second):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from monthfact.operators import table
+
+    path = os.path.join(tempfile.mkdtemp(prefix="prop-", dir=scratch), "fact")
+    base = spark.createDataFrame([(m, "v1", i) for i, m in enumerate(first)], "mes_competencia int, tag string, i int")
+    table.replace_months(spark, base, path)
+    before = {tuple(r) for r in table.read_fact_table(spark, path).collect()}
+    batch = spark.createDataFrame([(m, "v2", i) for i, m in enumerate(second)], "mes_competencia int, tag string, i int")
+    for _ in range(2):
+        table.replace_months(spark, batch, path)
+        after = {tuple(r) for r in table.read_fact_table(spark, path).select("mes_competencia", "tag", "i").collect()}
+        kept = {r for r in before if r[0] not in set(second)}
+        assert after == kept | {(m, "v2", i) for i, m in enumerate(second)}
+    assert table.read_fact_table(spark, path).where(F.col("mes_competencia").isin(second)).where("tag = 'v1'").count() == 0
