@@ -35,7 +35,7 @@ def landing_root(scratch):
     root = tempfile.mkdtemp(prefix="landing-", dir=scratch)
     _write(root, "Files/detalhado/202606_pagamentos.parquet", CURRENT, [r for r in EDGE_LINES if r[0] == 202606])
     _write(root, "Files/detalhado/202607_pagamentos.parquet", CURRENT, [r for r in EDGE_LINES if r[0] == 202607])
-    # Older layout: accented upper-case headers, month and amount as text.
+    # Made-up older-layout lines: accented upper-case headers, month and amount as text.
     legacy_cols = ["MÊS REFERÊNCIA", "UF", "NOME MUNICÍPIO", "CÓDIGO MUNICÍPIO SIAFI", "NOME FAVORECIDO",
                    "NIS FAVORECIDO", "VALOR PARCELA"]
     _write(root, "Files/historico/202405_PAGAMENTOS.parquet", legacy_cols,
