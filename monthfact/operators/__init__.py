@@ -1 +1 @@
-"""DataFrame -> DataFrame operators of the monthly fact pipeline."""
+"""DataFrame -> DataFrame operators for building and maintaining the monthly fact table."""
