@@ -200,3 +200,20 @@ def municipality_coverage(fact: DataFrame, municipalities: DataFrame) -> DataFra
         "uf", MONTH, "municipios_pagos", "municipios_uf",
         (F.col("municipios_pagos") / F.col("municipios_uf")).alias("cobertura"),
     )
+
+
+def uplift_effect_by_municipality(fact: DataFrame) -> DataFrame:
+    """Per municipality: months under the uplift, totals before and after it, and the amount it added.
+
+    Only fact rows with a known code and a valid month at or after the uplift
+    start count.
+    """
+    from monthfact.schema import UPLIFT_SINCE
+
+    uplifted = fact.where(F.col(CODE).isNotNull() & (F.col(MONTH) >= UPLIFT_SINCE) & valid_month(MONTH))
+    g = uplifted.groupBy(CODE).agg(
+        F.countDistinct(MONTH).alias("meses"),
+        _money_sum("valor_total_pago").alias("valor"),
+        _money_sum("valor_total_pago_novo").alias("valor_novo"),
+    )
+    return g.withColumn("acrescimo", F.col("valor_novo") - F.col("valor"))

@@ -85,6 +85,11 @@ def state_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.municipality_coverage(payments_rollup(spark, base_dir), read_table(spark, base_dir, "municipalities"))
 
 
+def uplift_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the dated uplift added per municipality over the uplifted months."""
+    return R.uplift_effect_by_municipality(payments_rollup(spark, base_dir))
+
+
 # DuckDB statements over views named after the tables.
 
 # Totals per state and month of the payments rollup.
@@ -240,3 +245,15 @@ SELECT p.uf, p.mes_competencia, CAST(count(*) AS BIGINT) AS municipios_pagos, CA
        count(*) / k.municipios_uf AS cobertura
 FROM p JOIN k USING (uf) GROUP BY p.uf, p.mes_competencia, k.municipios_uf
 """
+
+# What the uplift added per municipality over uplifted months.
+UPLIFT_EFFECT_SQL = f"""
+SELECT Cod_Municipio_Siafi, CAST(count(DISTINCT mes_competencia) AS BIGINT) AS meses,
+       CAST(sum(valor_total_pago) AS DECIMAL(28,2)) AS valor,
+       CAST(sum(valor_total_pago_novo) AS DECIMAL(28,2)) AS valor_novo,
+       CAST(sum(valor_total_pago_novo) AS DECIMAL(28,2)) - CAST(sum(valor_total_pago) AS DECIMAL(28,2)) AS acrescimo
+FROM ({PAYMENTS_ROLLUP_SQL})
+WHERE Cod_Municipio_Siafi IS NOT NULL AND mes_competencia >= 202607
+  AND mes_competencia BETWEEN 100000 AND 999999 AND mes_competencia % 100 BETWEEN 1 AND 12
+GROUP BY Cod_Municipio_Siafi
+"""

@@ -21,6 +21,7 @@ CASES = [
     (reports.reversals, reports.REVERSALS_SQL),
     (reports.amount_bands, reports.AMOUNT_BANDS_SQL),
     (reports.state_coverage, reports.STATE_COVERAGE_SQL),
+    (reports.uplift_effect, reports.UPLIFT_EFFECT_SQL),
 ]
 
 
