@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from monthfact.functions import file_month_of, file_name_of, folder_of
 from monthfact.schema import EXCLUDED_PATH_TOKENS, REDUCED_MARKER
 
+# Up to this many chosen paths are given to the scan as a literal list; more are semi-joined.
+MAX_LISTED_PATHS = 10_000
+
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """List every file under `root` recursively: path relative to root, length, modification time.
@@ -141,8 +144,10 @@ class IngestedLanding(LandingArea):
 
     `listing` lists the files (path, length, modification_time); each table in
     `contents` holds the lines of one file layout with the path each line came
-    from in `arquivo_origem`. Choosing files is a semi-join of the contents
-    against the chosen paths, which are few and broadcast after a size check.
+    from in `arquivo_origem`. The chosen paths (one per landing file, so a few
+    thousand at most) are handed to the scan as a filter that Parquet can use to
+    skip row groups; beyond `MAX_LISTED_PATHS` they are semi-joined instead,
+    broadcast after a size check.
     """
 
     def __init__(self, listing: DataFrame, contents: list[DataFrame]):
@@ -155,6 +160,11 @@ class IngestedLanding(LandingArea):
     def lines(self, paths: DataFrame) -> list[DataFrame]:
         from monthfact.operators.joins import broadcast_if_small
 
+        listed = [r.path for r in paths.select("path").distinct().limit(MAX_LISTED_PATHS + 1).collect()]
+        if len(listed) <= MAX_LISTED_PATHS:
+            # A literal IN list is pushed into the Parquet scan, so row groups whose
+            # source-path range holds no chosen file are skipped, not read.
+            return [c.where(F.col("arquivo_origem").isin(listed)) for c in self._contents]
         chosen = broadcast_if_small(paths.select(F.col("path").alias("arquivo_origem")).distinct())
         return [c.join(chosen, "arquivo_origem", "left_semi") for c in self._contents]
 
