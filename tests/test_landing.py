@@ -84,3 +84,18 @@ def test_latest_file_fails_without_candidates(spark, tree):
     manifest = L.list_landing(spark, tree)
     with pytest.raises(FileNotFoundError):
         L.latest_file(manifest, folder="nothing/")
+
+
+@pytest.mark.parametrize("listed", [10_000, 0])
+def test_ingested_landing_picks_lines_of_chosen_files(spark, monkeypatch, listed):
+    monkeypatch.setattr(L, "MAX_LISTED_PATHS", listed)
+    listing = spark.createDataFrame(
+        [("a/202601_x.parquet",), ("a/202602_x.parquet",), ("b/dim_x.parquet",)], "path string"
+    )
+    lines = spark.createDataFrame(
+        [(1, "a/202601_x.parquet"), (2, "a/202602_x.parquet"), (3, "b/dim_x.parquet"), (4, "c/other.parquet")],
+        "v int, arquivo_origem string",
+    )
+    area = L.IngestedLanding(listing, [lines])
+    (picked,) = area.lines(L.discover_files(area.manifest()))
+    assert sorted(r.v for r in picked.collect()) == [1, 2]
