@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     compact.add_argument("--months", type=int, nargs="*")
     args = parser.parse_args(argv)
 
+    owned = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName(f"monthfact-{args.command}").getOrCreate()
     if args.command == "load":
         try:
@@ -44,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
                 quarantine=args.quarantine,
             )
         except InvalidMonthError as err:
-            spark.stop()
+            if owned:
+                spark.stop()
             raise SystemExit(f"load refused, table unchanged: {err} (use --quarantine to set such lines aside)")
         print(f"months replaced: {result.months}")
         if result.control_totals is not None:
@@ -61,7 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "compact":
         layout.compact_table(spark, args.table, months=args.months, cluster=["Cod_Municipio_Siafi", "Genero"])
         print("compacted")
-    spark.stop()
+    if owned:
+        spark.stop()
 
 
 if __name__ == "__main__":
