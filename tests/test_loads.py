@@ -166,3 +166,39 @@ def test_per_month_choice_sees_months_of_spark_written_slices(spark, landing_roo
     slice_files = [p for p in chosen if "novos_meses" in p]
     assert slice_files and all(chosen[p] == 202607 for p in slice_files)
     assert "Files/detalhado/202607_pagamentos.parquet" not in chosen
+
+
+def test_streamed_control_totals_and_late_lines(spark, scratch):
+    root = tempfile.mkdtemp(prefix="stream2-", dir=scratch)
+    landing_dir = os.path.join(root, "landing")
+    cols = CURRENT + ["arquivo_origem"]
+    f1 = "Files/detalhado/202607/202607_pagamentos.parquet"
+    f2 = "Files/detalhado/202608/202608_pagamentos.parquet"
+    deliveries = [
+        [r + (f1,) for r in EDGE_LINES if r[0] in (202606, 202607)],
+        [r + (f2,) for r in EDGE_LINES if r[0] in (202607, 202608)],
+    ]
+    schema = None
+    for i, rows in enumerate(deliveries):
+        _write(landing_dir, f"{i}.parquet", cols, rows)
+        schema = schema or spark.read.parquet(landing_dir).schema
+        S.stream_month_file_totals(
+            S.raw_stream(spark, landing_dir, schema), os.path.join(root, "totals"), os.path.join(root, "ck1")
+        ).awaitTermination()
+        S.stream_late_lines(
+            S.raw_stream(spark, landing_dir, schema), os.path.join(root, "late"), os.path.join(root, "ck2")
+        ).awaitTermination()
+    totals = {
+        r.mes_competencia: (r.linhas, r.beneficiarios, str(r.valor), r.arquivos)
+        for r in S.month_control_totals(spark.read.parquet(os.path.join(root, "totals"))).collect()
+    }
+    assert totals == {
+        202606: (4, 3, "1900.50", 1),
+        202607: (8, 8, "1800.02", 2),
+        202608: (2, 2, "0.01", 1),
+    }
+    late = sorted(
+        (r.arquivo_origem, r.mes_competencia, r.mes_arquivo, r.linhas, str(r.valor))
+        for r in spark.read.parquet(os.path.join(root, "late")).collect()
+    )
+    assert late == [(f1, 202606, 202607, 4, "1900.50"), (f2, 202607, 202608, 4, "900.01")]
