@@ -202,3 +202,11 @@ def test_streamed_control_totals_and_late_lines(spark, scratch):
         for r in spark.read.parquet(os.path.join(root, "late")).collect()
     )
     assert late == [(f1, 202606, 202607, 4, "1900.50"), (f2, 202607, 202608, 4, "900.01")]
+
+
+def test_empty_landing_is_an_error(spark, scratch):
+    root = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    os.makedirs(os.path.join(root, "Files"))
+    _write(root, "Files/Dimensoes/municipios.parquet", ["x"], [(1,)])
+    with pytest.raises(FileNotFoundError):
+        loads.load_increment(spark, FolderLanding(spark, root), os.path.join(root, "fato"))
