@@ -176,3 +176,16 @@ def test_scan_facts_requires_files(spark):
 
     with pytest.raises(FileNotFoundError):
         scan_facts(spark, [])
+
+
+def test_compaction_leaves_few_files_per_month(spark, sf001, where):
+    history = spark.read.parquet(f"{sf001}/fact_history.parquet")
+    history.repartition(48).write.partitionBy("mes_competencia").parquet(where)
+    before = {d: len(glob.glob(os.path.join(where, d, "*.parquet"))) for d in os.listdir(where) if d.startswith("mes")}
+    assert max(before.values()) > 4
+    layout.compact_table(spark, where, rows_per_file=50_000)
+    after = {d: len(glob.glob(os.path.join(where, d, "*.parquet"))) for d in os.listdir(where) if d.startswith("mes")}
+    assert set(after) == set(before) and max(after.values()) <= 2
+    got = table.read_fact_table(spark, where)
+    assert got.exceptAll(history.select(*got.columns)).count() == 0
+    assert history.select(*got.columns).exceptAll(got).count() == 0
