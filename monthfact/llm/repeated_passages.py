@@ -21,6 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,12 @@ from monthfact.llm.tables import stored
 from monthfact.llm.words import Words, sequence_hashes, text_blocks, words
 
 WINDOW = 20  # words of a window
-GROUP = 4  # words of a minimiser
+GROUP = 2  # words of a minimiser
 CHUNK = 100_000  # packed strings compared at a time
 
-_PACKED = "key bigint, doc bigint, copy int, first int, n_words int, packed binary"
+# `place` holds the text's checksum and the first word; `packed` the words, or four bytes for the length of a
+# range that is already known to be repeated (a window is never so short).
+_PACKED = "key bigint, doc bigint, place bigint, packed binary"
 
 
 def _documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -84,7 +87,7 @@ def _minimisers(hashes: np.ndarray, window: int, group: int, common: np.ndarray)
 
 
 def packed_windows(texts: DataFrame, common: np.ndarray, window: int = WINDOW, group: int = GROUP) -> DataFrame:
-    """One row per run of windows with one minimiser; without `packed`, a range already known to be repeated."""
+    """One row per run of windows with one minimiser, and one per range found to be repeated within a block."""
 
     def pack(batches):
         for block in text_blocks(batches, "text"):
@@ -116,7 +119,7 @@ def packed_windows(texts: DataFrame, common: np.ndarray, window: int = WINDOW, g
             ranges = _merged(out.iloc[repeat])
             sent = np.flatnonzero(fresh)
             yield _batch(out.iloc[sent], strings.take(pa.array(sent)))
-            yield _batch(ranges, pa.nulls(len(ranges), pa.binary()))
+            yield _batch(ranges, pa.array(ranges["n_words"].to_numpy(np.int32)).view(pa.binary(4)).cast(pa.binary()))
 
     return texts.mapInArrow(pack, _PACKED)
 
@@ -134,9 +137,16 @@ def _merged(ranges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _batch(rows: pd.DataFrame, packed: pa.Array) -> pa.RecordBatch:
-    kinds = {"key": pa.int64(), "doc": pa.int64(), "copy": pa.int32(), "first": pa.int32(), "n_words": pa.int32()}
-    return pa.RecordBatch.from_arrays([*[pa.array(rows[c].to_numpy(), t) for c, t in kinds.items()], packed],
-                                      names=[*kinds, "packed"])
+    place = (rows["copy"].to_numpy(np.int64) << 32) | rows["first"].to_numpy(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows["key"].to_numpy(np.int64)), pa.array(rows["doc"].to_numpy(np.int64)), pa.array(place), packed],
+        names=["key", "doc", "place", "packed"])
+
+
+def _placed(table: pa.Table) -> pd.DataFrame:
+    place = table.column("place").to_numpy()
+    return pd.DataFrame({"key": table.column("key").to_numpy(), "doc": table.column("doc").to_numpy(),
+                         "copy": place >> 32, "first": place & 0xFFFFFFFF})
 
 
 def _whole_keys(batches, rows: int):
@@ -156,7 +166,7 @@ def _whole_keys(batches, rows: int):
 
 def _later_copies(table: pa.Table, window: int) -> pd.DataFrame:
     """Word ranges covered by windows that occur earlier, from all packed strings of some keys."""
-    ids = table.select(["doc", "copy", "first", "key"]).to_pandas()
+    ids = _placed(table)
     n_same = ids.groupby("key", sort=False)["key"].transform("size").to_numpy()
     some = np.flatnonzero(n_same > 1)
     some = some[np.lexsort(tuple(ids[c].to_numpy()[some] for c in ("first", "copy", "doc")))]
@@ -200,8 +210,10 @@ def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def compare(batches):
         for table in _whole_keys(batches, CHUNK):
-            known = table.column("packed").is_null().to_numpy()
-            settled = table.filter(pa.array(known)).select(["doc", "copy", "first", "n_words"]).to_pandas()
+            known = pc.equal(pc.binary_length(table.column("packed")), 4).to_numpy()
+            lengths = table.column("packed").filter(pa.array(known)).cast(pa.binary(4)).combine_chunks()
+            settled = _placed(table.filter(pa.array(known)))[["doc", "copy", "first"]].assign(
+                n_words=lengths.view(pa.int32()).to_numpy())
             found = _later_copies(table.filter(pa.array(~known)), window)
             out = pd.concat([settled, found[settled.columns]]).astype(np.int64)
             yield pa.RecordBatch.from_pandas(out.astype({"copy": np.int32, "first": np.int32, "n_words": np.int32}),
