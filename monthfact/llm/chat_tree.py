@@ -23,10 +23,13 @@ repeated rows are repeated turns. Rows with a null id form one conversation.
 
 from __future__ import annotations
 
+import bz2
 import hashlib
+import json
 import re
 
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,18 +113,54 @@ class _Pack:
                 "conversations": self.conversations, "leaves": self.leaves}
 
 
+def _written(turns: list[list]) -> bytes:
+    return bz2.compress(json.dumps(turns, ensure_ascii=False).encode())
+
+
+def _read(piece: bytes) -> list[list]:
+    return json.loads(bz2.decompress(piece))
+
+
+def whole_conversations(turns: DataFrame, conv_id: str, turn: str, role: str, text: str) -> DataFrame:
+    """One row per conversation: its id, its turns in order, compressed, and their hashes one after another.
+
+    Text crosses the cluster twice, to its conversation and to its place in the
+    tree. The turns of a conversation that lie together in the input are joined
+    and compressed once, before the first of the two.
+    """
+
+    def join(batches):
+        for batch in batches:
+            values = batch[["turn", "role", "text"]].astype(object).where(batch[["turn", "role", "text"]].notna(), None)
+            rows = pd.Series(values.to_numpy().tolist(), index=batch.index, dtype=object)
+            pieces = rows.groupby(batch["id"], dropna=False, sort=False).agg(list)
+            ids = pieces.index.to_series().astype(object)
+            yield pd.DataFrame({"id": ids.where(ids.notna(), None).tolist(), "turns": pieces.map(_written).tolist()})
+
+    def order(batches):
+        for batch in batches:
+            paths, written = [], []
+            for pieces in batch["pieces"]:
+                found = [[t, r or "", x or ""] for piece in pieces for t, r, x in _read(piece)]
+                found.sort(key=lambda t: (t[0] is not None, t[0] or 0, t[1], t[2]))
+                paths.append(b"".join(xxhash.xxh3_64_digest(f"{r}\n{x}".encode()) for _, r, x in found))
+                written.append(_written(found) if len(pieces) > 1 or found != _read(pieces[0]) else pieces[0])
+            yield pd.DataFrame({"id": batch["id"], "path": paths, "turns": written})
+
+    kind = turns.schema[conv_id].dataType.simpleString()
+    rows = turns.select(F.col(conv_id).alias("id"), F.col(turn).alias("turn"), F.col(role).alias("role"),
+                        F.col(text).alias("text"))
+    pieces = rows.mapInPandas(join, f"id {kind}, turns binary")
+    return (pieces.groupBy("id").agg(F.collect_list("turns").alias("pieces"))
+            .mapInPandas(order, f"id {kind}, path binary, turns binary"))
+
+
 def packed_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
                          text: str = "text", max_chars: int = MAX_CHARS, max_leaves: int = MAX_LEAVES) -> DataFrame:
     """The packs of all conversations, given one row per turn."""
-    def filled(column: str):
-        return F.coalesce(F.col(column), F.lit(""))
-
-    whole = turns.groupBy(F.col(conv_id).alias("id")).agg(F.sort_array(F.collect_list(
-        F.struct(F.col(turn).alias("turn"), filled(role).alias("role"), filled(text).alias("text")))).alias("turns"))
-    # Fixed-width hashes of the turns, one after another: their order is a depth-first walk of the prefix tree.
-    path = F.array_join(F.transform("turns", lambda t: F.lpad(F.hex(F.xxhash64(t.role, t.text)), 16, "0")), "")
+    # Hashes of one width: their order is a depth-first walk of the prefix tree.
     partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    walk = (whole.select("id", path.alias("path"), F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+    walk = (whole_conversations(turns, conv_id, turn, role, text)
             .repartitionByRange(partitions, "path", "id").sortWithinPartitions("path", "id"))
 
     def pack(batches):
@@ -129,18 +168,17 @@ def packed_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
         current = _Pack()
         for batch in batches:
             rows = []
-            for conversation, roles, texts in zip(batch["id"].astype(object).where(batch["id"].notna(), None),
-                                                  batch["roles"], batch["texts"]):
+            for conversation, turns in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["turns"]):
                 if current.length >= max_chars or len(current.leaves) >= max_leaves:
                     rows.append(current.row(number))
                     number, current = number + 1, _Pack()
-                current.add(conversation, list(zip(roles, texts)))
+                current.add(conversation, [(role, text) for _, role, text in _read(turns)])
             yield pd.DataFrame(rows, columns=list(current.row(0)))
         if current.leaves:
             yield pd.DataFrame([current.row(number)])
 
     kind = turns.schema[conv_id].dataType.simpleString()
-    return walk.select("id", "roles", "texts").mapInPandas(pack, _PACKS.replace("{id}", kind))
+    return walk.select("id", "turns").mapInPandas(pack, _PACKS.replace("{id}", kind))
 
 
 def read_back(packs: DataFrame, conv_id: str = "conv_id") -> DataFrame:
