@@ -187,20 +187,18 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     signed = stored(_signed(texts), "signatures")
     distinct = stored(signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("doc").alias("doc"), F.min_by("bands", "doc").alias("bands")), "distinct-texts")
-    band = stored(distinct.select("doc", "bands", F.posexplode("bands").alias("i", "key")).select(
-        "key", "doc",
-        F.get("bands", (F.col("i") + 1) % BANDS).alias("next"),
-        F.get("bands", (F.col("i") + 2) % BANDS).alias("after")), "bands")
+    band = distinct.select("doc", F.explode("bands").alias("key"))
     shared = stored(band.groupBy("key").agg(F.min("doc").alias("centre"), F.max("doc").alias("_last"))
                     .where("centre < _last").select("key", "centre"), "shared-bands")
     links = _verified(band.join(shared, "key").where("doc > centre")
                       .select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct(), texts)
-    members = band.join(shared.select("key"), "key", "left_semi")
     tried = links.limit(0)
     while True:
         classes = stored(connected_components(links, "a", "b"), "near-duplicate-classes")
-        classed = members.join(classes, F.col("doc") == F.col("node"), "left").select(
-            "key", "next", "after", "doc", F.coalesce("component", "doc").alias("class"))
+        classed = distinct.join(classes, F.col("doc") == F.col("node"), "left").select(
+            "doc", F.coalesce("component", "doc").alias("class"), "bands", F.posexplode("bands").alias("i", "key")
+        ).select("key", "doc", "class", F.get("bands", (F.col("i") + 1) % BANDS).alias("next"),
+                 F.get("bands", (F.col("i") + 2) % BANDS).alias("after"))
         mixed = classed.groupBy("key").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b")
         pairs = stored(_neighbours(classed.join(mixed.select("key"), "key", "left_semi"))
                        .join(tried, ["a", "b"], "left_anti"), "near-duplicate-neighbours")
