@@ -33,17 +33,17 @@ def _share(part: str, whole: str) -> F.Column:
     return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
 
 
-# name: (share, side on which a document can fail, least distance from the median)
+# name: (part, whole, side on which a document can fail, least distance from the median)
 SHARES = {
-    "symbols": (_share("n_symbols", "word_chars"), 1, 0.05),
-    "symbols_per_word": (_share("n_symbols", "n_words"), 1, 0.25),
-    "capitals": (_share("n_upper", "word_chars"), 1, 0.20),
-    "marks": (_share("n_marks", "word_chars"), 1, 0.10),
-    "digits": (_share("n_digits", "word_chars"), 1, 0.20),
-    "repeated_words": (_share("n_repeat_words", "n_words"), 1, 0.35),
-    "repeated_lines": (_share("n_dup_lines", "n_lines"), 1, 0.50),
-    "distinct_words": (_share("n_distinct_words", "n_words"), -1, 0.35),
-    "word_length": (_share("word_chars", "n_words"), 1, 4.0),
+    "symbols": ("n_symbols", "word_chars", 1, 0.05),
+    "symbols_per_word": ("n_symbols", "n_words", 1, 0.25),
+    "capitals": ("n_upper", "word_chars", 1, 0.20),
+    "marks": ("n_marks", "word_chars", 1, 0.10),
+    "digits": ("n_digits", "word_chars", 1, 0.20),
+    "repeated_words": ("n_repeat_words", "n_words", 1, 0.35),
+    "repeated_lines": ("n_dup_lines", "n_lines", 1, 0.50),
+    "distinct_words": ("n_distinct_words", "n_words", -1, 0.35),
+    "word_length": ("word_chars", "n_words", 1, 4.0),
 }
 
 
@@ -55,7 +55,7 @@ def base_failed() -> F.Column:
 def _limits(level: DataFrame, suffix: str, keys: list[str], reach: float) -> DataFrame:
     """The limit of every share from the sketches of one level, and how many documents they saw."""
     limits = []
-    for name, (_, side, least) in SHARES.items():
+    for name, (_, _, side, least) in SHARES.items():
         middle = F.kll_sketch_get_quantile_double(name, F.lit(0.5))
         quartile = F.kll_sketch_get_quantile_double(name, F.lit(0.75 if side > 0 else 0.25))
         limits.append((middle + side * F.greatest(reach * F.abs(quartile - middle), F.lit(least)))
@@ -69,7 +69,7 @@ def adaptive_limits(stats: DataFrame, lang: str = "lang", source: str = "source"
     sketches = stored(
         stats.where("n_words > 0").groupBy(lang, source).agg(
             F.count(F.lit(1)).alias("n_docs"),
-            *[F.kll_sketch_agg_double(share).alias(name) for name, (share, _, _) in SHARES.items()]),
+            *[F.kll_sketch_agg_double(_share(part, whole)).alias(name) for name, (part, whole, _, _) in SHARES.items()]),
         "quality-sketches")
     merged = [F.sum("n_docs").alias("n_docs"), *[F.kll_merge_agg_double(name).alias(name) for name in SHARES]]
     own = _limits(sketches, "_own", [lang, source], reach)
@@ -90,8 +90,8 @@ def judged_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     limits = broadcast_if_small(limits.withColumnsRenamed({lang: "_lang", source: "_source"}))
     joined = stats.join(
         limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
-    broken = [F.when(share > F.col(f"{name}_limit") if side > 0 else share < F.col(f"{name}_limit"), F.lit(name))
-              for name, (share, side, _) in SHARES.items()]
+    broken = [F.when(side * _share(part, whole) > side * F.col(f"{name}_limit"), F.lit(name))
+              for name, (part, whole, side, _) in SHARES.items()]
     return joined.withColumn("base_failed", base_failed()).withColumn(
         "broken_rules", F.array_compact(F.array(*broken))).withColumn(
         "kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)).drop(

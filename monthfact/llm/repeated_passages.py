@@ -126,6 +126,8 @@ def packed_windows(texts: DataFrame, common: np.ndarray, window: int = WINDOW, g
 
 def _merged(ranges: pd.DataFrame) -> pd.DataFrame:
     """Join the ranges of a document that touch; they come in order."""
+    if ranges.empty:
+        return pd.DataFrame(columns=["key", "doc", "copy", "first", "n_words"], dtype=np.int64)
     doc, copy, first = (ranges[c].to_numpy() for c in ("doc", "copy", "first"))
     stop = first + ranges["n_words"].to_numpy()
     fresh = np.ones(len(ranges), bool)

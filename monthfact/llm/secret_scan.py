@@ -81,7 +81,7 @@ def sensitivity(name: str) -> float:
 
 def looks_secret(value: str) -> bool:
     """Long enough, no white space, and neither repetitive nor a placeholder."""
-    if len(value) < MIN_LENGTH or re.search(r"\s|^[<$%{]|^\*+$", value):
+    if len(value) < MIN_LENGTH or re.search(r"\s|^[<\[$%{]|^\*+$", value):
         return False
     counts = Counter(value).values()
     return -sum(c / len(value) * math.log2(c / len(value)) for c in counts) >= MIN_BITS
