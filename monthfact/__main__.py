@@ -14,7 +14,6 @@ import argparse
 from pyspark.sql import SparkSession
 
 from monthfact.operators import layout
-from monthfact.operators.conform import union_batches
 from monthfact.operators.table import InvalidMonthError
 from monthfact.plans import loads
 from monthfact.sources.landing import FolderLanding, discover_files, raw_candidates
@@ -28,9 +27,10 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--table", required=True)
     load.add_argument("--per-month", action="store_true", help="prefer pre-aggregated files within each month")
     load.add_argument("--quarantine", action="store_true", help="set aside lines with invalid months")
-    prepare = sub.add_parser("prepare", help="pre-aggregate the newest raw month into one slice")
+    prepare = sub.add_parser("prepare", help="pre-aggregate one raw month into one slice")
     prepare.add_argument("--landing", required=True)
     prepare.add_argument("--out", required=True)
+    prepare.add_argument("--month", type=int, help="a month to prepare again; the newest one by default")
     compact = sub.add_parser("compact", help="compact and Z-order the table (or some months)")
     compact.add_argument("--table", required=True)
     compact.add_argument("--months", type=int, nargs="*")
@@ -57,8 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         landing = FolderLanding(spark, args.landing)
         manifest = discover_files(landing.manifest())
         raw = raw_candidates(manifest)
-        payments = union_batches(landing.lines(raw))
-        month, path = loads.prepare_month(spark, manifest, payments, args.out)
+        month, path = loads.prepare_month(spark, manifest, landing.lines(raw), args.out, month=args.month)
         print(f"slice for {month}: {path}")
     elif args.command == "compact":
         layout.compact_table(spark, args.table, months=args.months, cluster=["Cod_Municipio_Siafi", "Genero"])

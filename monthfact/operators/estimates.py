@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthfact.operators.joins import broadcast_if_small
 from monthfact.functions import first_name
 from monthfact.schema import MONTH
 
@@ -66,39 +67,31 @@ def stratified_sample(
     strata: Sequence[str],
     fraction: float = 0.01,
     seed: int = 17,
-    rows_per_bin: int = 1_000_000,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Exactly max(1, ceil(n x fraction)) rows drawn uniformly without replacement from each stratum.
 
-    Every row gets a seeded uniform number u; a stratum keeps its rows with the
-    smallest u. To find that cut without sorting a large stratum in one task,
-    each stratum is split into about n / `rows_per_bin` bins by u, bins are
-    counted, the bin holding the cut is found from cumulative bin counts, and
-    only the rows of that one bin are ranked. All other rows are kept or
-    dropped by their bin alone. The per-stratum tables are aggregates; adaptive
-    execution broadcasts them when their measured size is small and shuffles
-    otherwise.
+    A row's random number is a hash of the seed and of the columns in `identity`
+    (all columns when none are named), so a seed gives the same sample however
+    the input is split into tasks. A stratum keeps its rows with the smallest
+    numbers. One counting pass over (stratum, bin of numbers) finds the bin that
+    holds each stratum's cut; rows below it are kept and rows above it dropped
+    where they are read, against that small table, and only the rows of the one
+    bin are ranked.
     """
     cols = df.columns
-    tagged = df.select("*", F.struct(*strata).alias("_s"), F.rand(seed).alias("_u"))
-    sizes = tagged.groupBy("_s").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_s",
-        F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(fraction))).cast("long").alias("_k"),
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bin))).cast("long").alias("_bins"),
-    )
-    binned = tagged.join(sizes, "_s").withColumn(
-        "_bin", F.least(F.floor(F.col("_u") * F.col("_bins")), F.col("_bins") - 1)
-    )
-    counts = binned.groupBy("_s", "_k", "_bin").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("_s").orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w))
-    cut = cum.where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
-        "_s", F.col("_bin").alias("_cut_bin"), (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_need")
-    )
-    rows = binned.join(cut, "_s")
-    below = rows.where(F.col("_bin") < F.col("_cut_bin"))
-    rank = F.row_number().over(Window.partitionBy("_s", "_bin").orderBy("_u"))
-    at_cut = rows.where(F.col("_bin") == F.col("_cut_bin")).withColumn("_r", rank).where(F.col("_r") <= F.col("_need"))
-    return below.select(*cols).unionByName(at_cut.select(*cols))
-
-
+    number = F.xxhash64(F.lit(seed), *(identity or cols))
+    tagged = df.select("*", F.struct(*strata).alias("_s"), number.alias("_u"),
+                       F.shiftrightunsigned(number, 52).alias("_bin"))  # 4096 bins
+    counts = tagged.groupBy("_s", "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy("_s")
+    upto = whole.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cut = counts.select(
+        "_s", F.col("_bin").alias("_cut_bin"), "_c", F.sum("_c").over(upto).alias("_cum"),
+        F.greatest(F.lit(1), F.ceil(F.sum("_c").over(whole) * F.lit(fraction))).alias("_k"),
+    ).where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
+        "_s", "_cut_bin", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_need"))
+    rows = tagged.join(broadcast_if_small(cut), "_s").where("_bin <= _cut_bin")
+    rank = F.row_number().over(Window.partitionBy("_s").orderBy("_u"))
+    at_cut = rows.where("_bin = _cut_bin").withColumn("_r", rank).where("_r <= _need")
+    return rows.where("_bin < _cut_bin").select(*cols).unionByName(at_cut.select(*cols))

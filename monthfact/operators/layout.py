@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthfact.operators.table import (
+    finish_swaps,
     overwrite_months,
     read_fact_table,
     table_exists,
@@ -129,6 +130,7 @@ def compact_table(
     and the old files are only replaced after every task has finished, so a
     lost executor's tasks can re-read them.
     """
+    finish_swaps(spark, path)
     if not table_exists(spark, path):
         return
     table = read_fact_table(spark, path)
@@ -140,8 +142,10 @@ def compact_table(
     if total == 0:
         return
     n_files = max(1, math.ceil(total / rows_per_file))
-    if cluster:
-        laid = zorder_cluster(table, cluster, n_files=n_files)
-    else:
-        laid = table.repartitionByRange(n_files, MONTH).sortWithinPartitions(MONTH)
-    overwrite_months(laid, path, max_records_per_file=rows_per_file)
+
+    def layout(rows: DataFrame) -> DataFrame:
+        if cluster:
+            return zorder_cluster(rows, cluster, n_files=n_files)
+        return rows.repartitionByRange(n_files, MONTH).sortWithinPartitions(MONTH)
+
+    overwrite_months(table, path, max_records_per_file=rows_per_file, layout=layout)

@@ -183,7 +183,9 @@ def amount_histogram(lines: DataFrame, band: int = 100) -> DataFrame:
 def municipality_coverage(fact: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Per state (from the dimension) and valid month: municipalities paid, municipalities known, share.
 
-    Only codes the dimension knows count, each under the dimension's state.
+    Only codes the dimension knows count, each under the dimension's state. Every
+    state is listed for every month that any municipality was paid in, so a state
+    missing from a delivery shows as 0.
     """
     dim = broadcast_if_small(municipalities.select(CODE, "uf"))
     paid = (
@@ -195,7 +197,10 @@ def municipality_coverage(fact: DataFrame, municipalities: DataFrame) -> DataFra
         .agg(F.count(F.lit(1)).alias("municipios_pagos"))
     )
     known = dim.groupBy("uf").agg(F.count(F.lit(1)).alias("municipios_uf"))
-    out = paid.join(broadcast_if_small(known), "uf", "inner")
+    months = paid.agg(F.collect_set(MONTH).alias("months"))
+    listed = known.join(F.broadcast(months)).select("uf", "municipios_uf", F.explode("months").alias(MONTH))
+    out = listed.join(paid, ["uf", MONTH], "left").withColumn(
+        "municipios_pagos", F.coalesce("municipios_pagos", F.lit(0).cast("long")))
     return out.select(
         "uf", MONTH, "municipios_pagos", "municipios_uf",
         (F.col("municipios_pagos") / F.col("municipios_uf")).alias("cobertura"),

@@ -4,18 +4,20 @@ The table is a Parquet folder partitioned by `mes_competencia`, so a month is
 one directory: filters on the month prune directories, and a month can be
 replaced or removed without touching any other month.
 
-Months are replaced with Spark's dynamic partition overwrite: the batch is
-written to a staging folder first and each affected month directory is then
-swapped for its new contents, so a failed computation leaves the table intact
-and a rerun of the same batch repairs an interrupted swap. Months are removed
-with a static-partition `INSERT OVERWRITE` of an empty query, which makes
+Months are replaced in three steps. Their new rows are written to a staged
+folder on shared storage, a journal entry in the table's `_loads` folder names
+that folder and the months, and Spark's dynamic partition overwrite then swaps
+the month directories. A swap that stops half-way loses nothing: every writer
+first finishes the swaps that the journal lists as unfinished, from their staged
+folders. Months are removed with a static-partition `INSERT OVERWRITE` of an empty query, which makes
 Spark delete that month's stored files.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from monthfact.functions import valid_month
 from monthfact.operators.conform import align_to_schema
 from monthfact.schema import FACT_COLUMNS, MONTH
+from monthfact.sources.tables import fresh_location
 
 
 class InvalidMonthError(ValueError):
@@ -44,6 +47,54 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName().startswith(f"{MONTH}=") for s in fs.listStatus(p))
 
 
+def _journal_dir(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/_loads"
+
+
+def write_journal(spark: SparkSession, table_path: str, run: str, state: str, payload: dict) -> None:
+    """Record the `state` ('started' or 'done') of a change to the table in its `_loads` folder.
+
+    The folder name starts with '_', so Spark never reads it as table data.
+    """
+    fs, p = _hadoop_path(spark, f"{_journal_dir(table_path)}/{run}.{state}.json")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(payload).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def unfinished_loads(spark: SparkSession, table_path: str) -> list[dict]:
+    """Earlier changes of this table that started but never recorded their end, oldest first."""
+    fs, p = _hadoop_path(spark, _journal_dir(table_path))
+    if not fs.exists(p):
+        return []
+    files = {st.getPath().getName(): st for st in fs.listStatus(p)}
+    entries = []
+    for name, st in files.items():
+        run, _, state = name.partition(".")
+        if state != "started.json" or f"{run}.done.json" in files:
+            continue
+        stream = fs.open(st.getPath())
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        entries.append((st.getModificationTime(), run, json.loads(text)))
+    return [entry for _, _, entry in sorted(entries, key=lambda e: e[:2])]
+
+
+def finish_swaps(spark: SparkSession, table_path: str) -> list[int]:
+    """Carry out the swaps that stopped half-way, from their staged rows; returns their months."""
+    months = []
+    for entry in unfinished_loads(spark, table_path):
+        if "stage" in entry:
+            _swap_months(spark.read.parquet(entry["stage"]).repartition(MONTH), table_path)
+            write_journal(spark, table_path, entry["run"], "done", {"run": entry["run"], "replayed": True})
+            months += entry["months"]
+    return months
+
+
 def canonical_order(df: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """The nine fact columns first, then `extra` in the given order, then any other columns."""
     extra = [c for c in extra if c in df.columns]
@@ -108,27 +159,51 @@ def append_evolving(spark: SparkSession, batch: DataFrame, path: str) -> None:
     Columns the batch lacks read as null in its rows, and the new columns read
     as null in older rows, because the table is always read with schema merging.
     """
+    finish_swaps(spark, path)
     if table_exists(spark, path):
         batch = conform_to_table(batch, table_schema(spark, path))
     batch.write.mode("append").partitionBy(MONTH).parquet(path)
 
 
-def overwrite_months(batch: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Dynamic partition overwrite: months present in the batch are replaced whole, others untouched."""
-    writer = (
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
-    )
+def _swap_months(rows: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
+    """Dynamic partition overwrite: months present in the rows are replaced whole, others untouched."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
 
 
+def overwrite_months(
+    batch: DataFrame,
+    path: str,
+    max_records_per_file: int | None = None,
+    layout: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Replace the months present in the batch whole, so that a stop at any point loses no month.
+
+    The batch may be computed from the table itself. `layout` arranges the
+    staged rows into the files of the table.
+    """
+    spark = batch.sparkSession
+    stage = fresh_location(spark, "months")
+    batch.write.parquet(stage)
+    staged = spark.read.schema(batch.schema).parquet(stage)
+    months = [r[0] for r in staged.select(MONTH).distinct().collect()]
+    if not months:
+        return
+    run = uuid.uuid4().hex[:16]
+    write_journal(spark, path, run, "started", {"run": run, "months": months, "stage": stage})
+    _swap_months(layout(staged) if layout else staged, path, max_records_per_file)
+    write_journal(spark, path, run, "done", {"run": run, "months": months})
+
+
 def replace_months(
     spark: SparkSession,
     batch: DataFrame,
     path: str,
     months: list[int] | None = None,
     max_records_per_file: int | None = None,
+    layout: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[int]:
     """Idempotent load: each month in the batch replaces that month whole; other months stay as they are.
 
@@ -141,9 +216,10 @@ def replace_months(
         months = batch_months(batch)
     if not months:
         return []
+    finish_swaps(spark, path)
     if table_exists(spark, path):
         batch = conform_to_table(batch, table_schema(spark, path))
-    overwrite_months(batch, path, max_records_per_file)
+    overwrite_months(batch, path, max_records_per_file, layout)
     return months
 
 
@@ -156,6 +232,7 @@ def delete_months(spark: SparkSession, path: str, months: Iterable[int]) -> None
     list change nothing; dropping the registration leaves the files alone.
     """
     months = sorted({int(m) for m in months})
+    finish_swaps(spark, path)
     if not months or not table_exists(spark, path):
         return
     schema = table_schema(spark, path)
@@ -184,6 +261,7 @@ def dedupe_months(spark: SparkSession, path: str) -> list[int]:
     """
     from monthfact.operators.quality import months_with_repeats
 
+    finish_swaps(spark, path)
     current = read_fact_table(spark, path)
     months = [r[MONTH] for r in months_with_repeats(current).collect()]
     if not months:

@@ -10,10 +10,7 @@ dynamic-partition write, and reports control totals for the loaded months.
 
 from __future__ import annotations
 
-import json
 import math
-import uuid
-import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +30,11 @@ from monthfact.operators.rollup import control_totals, monthly_rollup
 from monthfact.operators.table import (
     month_counts,
     create_table,
+    finish_swaps,
     read_fact_table,
     replace_months,
+    unfinished_loads,
+    write_journal,
 )
 from monthfact.schema import CODE, FACT_COLUMNS, MONTH
 from monthfact.sources import landing as L
@@ -84,47 +84,6 @@ def quarantine_months(layouts: list[DataFrame], location: str) -> list[DataFrame
     return kept
 
 
-def _journal_dir(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_loads"
-
-
-def unfinished_loads(spark: SparkSession, table_path: str) -> list[dict]:
-    """Earlier loads of this table that started changing it but never recorded their end."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(_journal_dir(table_path))
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    started, done = {}, set()
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        run, _, state = name.partition(".")
-        if state == "started.json":
-            stream = fs.open(st.getPath())
-            try:
-                started[run] = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-            finally:
-                stream.close()
-        elif state == "done.json":
-            done.add(run)
-    return [v for k, v in sorted(started.items()) if k not in done]
-
-
-def write_journal(spark: SparkSession, table_path: str, run: str, state: str, payload: dict) -> None:
-    """Record a load's `state` ('started' or 'done') and months in the table's `_loads` folder.
-
-    The folder name starts with '_', so Spark never reads it as table data.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{_journal_dir(table_path)}/{run}.{state}.json")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(json.dumps(payload).encode("utf-8")))
-    finally:
-        out.close()
-
-
 def write_batch(
     spark: SparkSession,
     staged: DataFrame,
@@ -137,14 +96,14 @@ def write_batch(
 
     The batch is range-partitioned on (month, Z-value of code and gender), so
     each month lands in a few large files clustered for skipping, and the swap
-    is one dynamic partition overwrite; a journal entry marks the start and end.
+    is journalled: one that stops half-way is finished by the next writer.
     """
-    run = uuid.uuid4().hex[:16]
-    write_journal(spark, table_path, run, "started", {"run": run, "months": months})
     n_files = None if rows is None else max(1, math.ceil(rows / rows_per_file))
-    laid = zorder_cluster(staged, [CODE, "Genero"], n_files=n_files, rows_per_file=rows_per_file)
-    replace_months(spark, laid, table_path, months=months, max_records_per_file=rows_per_file)
-    write_journal(spark, table_path, run, "done", {"run": run, "months": months})
+
+    def layout(batch: DataFrame) -> DataFrame:
+        return zorder_cluster(batch, [CODE, "Genero"], n_files=n_files, rows_per_file=rows_per_file)
+
+    replace_months(spark, staged, table_path, months=months, max_records_per_file=rows_per_file, layout=layout)
 
 
 def load_increment(
@@ -163,11 +122,11 @@ def load_increment(
     invalid month are written aside instead of failing the load. Every month in
     the batch is replaced whole; a batch with a null or invalid month fails
     before the table changes; an empty batch changes nothing. Loading the same
-    input twice gives the same table, and rerunning after an interruption
-    repairs it: an earlier unfinished load whose months this load replaces is
-    then marked done in the journal.
+    input twice gives the same table. An earlier load that stopped half-way is
+    finished first, whatever this load's months are.
     """
     unfinished = unfinished_loads(spark, table_path)
+    finish_swaps(spark, table_path)
     files = L.discover_files(landing.manifest())
     chosen = L.prefer_reduced_per_month(files) if per_month else L.prefer_reduced(files)
     layouts = landing.lines(chosen)
@@ -183,12 +142,9 @@ def load_increment(
     months = list(counts)
     if not months:
         return LoadResult([], None, quarantine_at, unfinished)
-    pending = sorted({m for run in unfinished for m in run.get("months", [])} - set(months))
-    if pending:
-        warnings.warn(f"an earlier load stopped part-way; months {pending} are not in this batch", stacklevel=2)
     write_batch(spark, staged, table_path, months, rows_per_file, rows=sum(counts.values()))
     for run in unfinished:
-        if set(run.get("months", [])) <= set(months):
+        if "stage" not in run and set(run.get("months", [])) <= set(months):
             write_journal(spark, table_path, run["run"], "done", {"run": run["run"], "repaired": True})
     totals = control_totals(read_fact_table(spark, table_path), months)
     return LoadResult(months, totals, quarantine_at, unfinished)
@@ -230,20 +186,30 @@ def raw_file_months(files: DataFrame, folder: str = "Files/detalhado/", name_par
     )
 
 
-def prepare_month(spark: SparkSession, manifest: DataFrame, payments: DataFrame, out_dir: str) -> tuple[int, str]:
-    """Pre-aggregate the newest raw month into one slice; returns (month, slice path).
+def prepare_month(
+    spark: SparkSession, manifest: DataFrame, payments: DataFrame | list[DataFrame], out_dir: str,
+    month: int | None = None,
+) -> tuple[int, str]:
+    """Pre-aggregate one raw month, the newest unless `month` is given, into one slice; returns (month, slice path).
+
+    `payments` holds the raw lines, as one table per file layout; each is
+    conformed by its own headers before they are combined.
 
-    The month is the largest six-digit month named by a raw file; the input is
+    The newest month is the largest six-digit month named by a raw file; the input is
     every line of the raw files naming that month, whatever the lines' own
     month (late lines keep theirs). Fails when no raw file names a month.
     """
     files = raw_file_months(manifest)
-    month = files.agg(F.max("slice_month")).first()[0]
     if month is None:
-        raise FileNotFoundError("no raw payment file with a month in its name")
+        month = files.agg(F.max("slice_month")).first()[0]
     chosen = files.where(F.col("slice_month") == month).select(SOURCE)
-    lines = payments.join(broadcast_if_small(chosen), SOURCE, "left_semi")
-    return month, write_slice(monthly_rollup(project_payments(lines)), out_dir, month)
+    if month is None or chosen.isEmpty():
+        raise FileNotFoundError(f"no raw payment file for month {month}" if month else
+                                "no raw payment file with a month in its name")
+    chosen = broadcast_if_small(chosen)
+    layouts = payments if isinstance(payments, list) else [payments]
+    lines = union_batches([project_payments(p.join(chosen, SOURCE, "left_semi")) for p in layouts])
+    return month, write_slice(monthly_rollup(lines), out_dir, month)
 
 
 def prepare_all_months(spark: SparkSession, manifest: DataFrame, payments: DataFrame, out_dir: str) -> DataFrame:

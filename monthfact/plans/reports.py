@@ -241,9 +241,11 @@ WITH p AS (
   FROM ({PAYMENTS_ROLLUP_SQL}) f JOIN municipalities m USING (Cod_Municipio_Siafi)
   WHERE f.mes_competencia BETWEEN 100000 AND 999999 AND f.mes_competencia % 100 BETWEEN 1 AND 12
 ), k AS (SELECT uf, count(*) AS municipios_uf FROM municipalities GROUP BY uf)
-SELECT p.uf, p.mes_competencia, CAST(count(*) AS BIGINT) AS municipios_pagos, CAST(k.municipios_uf AS BIGINT) AS municipios_uf,
-       count(*) / k.municipios_uf AS cobertura
-FROM p JOIN k USING (uf) GROUP BY p.uf, p.mes_competencia, k.municipios_uf
+SELECT k.uf, m.mes_competencia, CAST(count(p.uf) AS BIGINT) AS municipios_pagos,
+       CAST(k.municipios_uf AS BIGINT) AS municipios_uf, count(p.uf) / k.municipios_uf AS cobertura
+FROM k CROSS JOIN (SELECT DISTINCT mes_competencia FROM p) m
+LEFT JOIN p ON p.uf = k.uf AND p.mes_competencia = m.mes_competencia
+GROUP BY k.uf, m.mes_competencia, k.municipios_uf
 """
 
 # What the uplift added per municipality over uplifted months.

@@ -11,6 +11,7 @@ only the chosen paths ever reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from monthfact.functions import file_month_of, file_name_of, folder_of
 from monthfact.schema import EXCLUDED_PATH_TOKENS, REDUCED_MARKER
 
-# Up to this many chosen paths are given to the scan as a literal list; more are semi-joined.
-MAX_LISTED_PATHS = 10_000
+# Parquet footers read at the same time when files are grouped by layout.
+FOOTERS_AT_ONCE = 16
 
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -144,10 +145,8 @@ class IngestedLanding(LandingArea):
 
     `listing` lists the files (path, length, modification_time); each table in
     `contents` holds the lines of one file layout with the path each line came
-    from in `arquivo_origem`. The chosen paths (one per landing file, so a few
-    thousand at most) are handed to the scan as a filter that Parquet can use to
-    skip row groups; beyond `MAX_LISTED_PATHS` they are semi-joined instead,
-    broadcast after a size check.
+    from in `arquivo_origem`. The lines of the chosen paths are found by a
+    semi-join, whose path side is broadcast after a size check.
     """
 
     def __init__(self, listing: DataFrame, contents: list[DataFrame]):
@@ -160,11 +159,6 @@ class IngestedLanding(LandingArea):
     def lines(self, paths: DataFrame) -> list[DataFrame]:
         from monthfact.operators.joins import broadcast_if_small
 
-        listed = [r.path for r in paths.select("path").distinct().limit(MAX_LISTED_PATHS + 1).collect()]
-        if len(listed) <= MAX_LISTED_PATHS:
-            # A literal IN list is pushed into the Parquet scan, so row groups whose
-            # source-path range holds no chosen file are skipped, not read.
-            return [c.where(F.col("arquivo_origem").isin(listed)) for c in self._contents]
         chosen = broadcast_if_small(paths.select(F.col("path").alias("arquivo_origem")).distinct())
         return [c.join(chosen, "arquivo_origem", "left_semi") for c in self._contents]
 
@@ -172,10 +166,9 @@ class IngestedLanding(LandingArea):
 class FolderLanding(LandingArea):
     """A landing folder read directly: files are listed with Spark and read as Parquet.
 
-    Chosen files are grouped by layout so that differently spelled headers are
-    never forced into one schema: the first file of each folder gives the
-    folder's layout (one footer read per folder), folders of one layout are read
-    together in one scan, and every line is tagged with the file it came from
+    Chosen files are grouped by their own schemas (one footer read per file, many
+    at a time), so that differently spelled headers are never forced into one
+    schema. Files of one layout are read together in one scan, and every line is tagged with the file it came from
     (`_metadata.file_path`, made relative to the root).
     """
 
@@ -187,17 +180,12 @@ class FolderLanding(LandingArea):
         return list_landing(self._spark, self._root)
 
     def lines(self, paths: DataFrame) -> list[DataFrame]:
-        rows = paths.select("path").distinct().collect()
-        folders: dict[str, list[str]] = {}
-        for r in rows:
-            folder = r.path.rsplit("/", 1)[0] if "/" in r.path else ""
-            folders.setdefault(folder, []).append(f"{self._root}/{r.path}")
+        files = sorted(f"{self._root}/{r.path}" for r in paths.select("path").distinct().collect())
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            schemas = list(pool.map(lambda f: self._spark.read.parquet(f).schema, files))
         layouts: dict[tuple, list[str]] = {}
-        for folder in sorted(folders):
-            files = sorted(folders[folder])
-            schema = self._spark.read.parquet(files[0]).schema
-            key = tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
-            layouts.setdefault(key, []).extend(files)
+        for file, schema in zip(files, schemas):
+            layouts.setdefault(tuple((f.name, f.dataType.simpleString()) for f in schema.fields), []).append(file)
         root_path = urlparse(self._root).path if "://" in self._root or self._root.startswith("file:") else self._root
         prefix = root_path.rstrip("/") + "/"
         out = []

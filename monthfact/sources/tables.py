@@ -36,10 +36,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() usable: point the SparkContext at the shared folder when unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/monthfact/checkpoints")
-
-
-def scan_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read one or many Parquet files as one table; an empty selection is an error."""
-    if not paths:
-        raise FileNotFoundError("no fact files to read")
-    return spark.read.parquet(*paths)

@@ -79,7 +79,7 @@ def test_heavy_first_names_bounds(spark, sf01):
 
 def test_stratified_sample_sizes_and_seed(spark, sf01):
     raw = spark.read.parquet(f"{sf01}/payments.parquet")
-    sample = E.stratified_sample(raw, ["uf", "mes_competencia"], 0.01, seed=3, rows_per_bin=50)
+    sample = E.stratified_sample(raw, ["uf", "mes_competencia"], 0.01, seed=3)
     sizes = {
         (r.uf, r.mes_competencia): r.n
         for r in raw.groupBy("uf", "mes_competencia").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -92,9 +92,9 @@ def test_stratified_sample_sizes_and_seed(spark, sf01):
     assert sample.columns == raw.columns
     # every drawn row is a real line: the sample minus the table (with multiplicity) is empty
     assert sample.exceptAll(raw).count() == 0
-    again = E.stratified_sample(raw, ["uf", "mes_competencia"], 0.01, seed=3, rows_per_bin=50)
+    again = E.stratified_sample(raw, ["uf", "mes_competencia"], 0.01, seed=3)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, sample.collect()), key=str)
-    other = E.stratified_sample(raw, ["uf", "mes_competencia"], 0.01, seed=4, rows_per_bin=50)
+    other = E.stratified_sample(raw, ["uf", "mes_competencia"], 0.01, seed=4)
     assert sorted(map(tuple, other.collect()), key=str) != sorted(map(tuple, sample.collect()), key=str)
 
 
@@ -129,10 +129,21 @@ def test_profile_clusters_are_nearest_centroid_assignments(spark, sf01):
     wide = totals.pivot(index="Cod_Municipio_Siafi", columns="mes_competencia", values="y")
     counts = wide.notna().sum(axis=1)
     profiles = wide.div(wide.mean(axis=1), axis=0).fillna(0.0)[months]
-    kept = counts[counts >= 6].index
-    assert set(out) == set(kept)
+    assert set(out) == set(counts.index)
     x = profiles.loc[list(out)].to_numpy()
     labels = np.array([out[c] for c in out])
     centroids = np.array([x[labels == g].mean(axis=0) for g in sorted(set(labels))])
     nearest = np.array(sorted(set(labels)))[((x[:, None, :] - centroids[None]) ** 2).sum(-1).argmin(1)]
     assert (nearest == labels).mean() >= 0.95
+
+
+def test_audit_sample_does_not_depend_on_file_splits(spark, sf001):
+    def sample(split):
+        previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            return sorted(map(str, P.audit_lines(spark, sf001).collect()))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+    assert sample("128m") == sample("32k")

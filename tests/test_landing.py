@@ -86,9 +86,7 @@ def test_latest_file_fails_without_candidates(spark, tree):
         L.latest_file(manifest, folder="nothing/")
 
 
-@pytest.mark.parametrize("listed", [10_000, 0])
-def test_ingested_landing_picks_lines_of_chosen_files(spark, monkeypatch, listed):
-    monkeypatch.setattr(L, "MAX_LISTED_PATHS", listed)
+def test_ingested_landing_picks_lines_of_chosen_files(spark):
     listing = spark.createDataFrame(
         [("a/202601_x.parquet",), ("a/202602_x.parquet",), ("b/dim_x.parquet",)], "path string"
     )

@@ -210,3 +210,21 @@ def test_empty_landing_is_an_error(spark, scratch):
     _write(root, "Files/Dimensoes/municipios.parquet", ["x"], [(1,)])
     with pytest.raises(FileNotFoundError):
         loads.load_increment(spark, FolderLanding(spark, root), os.path.join(root, "fato"))
+
+
+def test_files_of_one_folder_keep_their_own_headers(spark, scratch):
+    root = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    long_header = ["codigo_municipio_siafi" if c == "cod_municipio_siafi" else c for c in CURRENT]
+    line = ("SP", "CIDADE A", "0643", "ANA", "9", 10.0)
+    _write(root, "Files/detalhado/202606_pagamentos.parquet", CURRENT, [(202606, *line)])
+    _write(root, "Files/detalhado/202607_pagamentos.parquet", long_header, [(202607, *line)])
+    landing = FolderLanding(spark, root)
+    target = os.path.join(tempfile.mkdtemp(prefix="t-", dir=scratch), "fact")
+    loads.load_increment(spark, landing, target)
+    assert {(r[2], r[4]) for r in _table_rows(spark, target)} == {(202606, 643), (202607, 643)}
+    listing = landing.manifest()
+    for month, wanted in ((None, 202607), (202606, 202606)):
+        done, path = loads.prepare_month(spark, listing, landing.lines(listing), os.path.join(os.path.dirname(target), "out"),
+                                         month)
+        (row,) = spark.read.parquet(path).collect()
+        assert (done, row.mes_competencia, row.Cod_Municipio_Siafi) == (wanted, wanted, 643)

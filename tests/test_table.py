@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -171,13 +172,6 @@ def test_named_table_replacement_keeps_other_months(spark, fact):
     spark.sql(f"DROP TABLE {name}")
 
 
-def test_scan_facts_requires_files(spark):
-    from monthfact.sources.tables import scan_facts
-
-    with pytest.raises(FileNotFoundError):
-        scan_facts(spark, [])
-
-
 def test_compaction_leaves_few_files_per_month(spark, sf001, where):
     history = spark.read.parquet(f"{sf001}/fact_history.parquet")
     history.repartition(48).write.partitionBy("mes_competencia").parquet(where)
@@ -189,3 +183,39 @@ def test_compaction_leaves_few_files_per_month(spark, sf001, where):
     got = table.read_fact_table(spark, where)
     assert got.exceptAll(history.select(*got.columns)).count() == 0
     assert history.select(*got.columns).exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("change", ["replace", "compact", "dedupe", "merge"])
+def test_a_rewrite_stopped_half_way_loses_no_month(spark, sf001, where, monkeypatch, change):
+    from monthfact.operators import layout
+    from monthfact.streaming.landing import merge_changed_groups
+
+    history = spark.read.parquet(f"{sf001}/fact_history.parquet").where("mes_competencia IN (202405, 202406, 202407)")
+    history.write.partitionBy("mes_competencia").parquet(where)
+    update = history.where("mes_competencia = 202406").drop("dt_carga").limit(5)
+    changes = {
+        "replace": lambda: table.replace_months(spark, history.where("mes_competencia = 202406").limit(7), where),
+        "compact": lambda: layout.compact_table(spark, where),
+        "dedupe": lambda: table.dedupe_months(spark, where),
+        "merge": lambda: merge_changed_groups(update, where, ["Genero", "Cod_Municipio_Siafi", "uf"]),
+    }
+
+    def rows():
+        return sorted(map(str, table.read_fact_table(spark, where).select("mes_competencia", "Genero", "uf",
+                                                                          "Cod_Municipio_Siafi", "valor_total_pago").collect()))
+
+    def stop(staged, path, max_records_per_file=None):
+        # The old month is gone and the new one not yet in place.
+        shutil.rmtree(os.path.join(path, "mes_competencia=202406"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_swap_months", stop)
+        with pytest.raises(InterruptedError):
+            changes[change]()
+    # The next writer has nothing to say about the lost month.
+    table.replace_months(spark, history.where("mes_competencia = 202407"), where)
+    after_stop = rows()
+    assert table.unfinished_loads(spark, where) == [] and any("202406" in r for r in after_stop)
+    changes[change]()
+    assert rows() == after_stop
