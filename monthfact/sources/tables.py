@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
     This is the folder named in `spark.checkpoint.dir` (or set on the
-    SparkContext), else the SQL warehouse folder. Both live on storage every
-    executor can reach, so intermediate tables survive the loss of an executor.
+    SparkContext), else the SQL warehouse folder. On a cluster it must be storage
+    that every executor reaches, so a warehouse on a local disk, Spark's default,
+    is refused there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_disk = urlparse(root).scheme in ("", "file")
+        if on_disk and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor reaches")
     return root.rstrip("/")
 
 
