@@ -156,8 +156,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield block.select(["a", "b"]).filter(pa.array(close))
 
     pairs = stored(pairs, "near-duplicate-candidates")
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b"))
+    # Each side fetches its texts by itself, so that only texts of pairs meet in the last join, whose key has no skew.
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(
+        pairs.join(texts.toDF("b", "text_b"), "b"), ["a", "b"]).select("a", "b", "text_a", "text_b")
     return stored(both.mapInArrow(compare, "a bigint, b bigint").distinct(), "near-duplicate-links")
 
 
@@ -199,8 +200,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
             "doc", F.coalesce("component", "doc").alias("class"), "bands", F.posexplode("bands").alias("i", "key")
         ).select("key", "doc", "class", F.get("bands", (F.col("i") + 1) % BANDS).alias("next"),
                  F.get("bands", (F.col("i") + 2) % BANDS).alias("after"))
-        mixed = classed.groupBy("key").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b")
-        pairs = stored(_neighbours(classed.join(mixed.select("key"), "key", "left_semi"))
+        mixed = stored(classed.groupBy("key").agg(F.min("class").alias("_a"), F.max("class").alias("_b"))
+                       .where("_a < _b").select("key"), "mixed-bands")
+        pairs = stored(_neighbours(classed.join(mixed, "key", "left_semi"))
                        .join(tried, ["a", "b"], "left_anti"), "near-duplicate-neighbours")
         found = _verified(pairs, texts)
         if found.isEmpty():
