@@ -5,7 +5,8 @@ the ids: a minimal perfect hash over the vocabulary resolves all pre-tokens that
 are tokens themselves, many at a time; the others are merged from single bytes,
 always the pair of lowest rank first, with a heap over a linked list of bytes,
 so that even a pre-token of a megabyte takes n log n steps. Finished pre-tokens
-are remembered for the texts that follow, up to a fixed number.
+are remembered for the texts that follow, up to a fixed number, with their ids
+packed as four bytes each.
 
 A null or empty text has no ids. Control strings in a text are ordinary text.
 """
@@ -13,13 +14,14 @@ A null or empty text has no ids. Control strings in a text are ordinary text.
 from __future__ import annotations
 
 import base64
-import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
@@ -27,11 +29,9 @@ from pyspark.sql import DataFrame
 from monthfact.llm.words import mix, text_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NEIGHBOURS = re.compile(r"\s\s")
-REMEMBERED = 500_000  # finished pre-tokens, and as many words, kept by a Python worker
+REMEMBERED = 400_000  # finished pre-tokens kept by a Python worker
+BLOCK = 1 << 20  # bytes of text encoded at a time
 PAIR = 20  # bits of the second id in a pair of ids
-PLACE = 32  # bits of a place in a pre-token
-LOW = (1 << PLACE) - 1
 
 
 def _hashes(keys: list[bytes]) -> np.ndarray:
@@ -88,45 +88,49 @@ class Tokenizer:
         pairs = [line.split() for line in rank_file.splitlines() if line.strip()]
         self.tokens = [base64.b64decode(token) for token, _ in pairs]
         self.ids = [int(rank) for _, rank in pairs]
-        self.bytes_of = dict(zip(self.ids, self.tokens))
         self.index = PerfectHash(self.tokens)
         self.split = regex.compile(PATTERN)
-        self.known: dict[str, list[int]] = {}  # ids of pre-tokens
-        self.words: dict[str, list[int]] = {}  # ids of words with a space before them
+        self.known: dict[str, bytes] = {}  # ids of pre-tokens
         id_of = dict(zip(self.tokens, self.ids))
         self.byte_ids = [id_of[bytes([b])] for b in range(256)]
         # Every way to make a token out of two tokens; the pair is one integer.
         self.merged = {
             id_of[t[:k]] << PAIR | id_of[t[k:]]: i for t, i in id_of.items()
             for k in range(1, len(t)) if t[:k] in id_of and t[k:] in id_of}
+        self.merged_bytes = [id_of.get(bytes([a, b])) for a in range(256) for b in range(256)]
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that is no token itself."""
         ids = [self.byte_ids[b] for b in piece]
-        n, merged = len(ids), self.merged.get
+        n, merged, by_bytes = len(ids), self.merged.get, self.merged_bytes
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        # A heap entry is the rank of a pair and, in the low bits, the place of its first part.
-        heap = [rank << PLACE | i for i, (a, b) in enumerate(zip(ids, ids[1:]))
-                if (rank := merged(a << PAIR | b)) is not None]
+        # The rank of the pair that begins at each place, None where no token can be made.
+        ranks = [by_bytes[a << 8 | b] for a, b in zip(piece, piece[1:])] + [None]
+        # A heap entry is such a rank and, in the low bits, the place.
+        bits = n.bit_length()
+        low = (1 << bits) - 1
+        heap = [rank << bits | i for i, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
         while heap:
             entry = heappop(heap)
-            i = entry & LOW
-            j = after[i]
-            if ids[i] < 0 or j >= n:
-                continue
-            rank = merged(ids[i] << PAIR | ids[j])
-            if rank != entry >> PLACE:
+            i, rank = entry & low, entry >> bits
+            if ranks[i] != rank:
                 continue  # one of the two has been merged since
-            ids[i], ids[j] = rank, -1
+            j = after[i]
+            ids[i], ids[j], ranks[j] = rank, -1, None
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (new := merged(rank << PAIR | ids[k])) is not None:
-                    heappush(heap, new << PLACE | i)
+                ranks[i] = new = merged(rank << PAIR | ids[k])
+                if new is not None:
+                    heappush(heap, new << bits | i)
+            else:
+                ranks[i] = None
             h = before[i]
-            if h >= 0 and (new := merged(ids[h] << PAIR | rank)) is not None:
-                heappush(heap, new << PLACE | h)
+            if h >= 0:
+                ranks[h] = new = merged(ids[h] << PAIR | rank)
+                if new is not None:
+                    heappush(heap, new << bits | h)
         return [i for i in ids if i >= 0]
 
     def learn(self, pieces: set[str]) -> None:
@@ -136,34 +140,15 @@ class Tokenizer:
         new = [p for p in pieces if p not in self.known]
         raw = [p.encode() for p in new]
         for piece, key, at in zip(new, raw, self.index.candidates(raw).tolist()):
-            self.known[piece] = [self.ids[at]] if self.tokens[at] == key else self.merge(key)
+            ids = (self.ids[at],) if self.tokens[at] == key else self.merge(key)
+            self.known[piece] = pack(f"{len(ids)}i", *ids)
 
-    def encode_parts(self, parts: list[str]) -> list[list[int]]:
-        """Ids of texts by the tokenizer's pattern."""
-        pieces = [self.split.findall(t) for t in parts]
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts, packed as 32-bit integers."""
+        pieces = [self.split.findall(t or "") for t in texts]
         self.learn(set(chain.from_iterable(pieces)))
         find = self.known.__getitem__
-        return [list(chain.from_iterable(map(find, p))) for p in pieces]
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Ids of whole texts.
-
-        No pre-token reaches across a lone space, so texts without neighbouring
-        white space are cut there first and every distinct word, with the space
-        before it, goes through the pattern once.
-        """
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        cut = [t.split(" ") if t and not NEIGHBOURS.search(t) else None for t in texts]
-        new = list(set(chain.from_iterable(c[1:] for c in cut if c)).difference(self.words))
-        self.words.update(zip(new, self.encode_parts([" " + word for word in new])))
-        heads = iter(self.encode_parts([c[0] if c else t or "" for t, c in zip(texts, cut)]))
-        find = self.words.__getitem__
-        return [list(chain(head, chain.from_iterable(map(find, c[1:])))) if c else head
-                for head, c in zip(heads, cut)]
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+        return [b"".join(map(find, p)) for p in pieces]
 
 
 @lru_cache(maxsize=2)
@@ -172,6 +157,24 @@ def tokenizer(rank_file: bytes) -> Tokenizer:
     return Tokenizer(rank_file)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> pa.Array:
+    """The bytes of every token, at the place of its id."""
+    pairs = [line.split() for line in rank_file.splitlines() if line.strip()]
+    by_id = {int(rank): base64.b64decode(token) for token, rank in pairs}
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
+
+
+def decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for: the tokens one after another. Null lists decode to nothing."""
+    found = tokens.take(ids.flatten())
+    _, edges, data = found.buffers()
+    edges = np.frombuffer(edges, np.int32)[found.offset : found.offset + len(found) + 1] if len(found) else np.zeros(1)
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(ids), [None, pa.py_buffer(edges[ends].astype(np.int32)), data or pa.py_buffer(b"")])
+
+
 def _fields(df: DataFrame, keep: list[str], added: str) -> str:
     return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema] + [added])
 
@@ -182,10 +185,10 @@ def encoded_documents(docs: DataFrame, rank_file: bytes, keep: list[str], text:
 
     def encode(batches):
         bpe = tokenizer(rank_file)
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, BLOCK):
             found = bpe.encode(block.column(text).to_pylist())
-            ends = np.cumsum([0, *map(len, found)])
-            values = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]))
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            values = np.frombuffer(b"".join(found), np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
             yield pa.RecordBatch.from_arrays([*[block.column(c) for c in keep], lists], names=[*keep, ids])
 
@@ -196,11 +199,10 @@ def decoded_documents(encoded: DataFrame, rank_file: bytes, keep: list[str], ids
                       text: str = "text_bytes") -> DataFrame:
     """The columns `keep` and the bytes that each row's ids stand for; null ids decode to nothing."""
 
-    def decode(batches):
-        bpe = tokenizer(rank_file)
+    def restore(batches):
+        tokens = token_bytes(rank_file)
         for batch in batches:
-            texts = [bpe.decode(i or []) for i in batch.column(ids).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array(texts, pa.binary())],
-                                             names=[*keep, text])
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in keep], decode(batch.column(ids), tokens)], names=[*keep, text])
 
-    return encoded.select(*dict.fromkeys([*keep, ids])).mapInArrow(decode, _fields(encoded, keep, f"`{text}` binary"))
+    return encoded.select(*dict.fromkeys([*keep, ids])).mapInArrow(restore, _fields(encoded, keep, f"`{text}` binary"))
