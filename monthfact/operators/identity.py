@@ -2,13 +2,8 @@
 
 Two ids are linked when lines of each carry the same masked tax id and the same
 trimmed, upper-cased non-empty name. Clusters are the connected components of
-these links, found by iterative minimum-label propagation over the bipartite
-graph of ids and (tax id, name) keys: every id starts with itself as label,
-each key takes the smallest label of its ids, each id the smallest label of
-its keys, until nothing changes. Each round is two joins and two
-aggregations; labels are checkpointed to the shared folder every round, so the
-lineage stays short and a lost executor only recomputes one round. A key
-shared by very many ids is a skewed join key, which adaptive execution splits.
+these links. Each key links its ids to the smallest of them, so keys held by one
+id drop out at once and a key of n ids gives n - 1 links, never all pairs.
 """
 
 from __future__ import annotations
@@ -16,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthfact.operators.components import connected_components
 from monthfact.sources.tables import ensure_checkpoint_dir
 
 NIS = "nis_favorecido"
@@ -31,27 +27,12 @@ def identity_links(lines: DataFrame) -> DataFrame:
     )
 
 
-def connected_ids(edges: DataFrame) -> DataFrame:
-    """(id, label) where label is the smallest id of the id's connected component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select(NIS).distinct().select(NIS, F.col(NIS).alias("label")).checkpoint()
-    while True:
-        key_label = edges.join(labels, NIS).groupBy("_key").agg(F.min("label").alias("label"))
-        proposed = edges.join(key_label, "_key").groupBy(NIS).agg(F.min("label").alias("_new"))
-        updated = labels.join(proposed, NIS, "left").select(
-            NIS, F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-
-
 def identity_clusters(lines: DataFrame) -> DataFrame:
     """Ids in clusters of two or more: the cluster's smallest id (`grupo`) and its size (`tamanho`)."""
-    labels = connected_ids(identity_links(lines))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho")).where(F.col("tamanho") >= 2)
-    return labels.join(sizes, "label").select(NIS, F.col("label").alias("grupo"), "tamanho")
+    ensure_checkpoint_dir(lines.sparkSession)
+    edges = identity_links(lines).checkpoint()
+    shared = edges.groupBy("_key").agg(F.min(NIS).alias("_first"), F.max(NIS).alias("_last")).where("_first < _last")
+    links = edges.join(shared, "_key").select(NIS, "_first")
+    clusters = connected_components(links, NIS, "_first").toDF(NIS, "grupo")
+    sizes = clusters.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamanho"))
+    return clusters.join(sizes, "grupo").select(NIS, "grupo", "tamanho")

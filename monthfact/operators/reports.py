@@ -66,27 +66,17 @@ def gender_share_by_municipality(fact: DataFrame) -> DataFrame:
 def month_over_month_change(fact: DataFrame) -> DataFrame:
     """Per municipality and valid month: total paid, the previous calendar month's total and the change.
 
-    The previous month is found with an equi-join on (code, month - 1), so a
-    gap in a municipality's months gives a null previous value.
+    A gap in a municipality's months gives a null previous value.
     """
-    cur = (
+    totals = (
         fact.where(F.col(CODE).isNotNull() & valid_month(MONTH))
         .groupBy(CODE, MONTH)
         .agg(_money_sum("valor_total_pago").alias("valor"))
     )
-    prev = cur.select(
-        F.col(CODE).alias("_code"),
-        add_months(MONTH, 1).alias("_next"),
-        F.col("valor").alias("valor_anterior"),
-    )
-    out = cur.join(prev, (cur[CODE] == prev["_code"]) & (cur[MONTH] == prev["_next"]), "left")
-    return out.select(
-        CODE,
-        MONTH,
-        "valor",
-        "valor_anterior",
-        (F.col("valor") - F.col("valor_anterior")).alias("variacao"),
-    )
+    w = Window.partitionBy(CODE).orderBy(MONTH)
+    follows = add_months(F.lag(MONTH).over(w), 1) == F.col(MONTH)
+    out = totals.withColumn("valor_anterior", F.when(follows, F.lag("valor").over(w)))
+    return out.withColumn("variacao", F.col("valor") - F.col("valor_anterior"))
 
 
 def uplift_impact_by_month(fact: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from monthfact.operators.rollup import (
     sort_slice,
 )
 from monthfact.operators.table import canonical_order
+from monthfact.plans.loads import batch_from_layouts
 from monthfact.schema import CODE, MONTH
 from monthfact.sources.tables import read_table
 
@@ -119,10 +120,9 @@ def rollup_both_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facts_from_every_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw lines of both layouts rolled up, followed by conformed slice rows, without de-duplication."""
-    rolled = rollup_both_layouts(spark, base_dir)
-    slices = conform_reduced(read_table(spark, base_dir, "reduced_slices"))
-    return rolled.unionByName(slices)
+    """One batch of every source: each table is rolled up or conformed as its columns tell; repeats are kept."""
+    return batch_from_layouts(
+        [read_table(spark, base_dir, name) for name in ("payments", "payments_legacy", "reduced_slices")])
 
 
 def conformed_slices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,6 +113,15 @@ def test_identity_components_on_built_rows(spark):
     }
 
 
+def test_identity_chain_is_one_cluster(spark):
+    # Made-up ids for the test: each shares a masked tax id and name with the next one.
+    df = spark.range(1000).selectExpr(
+        "explode(array(id, id + 1)) AS n", "concat('***.', id) AS cpf_favorecido", "'ANA' AS nome_favorecido",
+    ).selectExpr("lpad(n, 5, '0') AS nis_favorecido", "cpf_favorecido", "nome_favorecido")
+    got = I.identity_clusters(df).collect()
+    assert len(got) == 1001 and {(r.grupo, r.tamanho) for r in got} == {("00000", 1001)}
+
+
 def test_profile_clusters_are_nearest_centroid_assignments(spark, sf01):
     import numpy as np
 

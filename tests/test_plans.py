@@ -30,6 +30,11 @@ def test_distinct_payees_aggregate_in_two_levels(spark, sf001):
     assert plan.count("HashAggregate") >= 4
 
 
+def test_changes_and_exits_read_the_payments_once(spark, sf001):
+    for job in (reports.monthly_change, people.leaving_payees):
+        assert _plan(job(spark, sf001)).count("FileScan parquet") == 1
+
+
 def test_dimension_join_is_broadcast(spark, sf001):
     plan = _plan(reports.region_month_totals(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
