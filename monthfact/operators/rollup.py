@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfact.functions import adjust_amount, cents, exact_amount, infer_gender, month_start
-from monthfact.operators.conform import conform_reduced, is_pre_aggregated, project_payments
+from monthfact.operators.conform import conform_reduced, is_pre_aggregated, project_payments, union_batches
 from monthfact.schema import FACT_COLUMNS, GRAIN, MONTH, TOTAL_TYPE, UPLIFT_FACTOR, UPLIFT_SINCE
 
 
@@ -64,6 +64,19 @@ def to_fact(df: DataFrame) -> DataFrame:
     return monthly_rollup(project_payments(df))
 
 
+def batch_from_layouts(layouts: list[DataFrame]) -> DataFrame:
+    """One fact batch: raw lines of every layout unioned and rolled up once, then pre-aggregated rows."""
+    raw = [project_payments(df) for df in layouts if not is_pre_aggregated(df)]
+    pre = [conform_reduced(df) for df in layouts if is_pre_aggregated(df)]
+    parts = []
+    if raw:
+        parts.append(monthly_rollup(union_batches(raw)))
+    parts.extend(pre)
+    if not parts:
+        raise FileNotFoundError("no fact files chosen in the landing area")
+    return union_batches(parts).select(*FACT_COLUMNS)
+
+
 def distinct_months(fact: DataFrame) -> DataFrame:
     """The months present in a batch, null included when present."""
     return fact.select(MONTH).distinct()
@@ -105,6 +118,7 @@ def preview(fact: DataFrame, n: int = 5) -> DataFrame:
 
 
 __all__ = [
+    "batch_from_layouts",
     "control_totals",
     "distinct_months",
     "filter_months",

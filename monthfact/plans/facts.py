@@ -22,6 +22,7 @@ from monthfact.operators.conform import (
     union_batches,
 )
 from monthfact.operators.rollup import (
+    batch_from_layouts,
     control_totals,
     distinct_months,
     filter_months,
@@ -30,7 +31,6 @@ from monthfact.operators.rollup import (
     sort_slice,
 )
 from monthfact.operators.table import canonical_order
-from monthfact.plans.loads import batch_from_layouts
 from monthfact.schema import CODE, MONTH
 from monthfact.sources.tables import read_table
 

@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from monthfact.functions import file_month_of, valid_month
 from monthfact.operators.conform import (
     conform_reduced,
-    is_pre_aggregated,
     normalize_columns,
     project_payments,
     union_batches,
 )
 from monthfact.operators.layout import DEFAULT_ROWS_PER_FILE, zorder_cluster
 from monthfact.operators.joins import broadcast_if_small
-from monthfact.operators.rollup import control_totals, monthly_rollup
+from monthfact.operators.rollup import batch_from_layouts, control_totals, monthly_rollup
 from monthfact.operators.table import (
     month_counts,
     create_table,
@@ -54,19 +53,6 @@ class LoadResult:
     unfinished_before: list[dict] = field(default_factory=list)
 
 
-def batch_from_layouts(layouts: list[DataFrame]) -> DataFrame:
-    """One fact batch: raw lines of every layout unioned and rolled up once, then pre-aggregated rows."""
-    raw = [project_payments(df) for df in layouts if not is_pre_aggregated(df)]
-    pre = [conform_reduced(df) for df in layouts if is_pre_aggregated(df)]
-    parts = []
-    if raw:
-        parts.append(monthly_rollup(union_batches(raw)))
-    parts.extend(pre)
-    if not parts:
-        raise FileNotFoundError("no fact files chosen in the landing area")
-    return union_batches(parts).select(*FACT_COLUMNS)
-
-
 def quarantine_months(layouts: list[DataFrame], location: str) -> list[DataFrame]:
     """Set aside lines whose month (after aliasing) is null or invalid; write them with their source file.
 
