@@ -10,10 +10,13 @@ made in order of time and only until all registers are filled, so a long text
 costs little more than reading it.
 
 Equal word sequences are put together first. Signatures are cut into bands;
-texts that share a band are compared with the first text of that band, by their
-exact multiset similarity. Where a band still holds several classes, neighbours
-in the order of the following bands are compared, until no new link turns up.
-No step looks at all pairs of a group, and none keeps a group in one task.
+texts that share a band are compared with the best connected text of that band,
+by their exact multiset similarity. That joins most groups at little cost. Where
+a band still holds several classes, every pair of texts of different classes is
+compared: the band is dealt into blocks, each two blocks meet in one place, and
+pairs whose signatures differ too much are left out before any text is read. So
+no link between texts that share a band is lost, no table of pairs is written
+for a large group, and no group is kept in one task.
 
 Texts of fewer than five words have one shingle, all their words. Texts without
 words, null ones included, are alone in their class. Classes are the connected
@@ -24,6 +27,7 @@ one document with several texts; rows with a null id are left out.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,9 @@ SIMILAR = 0.8
 BANDS = 24
 BAND_ROWS = 5  # a pair at similarity 0.8 shares no band with probability 0.00007
 REGISTERS = BANDS * BAND_ROWS
+MIN_EQUAL = 72  # equal registers; a pair at similarity 0.8 has fewer with a probability below 0.000001
+BLOCK_TEXTS = 256  # texts and words of a band's block, on average
+BLOCK_WORDS = 500_000
 
 
 def shingles(w: Words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +110,10 @@ def _add_points(earliest, rows, hashes, weights, until) -> None:
 
 
 def _signed(texts: DataFrame) -> DataFrame:
-    """Per document: a digest of its words and the hashes of its signature's bands (null without words)."""
+    """Per document: a digest of its words (null without words), their number, its signature's bands and registers.
+
+    A register is kept as one byte of its hash.
+    """
 
     def sign(batches):
         for block in text_blocks(batches, "text"):
@@ -121,11 +131,13 @@ def _signed(texts: DataFrame) -> DataFrame:
                 bands = mix(bands + found[:, k::BAND_ROWS]) + np.arange(BANDS, dtype=np.uint64)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(own) + 1) * BANDS, pa.int32()), pa.array(bands[own].view(np.int64).reshape(-1)))
+            registers = mix(found).astype(np.uint8)[own]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc"), pa.array(digests, pa.binary(), mask=w.counts == 0), lists],
-                names=["doc", "digest", "bands"])
+                [block.column("doc"), pa.array(digests, pa.binary(), mask=w.counts == 0),
+                 pa.array(w.counts.astype(np.int64)), lists, pa.array([r.tobytes() for r in registers], pa.binary())],
+                names=["doc", "digest", "n_words", "bands", "registers"])
 
-    return texts.mapInArrow(sign, "doc bigint, digest binary, bands array<bigint>")
+    return texts.mapInArrow(sign, "doc bigint, digest binary, n_words bigint, bands array<bigint>, registers binary")
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -162,23 +174,108 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.mapInArrow(compare, "a bigint, b bigint").distinct(), "near-duplicate-links")
 
 
-def _neighbours(members: DataFrame) -> DataFrame:
-    """Pairs of texts of different classes that are next to each other in the order of a band's members."""
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def adjacent(batches):
-        last = None
-        for batch in batches:
-            here = np.column_stack([batch.column(c).to_numpy() for c in ("key", "class", "doc")])
-            here = here if last is None else np.concatenate([last, here])
-            last = here[-1:]
-            near = np.flatnonzero((here[1:, 0] == here[:-1, 0]) & (here[1:, 1] != here[:-1, 1]))
-            a, b = here[near, 2], here[near + 1, 2]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+def _whole_blocks(batches) -> Iterator[pa.RecordBatch]:
+    """Record batches sorted by `place`, cut anew so that no place is spread over two of them."""
+    rest = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        places = batch.column("place").to_numpy()
+        cut = int(np.searchsorted(places, places[-1]))
+        if cut or (rest and rest[0].column("place")[0].as_py() != places[0]):
+            yield pa.concat_batches([*rest, batch.slice(0, cut)])
+            rest = []
+        rest.append(batch.slice(cut))
+    if rest:
+        yield pa.concat_batches(rest)
+
+
+def _candidates(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs in one place that are of different classes and have enough equal registers.
+
+    Texts that share several bands are a pair in the first of them only.
+    """
+    place, group, band, part = (block.column(c).to_numpy() for c in ("place", "class", "band", "part"))
+    within = block.column("within").to_numpy(zero_copy_only=False)
+    bands = block.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+    registers = np.frombuffer(b"".join(block.column("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    left, found = np.arange(len(place)), []
+    for distance in range(1, len(place)):
+        left = left[: np.searchsorted(left, len(place) - distance)]
+        left = left[place[left] == place[left + distance]]
+        if not len(left):
+            break
+        a = left[(group[left] != group[left + distance]) & (within[left] | (part[left] != part[left + distance]))]
+        a = a[(registers[a] == registers[a + distance]).sum(1) >= MIN_EQUAL]
+        a = a[(bands[a] == bands[a + distance]).argmax(1) == band[a]]
+        found.append(np.stack([a, a + distance]))
+    pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
+    return tuple(pairs[:, np.lexsort((pairs[1], pairs[0]))])
+
+
+def _links_in(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of similar texts: enough links to join all classes that belong together."""
+    a, b = _candidates(block)
+    parts, done = [], 0
+    for piece in text_blocks([block], "text"):
+        rows, hashes, weights = weighted(*shingles(words(piece.column("text"))))
+        parts.append((rows + done, hashes, weights))
+        done += piece.num_rows
+    rows, hashes, weights = (np.concatenate(column) for column in zip(*parts))
+    _, shingle = np.unique(hashes, return_inverse=True)
+    first = np.searchsorted(rows, np.arange(done + 1))
+    total = np.bincount(rows, weights, done)
+    own = np.zeros(len(hashes), np.int64)
+    group, links = block.column("class").to_numpy().copy(), []
+    starts = np.flatnonzero(np.diff(a, prepend=-1))
+    for start, stop in zip(starts, np.append(starts[1:], len(a))):
+        one, others = a[start], b[start:stop]
+        others = others[group[others] != group[one]]
+        if not len(others):
+            continue
+        mine, near = slice(first[one], first[one + 1]), slice(first[others[0]], first[others[-1] + 1])
+        own[shingle[mine]] = weights[mine]
+        both = np.bincount(rows[near] - others[0], np.minimum(own[shingle[near]], weights[near]),
+                           others[-1] - others[0] + 1)[others - others[0]]
+        own[shingle[mine]] = 0
+        close = others[both >= SIMILAR * (total[one] + total[others] - both)]
+        joined, at = np.unique(group[close], return_index=True)
+        links += [(one, other) for other in close[at]]
+        group[np.isin(group, joined)] = group[one]
+    found = np.array(links, int).reshape(-1, 2)
+    return found[:, 0], found[:, 1]
+
+
+def _links_between_classes(distinct: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between texts of different classes that share a band."""
+
+    def with_candidates(batches):
+        for block in _whole_blocks(batches):
+            yield block.take(pa.array(np.unique(np.concatenate(_candidates(block)))))
 
-    order = ["key", "next", "after", "doc"]
-    return (members.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-            .select("key", "class", "doc").mapInArrow(adjacent, "a bigint, b bigint").distinct())
+    def compare(batches):
+        for block in _whole_blocks(batches):
+            docs = block.column("doc")
+            yield pa.RecordBatch.from_arrays([docs.take(pa.array(side)) for side in _links_in(block)], names=["a", "b"])
+
+    classed = distinct.join(classes, F.col("doc") == F.col("node"), "left").withColumn(
+        "class", F.coalesce("component", "doc"))
+    members = classed.select("digest", "class", "n_words", F.posexplode("bands").alias("band", "key"))
+    mixed = stored(members.groupBy("key").agg(
+        F.min("class").alias("_a"), F.max("class").alias("_b"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS)).cast("int").alias("parts"),
+    ).where("_a < _b").select("key", "parts"), "mixed-bands")
+    # Every text goes to the places where its block meets each block of the band, its own included.
+    dealt = (members.join(mixed, "key")
+             .withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("digest", "band", "part", (F.col("part") == F.col("other")).alias("within"),
+                     F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("place")))
+    signed = dealt.join(classed.select("digest", "doc", "class", "bands", "registers"), "digest").drop("digest")
+    near = stored(signed.repartition("place").sortWithinPartitions("place")
+                  .mapInArrow(with_candidates, signed.schema), "near-duplicate-candidates")
+    return stored(near.join(texts, "doc").repartition("place").sortWithinPartitions("place")
+                  .mapInArrow(compare, "a bigint, b bigint").distinct(), "near-duplicate-links")
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,27 +284,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                                                          F.col(text).alias("text"))
     signed = stored(_signed(texts), "signatures")
     distinct = stored(signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(
-        F.min("doc").alias("doc"), F.min_by("bands", "doc").alias("bands")), "distinct-texts")
+        F.min("doc").alias("doc"), *[F.min_by(c, "doc").alias(c) for c in ("n_words", "bands", "registers")]),
+        "distinct-texts")
     band = distinct.select("doc", F.explode("bands").alias("key"))
-    shared = stored(band.groupBy("key").agg(F.min("doc").alias("centre"), F.max("doc").alias("_last"))
-                    .where("centre < _last").select("key", "centre"), "shared-bands")
-    links = _verified(band.join(shared, "key").where("doc > centre")
-                      .select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct(), texts)
-    tried = links.limit(0)
-    while True:
-        classes = stored(connected_components(links, "a", "b"), "near-duplicate-classes")
-        classed = distinct.join(classes, F.col("doc") == F.col("node"), "left").select(
-            "doc", F.coalesce("component", "doc").alias("class"), "bands", F.posexplode("bands").alias("i", "key")
-        ).select("key", "doc", "class", F.get("bands", (F.col("i") + 1) % BANDS).alias("next"),
-                 F.get("bands", (F.col("i") + 2) % BANDS).alias("after"))
-        mixed = stored(classed.groupBy("key").agg(F.min("class").alias("_a"), F.max("class").alias("_b"))
-                       .where("_a < _b").select("key"), "mixed-bands")
-        pairs = stored(_neighbours(classed.join(mixed, "key", "left_semi"))
-                       .join(tried, ["a", "b"], "left_anti"), "near-duplicate-neighbours")
-        found = _verified(pairs, texts)
-        if found.isEmpty():
-            break
-        links, tried = links.union(found), tried.union(pairs)
+    # The original of many edited copies shares more bands with them than they share with each other.
+    shared = band.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    member = stored(band.join(shared, "key"), "shared-bands")
+    known = member.join(member.groupBy("doc").agg(F.sum("size").alias("reach")), "doc")
+    centres = known.groupBy("key").agg(F.max_by("doc", F.struct("reach", -F.col("doc"))).alias("centre"))
+    links = _verified(member.join(centres, "key").where("doc <> centre")
+                      .select(F.least("centre", "doc").alias("a"), F.greatest("centre", "doc").alias("b")).distinct(),
+                      texts)
+    classes = stored(connected_components(links, "a", "b"), "near-duplicate-classes")
+    missing = _links_between_classes(distinct, classes, texts)
+    if not missing.isEmpty():
+        classes = stored(connected_components(classes.toDF("a", "b").union(missing), "a", "b"), "near-duplicate-classes")
     copies = signed.select("doc", "digest").join(
         distinct.select("digest", F.col("doc").alias("first")), "digest", "left")
     return (copies.join(classes, F.col("first") == F.col("node"), "left")

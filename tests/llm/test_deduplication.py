@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 
 from samples import split_words
+from monthfact.llm import near_duplicates
 from monthfact.llm.benchmark_leaks import benchmark_leaks
 from monthfact.llm.near_duplicates import near_duplicate_classes, signatures, weighted
 from monthfact.llm.repeated_passages import without_repeated_passages
@@ -44,15 +46,48 @@ def _shingles(text):
     return Counter(tuple(w[k : k + 5]) for k in range(max(len(w) - 4, min(len(w), 1))))
 
 
-def test_near_duplicate_classes_are_the_linked_groups(corpus, odd_texts):
-    shingles = {i: _shingles(t) for i, t in odd_texts}
+def _linked_groups(rows):
+    shingles = {i: _shingles(t) for i, t in rows}
     group = {i: i for i in shingles}
     for a, b in combinations(shingles, 2):
         both = sum((shingles[a] & shingles[b]).values())
         if both and both >= 0.8 * sum((shingles[a] | shingles[b]).values()):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {i: new if g == old else g for i, g in group.items()}
-    assert dict(map(tuple, near_duplicate_classes(corpus(odd_texts)).collect())) == group
+    return group
+
+
+def test_near_duplicate_classes_are_the_linked_groups(corpus, odd_texts):
+    assert dict(map(tuple, near_duplicate_classes(corpus(odd_texts)).collect())) == _linked_groups(odd_texts)
+
+
+def _edited(rng, text, n):
+    changed = list(text)
+    for k in range(n):
+        changed[rng.randrange(k * len(text) // n, (k + 1) * len(text) // n)] = f"edit{rng.random()}"
+    return changed
+
+
+def test_edited_copies_join_their_original_whatever_their_ids(corpus):
+    # Made up: copies near their original but not near each other, and copies of copies, which have no common centre.
+    rng, texts = random.Random(11), []
+    for copies, further in ((60, 0), (8, 8), (8, 8), (8, 8)):
+        original = [f"w{rng.random()}" for _ in range(300)]
+        near = [_edited(rng, original, 5) for _ in range(copies)]
+        texts += [original, *near, *[_edited(rng, c, 5) for c in near for _ in range(further)]]
+    rows = list(zip(rng.sample(range(10_000), len(texts)), map(" ".join, texts)))
+    assert dict(map(tuple, near_duplicate_classes(corpus(rows)).collect())) == _linked_groups(rows)
+
+
+def test_blocks_of_a_band_leave_out_no_pair(corpus, monkeypatch):
+    # Made up: every text is an edited copy of the one before it.
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 3)
+    rng = random.Random(12)
+    chain = [[f"w{rng.random()}" for _ in range(300)]]
+    for _ in range(40):
+        chain.append(_edited(rng, chain[-1], 5))
+    rows = list(zip(rng.sample(range(10_000), len(chain)), map(" ".join, chain)))
+    assert dict(map(tuple, near_duplicate_classes(corpus(rows)).collect())) == _linked_groups(rows)
 
 
 def test_signatures_estimate_the_weighted_similarity():
