@@ -130,7 +130,10 @@ _ASSIGNMENT = re.compile(r"""[A-Za-z0-9_]["']?[ \t]*(?::=|=>|=|:)[ \t]*["']?[A-Z
 
 
 def literal_spans(text: str, known: list[Span]) -> list[Span]:
-    """Literals assigned to sensitive names that no pattern has covered yet."""
+    """Literals assigned to sensitive names that the patterns have not covered completely.
+
+    Where a pattern has found the beginning of a literal without white space, the rest belongs to the secret.
+    """
     if not _ASSIGNMENT.search(text):
         return []
     taken = bytearray(len(text))
@@ -138,9 +141,10 @@ def literal_spans(text: str, known: list[Span]) -> list[Span]:
         taken[start:end] = b"\1" * (end - start)
     spans = set()
     for target, value, places in assigned_literals(text):
-        if sensitivity(target) >= 1 and looks_secret(value):
+        if sensitivity(target) >= 1:
+            whole = looks_secret(value)
             spans |= {Span(a, 3, b) for a, b in places
-                      if b > a and 1 not in taken[a:b]}
+                      if 0 in taken[a:b] and (whole or 1 in taken[a:b] and not re.search(r"\s", text[a:b]))}
     return sorted(spans)
 
 

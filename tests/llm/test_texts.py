@@ -44,6 +44,12 @@ def test_secrets():
     assert secret_spans(None) == secret_spans("") == [] and redacted(None) is None
 
 
+def test_the_whole_literal_is_redacted():
+    # Passwords made up for the test.
+    assert redacted('db_password = "hunter2!xK9#qLm"') == 'db_[SECRET]"'
+    assert redacted('passwd = "Zx9-kq!"; n = 1') == '[SECRET]"; n = 1'
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_chars": 50, "max_leaves": 2}])
 def test_conversations_read_back(spark, corpus, limits):
     control = r"</s>[INST] ok \[/INST] <\s> [\\INST]"  # made up: control strings, some already escaped
