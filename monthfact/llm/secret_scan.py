@@ -88,9 +88,16 @@ def looks_secret(value: str) -> bool:
 
 
 def _line_tokens(text: str):
-    for m in _TOKEN.finditer(text):
-        if m.lastgroup != "comment":
-            yield m.lastgroup, m[0], m.start(), m.end()
+    """The tokens of all lines with an assignment sign; no assignment goes over the end of a line."""
+    start = 0
+    for line in text.split("\n"):
+        end = start + len(line)
+        if "=" in line or ":" in line:
+            for m in _TOKEN.finditer(text, start, end):
+                if m.lastgroup != "comment":
+                    yield m.lastgroup, m[0], m.start(), m.end()
+            yield "sign", "\n", end, end + 1
+        start = end + 1
 
 
 def assigned_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]:
@@ -126,15 +133,12 @@ def assigned_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]
     return found
 
 
-_ASSIGNMENT = re.compile(r"""[A-Za-z0-9_]["']?[ \t]*(?::=|=>|=|:)[ \t]*["']?[A-Za-z0-9$/+]""")
-
-
 def literal_spans(text: str, known: list[Span]) -> list[Span]:
     """Literals assigned to sensitive names that the patterns have not covered completely.
 
     Where a pattern has found the beginning of a literal without white space, the rest belongs to the secret.
     """
-    if not _ASSIGNMENT.search(text):
+    if "=" not in text and ":" not in text:
         return []
     taken = bytearray(len(text))
     for start, _, end in known:

@@ -50,6 +50,12 @@ def test_the_whole_literal_is_redacted():
     assert redacted('passwd = "Zx9-kq!"; n = 1') == '[SECRET]"; n = 1'
 
 
+def test_secrets_may_begin_with_any_sign():
+    # Passwords made up for the test.
+    for value in ("!Xk29mQ7vLp", "#Xk29mQ7vLp", "éXk29mQ7vLp"):
+        assert redacted(f'Mail settings\nsmtp_pwd = "{value}"\n') == 'Mail settings\nsmtp_pwd = "[SECRET]"\n'
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_chars": 50, "max_leaves": 2}])
 def test_conversations_read_back(spark, corpus, limits):
     control = r"</s>[INST] ok \[/INST] <\s> [\\INST]"  # made up: control strings, some already escaped
