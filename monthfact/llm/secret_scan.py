@@ -3,8 +3,9 @@
 The patterns find `name = value` pairs with a telling name, access key ids and
 long hexadecimal runs. A small lexer then reads names, literals and the signs
 between them. It pairs each literal with the name it is assigned to (`=`, `:`,
-`:=`, `=>`, also inside JSON, YAML or shell settings), joins literals added with
-`+`, and follows plain copies (`a = "..."`, later `password = a`) to the literal
+`:=`, `=>`, also inside JSON, YAML, shell settings or comments), reads subscripts
+and annotated names as targets (`env["KEY"] = `, `key: str = `), joins literals
+added with `+`, and follows plain copies (`a = "..."`, later `password = a`) to the literal
 they came from. A literal is reported where the words of its target names are
 sensitive and the literal looks like a secret rather than prose or a placeholder.
 
@@ -43,13 +44,15 @@ MIN_LENGTH = 8
 MIN_BITS = 2.5  # entropy per character of a literal that is reported
 
 _TOKEN = re.compile(r"""
-    (?P<comment>(?:^|(?<=\s))(?:\#|//)[^\n]*)
-  | (?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')
+    (?P<comment>(?:^|(?<=\s))(?:\#+|//+))
+  | (?P<string>"(?:[^"\\\n]|\\.)*"|(?<![^\W_]{2})'(?:[^'\\\n]|\\.)*')  # not the apostrophe within a word
   | (?P<name>[A-Za-z_][A-Za-z0-9_.-]*)
   | (?P<sign>:=|=>|==|[=:+,;(){}\[\]\n])
   | (?P<bare>[^\s"'=:+,;(){}\[\]]+)
 """, re.X | re.M)
 _SETTERS = {"=", ":", ":=", "=>"}
+# What follows the colon in `name: type = "..."`.
+_TYPE = re.compile(r"""[ \t]*[A-Za-z_][\w.]*(?:\[[^\]\n"']{0,200}\])?(?:[ \t]*\|[ \t]*[\w.]+){0,9}(?:[ \t]+=[ \t]|[ \t]*=[ \t]*["'])""")
 
 
 class Span(NamedTuple):
@@ -94,21 +97,60 @@ def _line_tokens(text: str):
         end = start + len(line)
         if "=" in line or ":" in line:
             for m in _TOKEN.finditer(text, start, end):
-                if m.lastgroup != "comment":
-                    yield m.lastgroup, m[0], m.start(), m.end()
+                # A comment is read like other text, but its mark ends the value before it.
+                yield "sign" if m.lastgroup == "comment" else m.lastgroup, m[0], m.start(), m.end()
             yield "sign", "\n", end, end + 1
         start = end + 1
 
 
+def _brackets(tokens: list) -> dict[int, int]:
+    """Where the square bracket that each closing one belongs to opens."""
+    opened, pairs = [], {}
+    for i, (_, part, _, _) in enumerate(tokens):
+        if part == "\n":
+            opened = []
+        elif part == "[":
+            opened.append(i)
+        elif part == "]" and opened:
+            pairs[i] = opened.pop()
+    return pairs
+
+
+def _name_before(tokens: list, i: int, brackets: dict[int, int]) -> tuple[str, int]:
+    """The name that ends before token i, subscripts joined with dots, and its first token; empty if there is none."""
+    parts, i = [], i - 1
+    while i in brackets:
+        parts = [part.strip("\"'") for kind, part, _, _ in tokens[brackets[i] + 1 : i]
+                 if kind in ("name", "string")] + parts
+        i = brackets[i] - 1
+    if i >= 0 and tokens[i][0] in ("name", "string"):
+        return ".".join([tokens[i][1].strip("\"'"), *parts]), i
+    return ".".join(parts), i + 1
+
+
+def _targets(tokens: list, i: int, brackets: dict[int, int]) -> list[str]:
+    """The names that the sign at token i may assign to: the one before it, and one that has it as its type."""
+    name, first = _name_before(tokens, i, brackets)
+    names, kind = [name], name
+    while kind and first > 1 and tokens[first - 1][1] == "|":
+        kind, first = _name_before(tokens, first - 1, brackets)
+    if kind and tokens[i][1] == "=" and first > 1 and tokens[first - 1][1] == ":":
+        names.append(_name_before(tokens, first - 1, brackets)[0])
+    return [name for name in names if name]
+
+
 def assigned_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]:
     """(target name, joined value, literal positions) of every assignment, copies followed to their literals."""
     constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
     found = []
     tokens = list(_line_tokens(text))
+    brackets = _brackets(tokens)
     for i, (kind, sign, _, _) in enumerate(tokens):
-        if kind != "sign" or sign not in _SETTERS or i == 0 or tokens[i - 1][0] not in ("name", "string"):
+        if kind != "sign" or sign not in _SETTERS or _TYPE.match(text, tokens[i][3]) and sign == ":":
+            continue
+        targets = _targets(tokens, i, brackets)
+        if not targets:
             continue
-        target = tokens[i - 1][1].strip("\"'")
         value, places, j = "", [], i + 1
         while j < len(tokens):
             kind, part, start, end = tokens[j]
@@ -128,8 +170,9 @@ def assigned_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]
                 break
             j += 2
         if places:
-            constants[target] = (value, places)
-            found.append((target, value, places))
+            for target in targets:
+                constants[target] = (value, places)
+                found.append((target, value, places))
     return found
 
 

@@ -56,6 +56,16 @@ def test_secrets_may_begin_with_any_sign():
         assert redacted(f'Mail settings\nsmtp_pwd = "{value}"\n') == 'Mail settings\nsmtp_pwd = "[SECRET]"\n'
 
 
+@pytest.mark.parametrize("line", [
+    'os.environ["API_SECRET"] = "{}"', "settings['db']['pwd'] = '{}'", 'password: str = "{}"', 'db_pwd: str | None = "{}"',
+    'smtp_pwd: Optional[str]="{}"', '# db_pwd = "{}"', "x = 1  // don't use: db_pwd = '{}'", "#db_pwd: {}", "note: db_pwd = {}"])
+def test_targets_of_assignments(line):
+    value = "q!8Zk2mN1pR"  # made up
+    assert redacted(line.format(value)) == line.format("[SECRET]")
+    assert redacted("greeting: str = 'Good-Morning-42'\n" + line.format("")) == (
+        "greeting: str = 'Good-Morning-42'\n" + line.format(""))
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_chars": 50, "max_leaves": 2}])
 def test_conversations_read_back(spark, corpus, limits):
     control = r"</s>[INST] ok \[/INST] <\s> [\\INST]"  # made up: control strings, some already escaped
