@@ -8,7 +8,10 @@ passage always meets its own fingerprint.
 
 All fingerprints within RADIUS bits are found: cut into four blocks of 16 bits,
 two such fingerprints differ in at most one bit of some block, and a table per
-block marks every value within one bit of an item's. Each candidate is then
+block marks every value within one bit of an item's. Edits may move a window's
+fingerprint further, so items are also cut into parts of PART words, and places
+with an unchanged part are found by its hash: edits that touch every part leave
+less than the required similarity. Each candidate is then
 checked by the exact weighted similarity of five-word shingles (those that occur
 more than once count so often) between the item and the same number of words of
 the document.
@@ -33,6 +36,7 @@ STRIDE = 4
 CLASSES = np.array([8, 12, 16, 20, 24, 32, 40, 52, 64, 80, 100, 128, 160, 200, 256, 400, 640, 1024])
 MIN_WORDS = int(CLASSES[0]) + STRIDE - 1
 RADIUS = 7
+PART = 8
 SHINGLE = 5
 ITEMS_AT_ONCE = 20_000  # benchmark items sent to every task; more are handled in several passes
 
@@ -62,8 +66,38 @@ class ItemIndex:
             shifts = np.tile(np.arange(STRIDE), len(items) // STRIDE)
             ones = np.stack([_bits(self.words[i][s : s + size]).sum(0) for i, s in zip(items, shifts)])
             self.classes[size] = (items, shifts, _fingerprints(ones, size))
+        self.parts = self._parts()
         self.blocks = {size: [self._block(prints, b) for b in range(4)] for size, (_, _, prints) in self.classes.items()}
 
+    def _parts(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """By length: the sorted hashes of all parts, their items and first words, and a mark for each hash's low bits."""
+        places = {}
+        for item, own in enumerate(self.words):
+            n = len(own)
+            if n < MIN_WORDS:
+                continue
+            # Below 13 words any edit is too much.
+            length = n if n < 13 else min(n // 2, PART)
+            starts = np.arange(0, n - length + 1, length)
+            places.setdefault(length, []).append((sequence_hashes(own, length)[starts], np.full(len(starts), item), starts))
+        parts = {}
+        for length, found in places.items():
+            hashes, items, starts = (np.concatenate(column) for column in zip(*found))
+            order = np.argsort(hashes, kind="stable")
+            marked = np.zeros(1 << 20, bool)
+            marked[hashes & np.uint64((1 << 20) - 1)] = True
+            parts[length] = hashes[order], items[order], starts[order], marked
+        return parts
+
+    def with_part(self, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All (index into `hashes`, item, first word in the item) of parts with the same hash."""
+        known, items, starts, marked = self.parts[length]
+        at = np.flatnonzero(marked[hashes & np.uint64((1 << 20) - 1)])
+        first = np.searchsorted(known, hashes[at])
+        n = np.searchsorted(known, hashes[at], "right") - first
+        owner = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(at, n), items[owner], starts[owner]
+
     @staticmethod
     def _block(prints: np.ndarray, b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All 16-bit values within one bit of a fingerprint's block b: whether marked, and who marked them."""
@@ -94,6 +128,8 @@ class ItemIndex:
 
 def _similarity(item: np.ndarray, passage: np.ndarray) -> float:
     """Weighted Jaccard similarity of the shingles of two word sequences."""
+    if np.array_equal(item, passage):
+        return 1.0
     a, b = sequence_hashes(item, SHINGLE), sequence_hashes(passage, SHINGLE)
     _, keys, n = weighted(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]))
     _, keys_a, in_a = weighted(np.zeros(len(a), int), a)
@@ -110,7 +146,7 @@ def leaks_in(w: Words, index: ItemIndex) -> pd.DataFrame:
     steps = np.zeros((n + 1, 64), np.uint16)
     np.cumsum(_bits(hashes[: n * STRIDE]).reshape(n, STRIDE, 64).sum(1, dtype=np.uint16), axis=0, out=steps[1:])
     rows = w.rows()
-    found = []
+    places = set()
     for size, (items, shifts, _) in index.classes.items():
         inside = np.flatnonzero(rows[: n * STRIDE : STRIDE][: max(n - size // STRIDE + 1, 0)]
                                 == rows[size - 1 :: STRIDE][: max(n - size // STRIDE + 1, 0)])
@@ -120,11 +156,26 @@ def leaks_in(w: Words, index: ItemIndex) -> pd.DataFrame:
         for start, item in set(zip(begin.tolist(), items[owner].tolist())):
             row = int(rows[max(start, 0)]) if start >= 0 and rows[start] == rows[start + STRIDE] else int(
                 rows[start + STRIDE])
-            low = max(start, int(w.first[row]))
-            high = min(start + len(index.words[item]), int(w.first[row + 1]))
-            close = _similarity(index.words[item], hashes[low:high])
-            if close >= SIMILAR:
-                found.append((row, item, low - int(w.first[row]), high - low, close))
+            places.add((row, item, start))
+    for length in index.parts:
+        at = w.runs(length)
+        if len(at):
+            part, items, first = index.with_part(length, sequence_hashes(hashes, length)[at])
+            places.update(zip(rows[at[part]].tolist(), items.tolist(), (at[part] - first).tolist()))
+    close = []
+    for row, item, start in places:
+        low = max(start, int(w.first[row]))
+        high = min(start + len(index.words[item]), int(w.first[row + 1]))
+        similarity = _similarity(index.words[item], hashes[low:high])
+        if similarity >= SIMILAR:
+            close.append((row, item, -similarity, low - int(w.first[row]), high - low))
+    found, taken = [], {}
+    for row, item, similarity, first, n_words in sorted(close):
+        # Edits shift the words behind them: places that mostly overlap are one.
+        others = taken.setdefault((row, item), [])
+        if all(2 * abs(first - other) >= len(index.words[item]) for other in others):
+            others.append(first)
+            found.append((row, item, first, n_words, -similarity))
     return pd.DataFrame(found, columns=["row", "item", "first_word", "n_words", "similarity"])
 
 

@@ -114,6 +114,21 @@ def test_benchmark_items_are_found_wherever_they_lie(spark, corpus, odd_texts):
     assert not {i for i, _ in found} & {9000, 9001, 9002}
 
 
+def test_edited_benchmark_items_are_found(spark, corpus):
+    # Made up: items with one phrase replaced, still similar enough.
+    rng, items, hosts = random.Random(13), [], []
+    for k in range(120):
+        n = (59, 100, 200, 400)[k % 4]
+        item = [f"w{rng.randrange(3000)}" for _ in range(n)]
+        size = (2, 6, 17, 36)[k % 4]
+        at = rng.randrange(n - size)
+        edited = item[:at] + [f"new{rng.random()}".replace(".", "") for _ in range(size)] + item[at + size :]
+        items.append((k, " ".join(item)))
+        hosts.append((k, "lead " * (k % 7) + " ".join(edited) + " and more of it"))
+    found = benchmark_leaks(corpus(hosts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_places) for r in found) == [(k, k, 1) for k in range(120)]
+
+
 def test_empty_tables(spark, corpus):
     none = corpus([(1, "x")]).where("false")
     assert without_repeated_passages(none).isEmpty()
