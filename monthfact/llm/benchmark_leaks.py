@@ -16,31 +16,45 @@ checked by the exact weighted similarity of five-word shingles (those that occur
 more than once count so often) between the item and the same number of words of
 the document.
 
-Words are compared in lower case without punctuation. Null and empty texts
-contain nothing; items under MIN_WORDS words are too short to be told from
-ordinary phrases and are not looked for; repeated items are found under each id.
+Words are compared in lower case without punctuation; in scripts without spaces
+every character is a word. Null and empty texts contain nothing; items under 13
+words are found where their whole word sequence occurs unchanged; repeated items
+are found under each id.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfact.llm.near_duplicates import SIMILAR, weighted
-from monthfact.llm.words import Words, plain_words, sequence_hashes, text_blocks
+from monthfact.llm.near_duplicates import SIMILAR
+from monthfact.llm.words import Words, plain_words, sequence_hashes, text_blocks, text_data
 
 STRIDE = 4
 CLASSES = np.array([8, 12, 16, 20, 24, 32, 40, 52, 64, 80, 100, 128, 160, 200, 256, 400, 640, 1024])
-MIN_WORDS = int(CLASSES[0]) + STRIDE - 1
 RADIUS = 7
 PART = 8
 SHINGLE = 5
 ITEMS_AT_ONCE = 20_000  # benchmark items sent to every task; more are handled in several passes
 
 
+# Scripts that put no spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+
+
+def compared_words(texts: pa.Array) -> Words:
+    """The plain words of every text, and every character of an unspaced script as a word."""
+    if (text_data(texts)[0] >= 0xE0).any():  # the first byte of characters from U+0800 on
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()), _UNSPACED, r" \1 ")
+    return plain_words(texts)
+
+
 def _bits(hashes: np.ndarray) -> np.ndarray:
     return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
 
@@ -54,7 +68,7 @@ class ItemIndex:
     """The words and fingerprints of benchmark items, by size class."""
 
     def __init__(self, ids: list[int], texts: list[str | None]):
-        w = plain_words(pa.array(texts, pa.string()))
+        w = compared_words(pa.array(texts, pa.string()))
         hashes = w.hashes()
         self.ids = np.array(ids)
         self.words = [hashes[a:b] for a, b in zip(w.first[:-1], w.first[1:])]
@@ -66,6 +80,7 @@ class ItemIndex:
             shifts = np.tile(np.arange(STRIDE), len(items) // STRIDE)
             ones = np.stack([_bits(self.words[i][s : s + size]).sum(0) for i, s in zip(items, shifts)])
             self.classes[size] = (items, shifts, _fingerprints(ones, size))
+        self.shingles = [Counter(sequence_hashes(own, SHINGLE).tolist()) for own in self.words]
         self.parts = self._parts()
         self.blocks = {size: [self._block(prints, b) for b in range(4)] for size, (_, _, prints) in self.classes.items()}
 
@@ -74,7 +89,7 @@ class ItemIndex:
         places = {}
         for item, own in enumerate(self.words):
             n = len(own)
-            if n < MIN_WORDS:
+            if not n:
                 continue
             # Below 13 words any edit is too much.
             length = n if n < 13 else min(n // 2, PART)
@@ -126,17 +141,10 @@ class ItemIndex:
         return pairs // len(known), pairs % len(known)
 
 
-def _similarity(item: np.ndarray, passage: np.ndarray) -> float:
-    """Weighted Jaccard similarity of the shingles of two word sequences."""
-    if np.array_equal(item, passage):
-        return 1.0
-    a, b = sequence_hashes(item, SHINGLE), sequence_hashes(passage, SHINGLE)
-    _, keys, n = weighted(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]))
-    _, keys_a, in_a = weighted(np.zeros(len(a), int), a)
-    _, keys_b, in_b = weighted(np.zeros(len(b), int), b)
-    _, i, j = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
-    shared = np.minimum(in_a[i], in_b[j]).sum()
-    return shared / max(n.sum() - shared, 1)
+def _similarity(item: Counter, passage: Counter) -> float:
+    """Weighted Jaccard similarity of two multisets of shingles."""
+    shared = (item & passage).total()
+    return shared / max(item.total() + passage.total() - shared, 1)
 
 
 def leaks_in(w: Words, index: ItemIndex) -> pd.DataFrame:
@@ -162,11 +170,16 @@ def leaks_in(w: Words, index: ItemIndex) -> pd.DataFrame:
         if len(at):
             part, items, first = index.with_part(length, sequence_hashes(hashes, length)[at])
             places.update(zip(rows[at[part]].tolist(), items.tolist(), (at[part] - first).tolist()))
+    shingles = sequence_hashes(hashes, SHINGLE)
     close = []
     for row, item, start in places:
         low = max(start, int(w.first[row]))
         high = min(start + len(index.words[item]), int(w.first[row + 1]))
-        similarity = _similarity(index.words[item], hashes[low:high])
+        if len(index.words[item]) < SHINGLE:
+            similarity = float(np.array_equal(index.words[item], hashes[low:high]))
+        else:
+            passage = shingles[low : max(high - SHINGLE + 1, low)]
+            similarity = _similarity(index.shingles[item], Counter(passage.tolist()))
         if similarity >= SIMILAR:
             close.append((row, item, -similarity, low - int(w.first[row]), high - low))
     found, taken = [], {}
@@ -195,7 +208,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
 
         def find(batches):
             for block in text_blocks(batches, text):
-                found = leaks_in(plain_words(block.column(text)), index)
+                found = leaks_in(compared_words(block.column(text)), index)
                 places = found.groupby(["row", "item"])["similarity"].transform("size")
                 best = (found.assign(n_places=places).sort_values(["similarity", "first_word"], ascending=[False, True])
                         .drop_duplicates(["row", "item"]))

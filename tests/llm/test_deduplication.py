@@ -129,6 +129,15 @@ def test_edited_benchmark_items_are_found(spark, corpus):
     assert sorted((r.doc_id, r.item_id, r.n_places) for r in found) == [(k, k, 1) for k in range(120)]
 
 
+def test_short_benchmark_items_are_found(spark, corpus):
+    items = [(1, "Who wrote Hamlet?"), (2, "What is the boiling point of water at sea level?"), (3, "光の速さはどれくらいですか"),
+             (4, "水在标准大气压下的沸点是多少摄氏度请选择正确答案"), (5, "?!")]
+    docs = [(k, f"Some text before. {text} And after.") for k, text in items[:2]]
+    docs += [(k, f"前の文{text}後の文") for k, text in items[2:4]] + [(9, "Who wrote it? Hamlet did. 光の速さ"), (10, None)]
+    found = benchmark_leaks(corpus(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity, r.n_places) for r in found) == [(k, k, 1.0, 1) for k in range(1, 5)]
+
+
 def test_empty_tables(spark, corpus):
     none = corpus([(1, "x")]).where("false")
     assert without_repeated_passages(none).isEmpty()
