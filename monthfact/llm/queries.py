@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from monthfact.llm import (
     benchmark_leaks,
     byte_bpe,
+    license_scan,
     near_duplicates,
     quality_model,
     quality_rules,
@@ -95,3 +96,8 @@ def encoded_and_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_classes(corpus_table(spark, base_dir, "documents"))
+
+
+def licenses_named(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names, and where."""
+    return license_scan.license_labels(corpus_table(spark, base_dir, "documents"))
