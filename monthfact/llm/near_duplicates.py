@@ -13,8 +13,8 @@ Equal word sequences are put together first. Signatures are cut into bands;
 texts that share a band are compared with the best connected text of that band,
 by their exact multiset similarity. That joins most groups at little cost. Where
 a band still holds several classes, every pair of texts of different classes is
-compared: the band is dealt into blocks, each two blocks meet in one place, and
-pairs whose signatures differ too much are left out before any text is read. So
+compared: the band is dealt into blocks, each two blocks meet in one place unless
+both are of the band's largest class, and pairs whose signatures differ too much are left out before any text is read. So
 no link between texts that share a band is lost, no table of pairs is written
 for a large group, and no group is kept in one task.
 
@@ -31,11 +31,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfact.llm.tables import stored
-from monthfact.llm.words import Words, mix, sequence_hashes, text_blocks, words
+from monthfact.llm.words import TEXT_BLOCK, Words, mix, sequence_hashes, text_blocks, words
 from monthfact.operators.components import connected_components
 
 SHINGLE = 5
@@ -246,6 +247,48 @@ def _links_in(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return found[:, 0], found[:, 1]
 
 
+def _bounded(block: pa.RecordBatch, max_bytes: int = TEXT_BLOCK) -> Iterator[pa.RecordBatch]:
+    """A block cut between places into pieces of about `max_bytes` of text each (one place at least)."""
+    places = block.column("place").to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(places) != 0]))
+    size = np.cumsum(pc.fill_null(pc.binary_length(block.column("text")), 0).to_numpy(zero_copy_only=False).astype(int))
+    before = np.concatenate([[0], size])[starts]
+    piece = 0
+    while piece < len(starts):
+        following = max(int(np.searchsorted(before, before[piece] + max_bytes)), piece + 1)
+        stop = starts[following] if following < len(starts) else block.num_rows
+        yield block.slice(starts[piece], stop - starts[piece])
+        piece = following
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Texts of bands with several classes, dealt to the places where those of different classes meet.
+
+    `members` has key, class, n_words and other columns. A band's largest class and the rest of its texts
+    are cut into blocks. Every block of the rest meets all blocks; blocks of the largest class don't meet each other,
+    so a large class is not copied as often as it has blocks.
+    """
+    def blocks(texts, n_words):
+        return F.ceil(F.greatest(texts / BLOCK_TEXTS, n_words / BLOCK_WORDS)).cast("int")
+
+    classes = members.groupBy("key", "class").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_words").alias("n_words"))
+    mixed = stored(classes.groupBy("key").agg(
+        F.count(F.lit(1)).alias("classes"), F.max(F.struct("texts", "n_words", "class")).alias("largest"),
+        F.sum("texts").alias("texts"), F.sum("n_words").alias("n_words")).where("classes > 1").select(
+        "key", F.col("largest.class").alias("largest"),
+        blocks(F.col("largest.texts"), F.col("largest.n_words")).alias("own"),
+        blocks(F.col("texts") - F.col("largest.texts"), F.col("n_words") - F.col("largest.n_words")).alias("rest")),
+        "mixed-bands")
+    of_largest = F.col("class") == F.col("largest")
+    part = F.pmod(F.xxhash64("digest"), F.when(of_largest, F.col("own")).otherwise(F.col("rest")))
+    return (members.join(mixed, "key")
+            .withColumn("part", (part + F.when(of_largest, 0).otherwise(F.col("own"))).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.when(of_largest, F.col("own")).otherwise(0),
+                                                      F.col("own") + F.col("rest") - 1)))
+            .select("digest", "band", "part", (F.col("part") == F.col("other")).alias("within"),
+                    F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("place")))
+
+
 def _links_between_classes(distinct: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between texts of different classes that share a band."""
 
@@ -254,23 +297,15 @@ def _links_between_classes(distinct: DataFrame, classes: DataFrame, texts: DataF
             yield block.take(pa.array(np.unique(np.concatenate(_candidates(block)))))
 
     def compare(batches):
-        for block in _whole_blocks(batches):
-            docs = block.column("doc")
-            yield pa.RecordBatch.from_arrays([docs.take(pa.array(side)) for side in _links_in(block)], names=["a", "b"])
+        for whole in _whole_blocks(batches):
+            for block in _bounded(whole):
+                docs = block.column("doc")
+                yield pa.RecordBatch.from_arrays([docs.take(pa.array(side)) for side in _links_in(block)],
+                                                 names=["a", "b"])
 
     classed = distinct.join(classes, F.col("doc") == F.col("node"), "left").withColumn(
         "class", F.coalesce("component", "doc"))
-    members = classed.select("digest", "class", "n_words", F.posexplode("bands").alias("band", "key"))
-    mixed = stored(members.groupBy("key").agg(
-        F.min("class").alias("_a"), F.max("class").alias("_b"),
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS)).cast("int").alias("parts"),
-    ).where("_a < _b").select("key", "parts"), "mixed-bands")
-    # Every text goes to the places where its block meets each block of the band, its own included.
-    dealt = (members.join(mixed, "key")
-             .withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("digest", "band", "part", (F.col("part") == F.col("other")).alias("within"),
-                     F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("place")))
+    dealt = _dealt(classed.select("digest", "class", "n_words", F.posexplode("bands").alias("band", "key")))
     signed = dealt.join(classed.select("digest", "doc", "class", "bands", "registers"), "digest").drop("digest")
     near = stored(signed.repartition("place").sortWithinPartitions("place")
                   .mapInArrow(with_candidates, signed.schema), "near-duplicate-candidates")

@@ -90,6 +90,17 @@ def test_blocks_of_a_band_leave_out_no_pair(corpus, monkeypatch):
     assert dict(map(tuple, near_duplicate_classes(corpus(rows)).collect())) == _linked_groups(rows)
 
 
+def test_a_large_class_is_not_copied_to_every_block(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 10)
+    rows = [(i.to_bytes(4, "big"), 1 if i < 1000 else i, 5, 0, 7) for i in range(1008)] + [(b"x", 3, 5, 0, 8)] * 3
+    dealt = near_duplicates._dealt(
+        spark.createDataFrame(rows, "digest binary, class long, n_words long, band int, key long")).toPandas()
+    # 1000 texts of one class in 100 blocks, each in one place; 8 others visit all these places and their own.
+    assert len(dealt) == 1000 + 8 * (100 + 1)
+    met = dealt.groupby("place")["digest"].apply(set)
+    assert set.union(*(m for m in met if rows[1000][0] in m)) == {r[0] for r in rows[:1008]}
+
+
 def test_signatures_estimate_the_weighted_similarity():
     rng, errors = np.random.default_rng(3), []
     for trial in range(150):
