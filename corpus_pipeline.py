@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfact.llm.benchmark_leaks import benchmark_leaks
+from monthfact.llm.benchmark_leaks import SHINGLE, benchmark_leaks
 from monthfact.llm.byte_bpe import encoded_documents
 from monthfact.llm.near_duplicates import near_duplicate_classes
 from monthfact.llm.queries import TOXIC, rank_file
@@ -32,9 +32,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that contain a benchmark item go."""
+    """Documents that contain a benchmark item go; an item of fewer than five words, such as 'Yes', removes none."""
     ship_code(spark)
-    return _without(docs, benchmark_leaks(docs, corpus_table(spark, base_dir, "benchmark")))
+    found = benchmark_leaks(docs, corpus_table(spark, base_dir, "benchmark"))
+    return _without(docs, found.where(F.col("n_words") >= SHINGLE))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
