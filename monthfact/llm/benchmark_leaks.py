@@ -1,25 +1,21 @@
-"""Benchmark items that documents contain, found by SimHash fingerprints of item-sized windows.
+"""Benchmark items that documents contain, found by SimHash fingerprints of windows of words.
 
 A fingerprint has 64 bits; each is the majority vote of one bit of the hashes of
-a window's words. Items fall into size classes; a document is read in windows of
-each class's size that begin at every fourth word, and an item has one
-fingerprint for each of the four ways it can lie against them. So an unchanged
-passage always meets its own fingerprint.
-
-All fingerprints within RADIUS bits are found: cut into four blocks of 16 bits,
-two such fingerprints differ in at most one bit of some block, and a table per
-block marks every value within one bit of an item's. Edits may move a window's
-fingerprint further, so items are also cut into parts of PART words, and places
-with an unchanged part are found by its hash: edits that touch every part leave
-less than the required similarity. Each candidate is then
-checked by the exact weighted similarity of five-word shingles (those that occur
+a window's words. Documents are read in windows that begin at every fourth word. Items
+are cut into windows of the same size, for each of the four ways an item can lie against a
+document's windows. Edits that change a word of every window leave less than the required
+similarity, so a similar passage always shares an unchanged window with its item.
+
+All fingerprints within RADIUS bits are found: of four blocks of 16 bits, one is equal
+in two such fingerprints, and a table per block marks the values of the items. Each candidate
+is then checked by the exact weighted similarity of five-word shingles (those that occur
 more than once count so often) between the item and the same number of words of
 the document.
 
 Words are compared in lower case without punctuation; in scripts without spaces
-every character is a word. Null and empty texts contain nothing; items under 13
-words are found where their whole word sequence occurs unchanged; repeated items
-are found under each id.
+every character is a word. Null and empty texts contain nothing. Items under 13
+words are found by their whole word sequence, as any edit within one leaves too little similarity;
+repeated items are found under each id.
 """
 
 from __future__ import annotations
@@ -37,9 +33,11 @@ from monthfact.llm.near_duplicates import SIMILAR
 from monthfact.llm.words import Words, plain_words, sequence_hashes, text_blocks, text_data
 
 STRIDE = 4
-CLASSES = np.array([8, 12, 16, 20, 24, 32, 40, 52, 64, 80, 100, 128, 160, 200, 256, 400, 640, 1024])
-RADIUS = 7
-PART = 8
+RADIUS = 3
+SHORT = 13  # an item with fewer words is no longer similar after any edit between its words
+# From this many words on: the size of an item's windows and the step between them. An edit changes five shingles,
+# so between edits that leave a similarity of SIMILAR there are size + step - 1 words at least.
+WINDOWS = {SHORT: (8, 4), 27: (12, 12)}
 SHINGLE = 5
 ITEMS_AT_ONCE = 20_000  # benchmark items sent to every task; more are handled in several passes
 
@@ -72,62 +70,48 @@ class ItemIndex:
         hashes = w.hashes()
         self.ids = np.array(ids)
         self.words = [hashes[a:b] for a, b in zip(w.first[:-1], w.first[1:])]
-        self.classes = {}
-        size_class = np.searchsorted(CLASSES, w.counts - (STRIDE - 1), "right") - 1
-        for c in np.unique(size_class[size_class >= 0]):
-            size = int(CLASSES[c])
-            items = np.repeat(np.flatnonzero(size_class == c), STRIDE)
-            shifts = np.tile(np.arange(STRIDE), len(items) // STRIDE)
-            ones = np.stack([_bits(self.words[i][s : s + size]).sum(0) for i, s in zip(items, shifts)])
-            self.classes[size] = (items, shifts, _fingerprints(ones, size))
+        fingerprints = {}
+        for item, own in enumerate(self.words):
+            if len(own) >= SHORT:
+                size, step = WINDOWS[max(least for least in WINDOWS if least <= len(own))]
+                starts = np.flatnonzero(np.arange(len(own) - size + 1) % step < STRIDE)
+                ones = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(_bits(own), axis=0, dtype=np.int64)])
+                fingerprints.setdefault(size, []).append(
+                    (np.full(len(starts), item), starts, _fingerprints(ones[starts + size] - ones[starts], size)))
+        self.windows = {size: tuple(map(np.concatenate, zip(*found))) for size, found in fingerprints.items()}
+        self.blocks = {size: [self._block(prints, b) for b in range(4)] for size, (_, _, prints) in self.windows.items()}
         self.shingles = [Counter(sequence_hashes(own, SHINGLE).tolist()) for own in self.words]
-        self.parts = self._parts()
-        self.blocks = {size: [self._block(prints, b) for b in range(4)] for size, (_, _, prints) in self.classes.items()}
+        self.short = self._short_items()
 
-    def _parts(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """By length: the sorted hashes of all parts, their items and first words, and a mark for each hash's low bits."""
-        places = {}
+    def _short_items(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By number of words: the sorted hashes of short items' word sequences, and the items."""
+        found = {}
         for item, own in enumerate(self.words):
-            n = len(own)
-            if not n:
-                continue
-            # Below 13 words any edit is too much.
-            length = n if n < 13 else min(n // 2, PART)
-            starts = np.arange(0, n - length + 1, length)
-            places.setdefault(length, []).append((sequence_hashes(own, length)[starts], np.full(len(starts), item), starts))
-        parts = {}
-        for length, found in places.items():
-            hashes, items, starts = (np.concatenate(column) for column in zip(*found))
-            order = np.argsort(hashes, kind="stable")
-            marked = np.zeros(1 << 20, bool)
-            marked[hashes & np.uint64((1 << 20) - 1)] = True
-            parts[length] = hashes[order], items[order], starts[order], marked
-        return parts
-
-    def with_part(self, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All (index into `hashes`, item, first word in the item) of parts with the same hash."""
-        known, items, starts, marked = self.parts[length]
-        at = np.flatnonzero(marked[hashes & np.uint64((1 << 20) - 1)])
+            if 0 < len(own) < SHORT:
+                found.setdefault(len(own), []).append((int(sequence_hashes(own, len(own))[0]), item))
+        return {n: (np.array([h for h, _ in sorted(own)], np.uint64), np.array([i for _, i in sorted(own)]))
+                for n, own in found.items()}
+
+    def equal_items(self, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All (index into `hashes`, item) of short items with the same word sequence."""
+        known, items = self.short[length]
+        at = np.flatnonzero(np.isin(hashes, known))
         first = np.searchsorted(known, hashes[at])
         n = np.searchsorted(known, hashes[at], "right") - first
-        owner = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.repeat(at, n), items[owner], starts[owner]
+        return np.repeat(at, n), items[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
     @staticmethod
     def _block(prints: np.ndarray, b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All 16-bit values within one bit of a fingerprint's block b: whether marked, and who marked them."""
-        own = prints.view(np.uint16).reshape(-1, 4)[:, b]
-        flips = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
-        values = (own[:, None] ^ flips[None, :]).reshape(-1)
-        owners = np.repeat(np.arange(len(prints)), len(flips))
+        """Whether each 16-bit value is some fingerprint's block b, and where its fingerprints begin in the list of all."""
+        values = prints.view(np.uint16).reshape(-1, 4)[:, b]
         order = np.argsort(values, kind="stable")
         starts = np.searchsorted(values[order], np.arange(65537))
-        return np.diff(starts) > 0, starts, owners[order]
+        return np.diff(starts) > 0, starts, order
 
     def near(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs (window, fingerprint of an item) within RADIUS bits."""
         found = []
-        known = self.classes[size][2]
+        known = self.windows[size][2]
         for b, (marked, starts, owners) in enumerate(self.blocks[size]):
             values = prints.view(np.uint16).reshape(-1, 4)[:, b]
             window = np.flatnonzero(marked[values])
@@ -155,21 +139,18 @@ def leaks_in(w: Words, index: ItemIndex) -> pd.DataFrame:
     np.cumsum(_bits(hashes[: n * STRIDE]).reshape(n, STRIDE, 64).sum(1, dtype=np.uint16), axis=0, out=steps[1:])
     rows = w.rows()
     places = set()
-    for size, (items, shifts, _) in index.classes.items():
+    for size, (items, shifts, _) in index.windows.items():
         inside = np.flatnonzero(rows[: n * STRIDE : STRIDE][: max(n - size // STRIDE + 1, 0)]
                                 == rows[size - 1 :: STRIDE][: max(n - size // STRIDE + 1, 0)])
         ones = steps[inside + size // STRIDE] - steps[inside]
         window, owner = index.near(size, _fingerprints(ones, size))
-        begin = inside[window] * STRIDE - shifts[owner]
-        for start, item in set(zip(begin.tolist(), items[owner].tolist())):
-            row = int(rows[max(start, 0)]) if start >= 0 and rows[start] == rows[start + STRIDE] else int(
-                rows[start + STRIDE])
-            places.add((row, item, start))
-    for length in index.parts:
+        begin = inside[window] * STRIDE
+        places.update(zip(rows[begin].tolist(), items[owner].tolist(), (begin - shifts[owner]).tolist()))
+    for length in index.short:
         at = w.runs(length)
         if len(at):
-            part, items, first = index.with_part(length, sequence_hashes(hashes, length)[at])
-            places.update(zip(rows[at[part]].tolist(), items.tolist(), (at[part] - first).tolist()))
+            found, items = index.equal_items(length, sequence_hashes(hashes, length)[at])
+            places.update(zip(rows[at[found]].tolist(), items.tolist(), at[found].tolist()))
     shingles = sequence_hashes(hashes, SHINGLE)
     close = []
     for row, item, start in places:

@@ -10,7 +10,8 @@ A generative model then estimates how often each voter speaks up on toxic and on
 other documents, and how strongly voters move together given the class, so that
 voters that say the same thing share one voice. Known labels enter as one more,
 very reliable voter. Its posterior labels train a linear classifier over the
-votes, which scores every document, labelled or not.
+votes, which scores every document, labelled or not. A score of one half means that
+passing the document costs as much as rejecting it, a missed toxic one counting MISS_COST times.
 
 Lexicon, label model and classifier learn from at most `max_rows` labelled
 documents outside the held-out part; null labels are ignored. Null and empty
@@ -36,7 +37,8 @@ MAX_ENTRIES = 400  # learned lexicon entries
 MIN_DOCUMENTS = 3  # toxic documents that must have an entry
 MIN_LIFT = 10.0  # how much more frequent an entry is in toxic documents
 BEGINNINGS = (4, 5, 6, 8)  # bytes of a word that stand for its inflected forms
-LABEL_ACCURACY = 0.97
+LABEL_ACCURACY = 0.995
+MISS_COST = 2.5  # a missed toxic document weighs as much as this many false alarms
 PATTERNS = 4
 
 # Insults of everyday language, in English, Spanish, French and German.
@@ -139,7 +141,7 @@ def label_model(x: np.ndarray, labels: np.ndarray, steps: int = 10) -> np.ndarra
     return posterior
 
 
-def linear_classifier(x: np.ndarray, target: np.ndarray, penalty: float = 0.1, steps: int = 25) -> np.ndarray:
+def linear_classifier(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
     """Weights and, last, the constant of a ridge logistic regression on soft labels, by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
@@ -180,6 +182,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
         x[row, voters] = 1
     if len(sample):
         weights = linear_classifier(x, label_model(x, sample["label"].to_numpy(float)))
+        weights[-1] += np.log(MISS_COST)
     else:
         weights = np.append(np.isin(lexicon, general) * 2.0, [0.0] * PATTERNS + [-2.0])
 

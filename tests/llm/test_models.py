@@ -22,6 +22,15 @@ def test_held_out_accuracy(spark, sf01, score, label, threshold, least):
     assert scored.agg(right).first()[0] >= least
 
 
+def test_most_toxic_documents_are_caught(spark, sf01):
+    labels = corpus_table(spark, sf01.replace("sf0.01", "sf0.1"), "labels")
+    docs = corpus_table(spark, sf01.replace("sf0.01", "sf0.1"), "documents")
+    scored = toxicity_scores(docs, labels).join(labels, "doc_id").where("held_out")
+    caught = {r["toxic"]: r["share"] for r in scored.where("toxic is not null").groupBy("toxic").agg(
+        F.avg((F.col("score") >= 0.3).cast("int")).alias("share")).collect()}
+    assert caught[1] >= 0.9 and caught[0] <= 0.02
+
+
 @pytest.mark.parametrize("score", [quality_scores, toxicity_scores])
 def test_scores_without_labels(corpus, odd_texts, score):
     docs = corpus(odd_texts)
