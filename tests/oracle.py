@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "payments",
     "payments_legacy",
+    "family_payments",
     "reduced_slices",
     "fact_history",
     "municipalities",
