@@ -4,7 +4,6 @@ from monthfact.functions.columns import (
     add_months,
     adjust_amount,
     cents,
-    dataset_name_of,
     exact_amount,
     file_month_of,
     file_name_of,
@@ -14,6 +13,7 @@ from monthfact.functions.columns import (
     month_index,
     month_start,
     parse_code,
+    plain_name,
     total_cents,
     valid_month,
 )
@@ -22,7 +22,6 @@ __all__ = [
     "add_months",
     "adjust_amount",
     "cents",
-    "dataset_name_of",
     "exact_amount",
     "file_month_of",
     "file_name_of",
@@ -32,6 +31,7 @@ __all__ = [
     "month_index",
     "month_start",
     "parse_code",
+    "plain_name",
     "total_cents",
     "valid_month",
 ]

@@ -6,6 +6,7 @@ whole-stage code generation and never call back into Python per row.
 
 from __future__ import annotations
 
+import unicodedata
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -58,6 +59,23 @@ def infer_gender(name: Column | str) -> Column:
     return F.when(first.endswith("A") | first.endswith("a"), F.lit("Feminino")).otherwise(F.lit("Masculino"))
 
 
+def _accented_letters() -> tuple[str, str]:
+    """All letters that decompose into one letter and combining marks, and these letters."""
+    accented, plain = [], []
+    for code in range(0xC0, 0x2000):
+        base, *marks = unicodedata.normalize("NFD", chr(code))
+        if marks and all(unicodedata.combining(m) for m in marks):
+            accented.append(chr(code))
+            plain.append(base)
+    return "".join(accented), "".join(plain)
+
+
+def plain_name(name: Column | str) -> Column:
+    """A name for comparing: lower case, without accents and surrounding spaces."""
+    letters = F.translate(F.regexp_replace(_col(name), r"\p{M}", ""), *_accented_letters())
+    return F.lower(F.trim(letters))
+
+
 def parse_code(code: Column | str) -> Column:
     """Municipality code text with surrounding spaces removed, as an integer; null if not an integer."""
     return F.trim(_col(code).cast("string")).try_cast("int")
@@ -106,17 +124,7 @@ def folder_of(path: Column | str) -> Column:
     return F.when(p.contains("/"), F.regexp_extract(p, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
 
 
-def dataset_name_of(path: Column | str) -> Column:
-    """The name a file is delivered under: its own name, or for a part file written by Spark inside a
-    folder named '*.parquet', that folder's name (so a slice folder's month and marker are found)."""
-    p = _col(path)
-    name = file_name_of(p)
-    parent = F.substring_index(F.substring_index(p, "/", -2), "/", 1)
-    spark_part = name.startswith("part-") & F.lower(parent).endswith(".parquet") & p.contains("/")
-    return F.when(spark_part, parent).otherwise(name)
-
-
 def file_month_of(path: Column | str) -> Column:
-    """First run of six consecutive digits in the file's delivered name, as an unvalidated integer; null if none."""
-    digits = F.regexp_extract(dataset_name_of(path), r"(\d{6})", 1)
+    """First run of six consecutive digits in the file's name, as an unvalidated integer; null if none."""
+    digits = F.regexp_extract(file_name_of(path), r"(\d{6})", 1)
     return F.when(digits != "", digits.cast("int"))

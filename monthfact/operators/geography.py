@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfact.functions import exact_amount, total_cents
+from monthfact.functions import adjust_amount, cents, exact_amount, infer_gender, month_start, plain_name, total_cents
 from monthfact.operators.joins import broadcast_if_small
 from monthfact.schema import CODE, MONTH
 
@@ -59,6 +59,40 @@ def state_mismatch(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     return differs.groupBy(CODE, "uf", "uf_dimensao").agg(F.count(F.lit(1)).alias("linhas"))
 
 
+def repaired_rollup(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Facts per month, municipality and gender, with keys repaired against the dimension.
+
+    A line's municipality is the one with its code, else the only one with its name and state (compared without
+    case, accents and surrounding spaces). Lines without either share one row per month and gender.
+    `linhas_reparadas` counts the lines placed by name. Lines are added up by their keys as given first, so only these
+    sums are matched and one municipality may hold any part of the lines.
+    """
+    given = lines.groupBy(MONTH, infer_gender("nome_favorecido").alias("Genero"), CODE, "nome_municipio", "uf").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count("nis_favorecido").alias("_payees"),
+        F.sum(exact_amount("valor_parcela")).alias("_sum"))
+    place = F.struct(F.col(CODE).alias(CODE), F.col("nome_municipio").alias("nome_municipio"), F.col("uf").alias("uf"))
+    by_code = broadcast_if_small(municipalities.select(F.col(CODE).alias("_code"), place.alias("_coded")))
+    by_name = broadcast_if_small(
+        municipalities.groupBy(plain_name("nome_municipio").alias("_name"), plain_name("uf").alias("_state"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.first(place).alias("_named")).where("_n = 1").drop("_n"))
+    matched = (
+        given.join(by_code, F.col(CODE) == F.col("_code"), "left")
+        .join(by_name, F.col("_coded").isNull() & (plain_name("nome_municipio") == F.col("_name"))
+              & (plain_name("uf") == F.col("_state")), "left")
+        .select(MONTH, "Genero", F.coalesce("_coded", "_named").alias("_place"), "_lines", "_payees", "_sum",
+                F.when(F.col("_named").isNotNull(), F.col("_lines")).otherwise(0).alias("_repaired"))
+    )
+    total = cents("_sum")
+    return (
+        matched.groupBy(MONTH, "Genero", "_place")
+        .agg(F.sum("_payees").alias("total_beneficiarios"), F.sum("_sum").alias("_sum"),
+             F.sum("_repaired").alias("linhas_reparadas"))
+        .select(month_start(MONTH).alias("Data"), "Genero", MONTH, F.col("_place.nome_municipio"), F.col(f"_place.{CODE}"),
+                "total_beneficiarios", F.col("_place.uf"), total.alias("valor_total_pago"),
+                adjust_amount(total, MONTH).alias("valor_total_pago_novo"), "linhas_reparadas")
+    )
+
+
 def nation_geography(nation: DataFrame, region: DataFrame, leave_out=(24,)) -> DataFrame:
     """A geography dimension from nation and region tables: code = nation key x 37 + 1, state = region name."""
     dim = nation.join(broadcast_if_small(region), nation["n_regionkey"] == region["r_regionkey"])

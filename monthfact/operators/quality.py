@@ -7,12 +7,11 @@ inside each map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfact.functions import exact_amount, file_month_of, month_index, parse_code, total_cents, valid_month
 from monthfact.schema import GRAIN, MONTH, RAW_LINE_COLUMNS, TOTAL_TYPE
-from monthfact.sources.tables import ensure_checkpoint_dir
 
 SOURCE = "arquivo_origem"
 
@@ -65,47 +64,57 @@ def duplicate_payment_lines(raw: DataFrame, line_cols=tuple(RAW_LINE_COLUMNS)) -
     return per_line.where(F.col("ocorrencias") > 1)
 
 
-def resent_files(raw: DataFrame, line_cols=tuple(RAW_LINE_COLUMNS)) -> DataFrame:
-    """Ordered pairs (A, B) of files where every line of A occurs in B at least as often.
+def resent_files(raw: DataFrame, line_cols=tuple(RAW_LINE_COLUMNS), least_share: int = 3) -> DataFrame:
+    """Ordered pairs (A, B) of files where B repeats at least one line in `least_share` of A's lines.
 
-    A line is the struct of all columns but the source file (null equals null
-    inside it). Candidates for B are only the files holding A's rarest line
-    (the line of A present in the fewest files), so no step pairs up every file
-    sharing a common line. Each candidate pair is then verified exactly: every
-    distinct line of A must occur in B with at least A's multiplicity. The
-    (line, file) counts are read four times, so they are checkpointed once to
-    the shared folder rather than recomputed from the raw lines.
+    Lines are compared on all columns but the source file, null equal to null, and a repeated line counts as
+    often as both files have it. Full-width lines are read once and travel as two 64-bit fingerprints (with the nulls'
+    places, which Spark's hash leaves out) and their count per file. A line delivered in several files then adds to
+    these files' pairs, so no list grows beyond the number of files.
     """
-    ensure_checkpoint_dir(raw.sparkSession)
+    columns = [F.col(c) for c in line_cols]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
     counted = (
-        raw.select(F.struct(*line_cols).alias("_line"), SOURCE)
-        .groupBy("_line", SOURCE)
+        raw.where(F.col(SOURCE).isNotNull())
+        .select(F.xxhash64(nulls, *columns).alias("_h1"), F.xxhash64(F.lit("second"), *columns, nulls).alias("_h2"), SOURCE)
+        .groupBy("_h1", "_h2", SOURCE)
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint()
-    )
-    spread = counted.groupBy("_line").agg(F.count(F.lit(1)).alias("_files"))
-    per_file = counted.join(spread, "_line").groupBy(SOURCE).agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        F.sum("n").cast("long").alias("linhas_a"),
-        F.min(F.struct("_files", "_line")).alias("_anchor"),
-    )
-    anchors = per_file.select(
-        F.col(SOURCE).alias("arquivo_a"), "_distinct", "linhas_a", F.col("_anchor._line").alias("_line")
-    )
-    holders = counted.select("_line", F.col(SOURCE).alias("arquivo_b"))
-    candidates = anchors.join(holders, "_line").where(F.col("arquivo_a") != F.col("arquivo_b")).drop("_line")
-    a_lines = counted.select(F.col(SOURCE).alias("arquivo_a"), "_line", F.col("n").alias("n_a"))
-    b_lines = counted.select(F.col(SOURCE).alias("arquivo_b"), "_line", F.col("n").alias("n_b"))
-    covered = (
-        candidates.join(a_lines, "arquivo_a")
-        .join(b_lines, ["arquivo_b", "_line"])
-        .where(F.col("n_b") >= F.col("n_a"))
-        .groupBy("arquivo_a", "arquivo_b", "_distinct", "linhas_a")
-        .agg(F.count(F.lit(1)).alias("_covered"))
-        .where(F.col("_covered") == F.col("_distinct"))
-    )
-    b_sizes = per_file.select(F.col(SOURCE).alias("arquivo_b"), F.col("linhas_a").alias("linhas_b"))
-    return covered.join(b_sizes, "arquivo_b").select("arquivo_a", "arquivo_b", "linhas_a", "linhas_b")
+    )
+    sizes = counted.groupBy(SOURCE).agg(F.sum("n").alias("linhas"))
+    spread = counted.groupBy("_h1", "_h2").agg(F.collect_list(F.struct(SOURCE, "n")).alias("_files")).where(
+        F.size("_files") > 1)
+    pairs = (
+        spread.select(F.explode("_files").alias("a"), "_files").select("a", F.explode("_files").alias("b"))
+        .where(F.col("a")[SOURCE] != F.col("b")[SOURCE])
+        .groupBy(F.col("a")[SOURCE].alias("arquivo_a"), F.col("b")[SOURCE].alias("arquivo_b"))
+        .agg(F.sum(F.least("a.n", "b.n")).alias("linhas_comuns"))
+    )
+    return (
+        pairs.join(sizes.toDF("arquivo_a", "linhas_a"), "arquivo_a").join(sizes.toDF("arquivo_b", "linhas_b"), "arquivo_b")
+        .where(F.col("linhas_comuns") * least_share >= F.col("linhas_a"))
+        .select("arquivo_a", "arquivo_b", "linhas_a", "linhas_b", "linhas_comuns")
+    )
+
+
+def totals_as_known(raw: DataFrame) -> DataFrame:
+    """Per paid month and month of the files that brought its lines: lines and amount, new and so far.
+
+    `fracao` is the share of all the paid month's lines that had arrived by then. Files without a month in their name
+    and lines without a valid month are left out.
+    """
+    arrived = (
+        raw.where(valid_month(MONTH)).groupBy(MONTH, file_month_of(SOURCE).alias("mes_arquivo"))
+        .agg(F.count(F.lit(1)).alias("linhas"), F.sum(exact_amount("valor_parcela")).alias("_sum"))
+        .where(F.col("mes_arquivo").isNotNull())
+    )
+    month = Window.partitionBy(MONTH)
+    so_far = month.orderBy("mes_arquivo")
+    return arrived.select(
+        MONTH, "mes_arquivo", "linhas", total_cents("_sum").alias("valor"),
+        F.sum("linhas").over(so_far).alias("linhas_acumuladas"),
+        total_cents(F.sum("_sum").over(so_far)).alias("valor_acumulado"),
+        (F.sum("linhas").over(so_far) / F.sum("linhas").over(month)).alias("fracao"),
+    )
 
 
 def late_lines(raw: DataFrame) -> DataFrame:

@@ -40,10 +40,21 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resent_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files whose lines were all delivered again in another file."""
+    """Files of which at least a third was delivered again in another file."""
     return Q.resent_files(read_table(spark, base_dir, "payments"))
 
 
+def monthly_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each paid month's total grew as later files arrived."""
+    return Q.totals_as_known(read_table(spark, base_dir, "payments"))
+
+
+def rollup_with_repaired_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly facts per municipality of the dimension, after repairing codes and names."""
+    return G.repaired_rollup(project_payments(read_table(spark, base_dir, "payments")),
+                             read_table(spark, base_dir, "municipalities"))
+
+
 def lines_arriving_late(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines paid in a month before their file's month, per file and month."""
     return Q.late_lines(read_table(spark, base_dir, "payments"))
@@ -148,9 +159,9 @@ FROM payments GROUP BY ALL HAVING count(*) > 1
 RESENT_DELIVERIES_SQL = f"""
 WITH c AS (
   SELECT arquivo_origem AS f, {_LINE}, count(*) AS n FROM payments GROUP BY ALL
-), a AS (SELECT f, count(*) AS d, sum(n) AS lines FROM c GROUP BY f),
+), a AS (SELECT f, sum(n) AS lines FROM c GROUP BY f),
 m AS (
-  SELECT x.f AS fa, y.f AS fb, count(*) AS covered
+  SELECT x.f AS fa, y.f AS fb, sum(least(x.n, y.n)) AS shared
   FROM c x JOIN c y
     ON x.f <> y.f
    AND x.mes_competencia IS NOT DISTINCT FROM y.mes_competencia
@@ -162,12 +173,58 @@ m AS (
    AND x.nis_favorecido IS NOT DISTINCT FROM y.nis_favorecido
    AND x.nome_favorecido IS NOT DISTINCT FROM y.nome_favorecido
    AND x.valor_parcela IS NOT DISTINCT FROM y.valor_parcela
-  WHERE y.n >= x.n
   GROUP BY x.f, y.f
 )
-SELECT m.fa AS arquivo_a, m.fb AS arquivo_b, CAST(a.lines AS BIGINT) AS linhas_a, CAST(b.lines AS BIGINT) AS linhas_b
+SELECT m.fa AS arquivo_a, m.fb AS arquivo_b, CAST(a.lines AS BIGINT) AS linhas_a, CAST(b.lines AS BIGINT) AS linhas_b,
+       CAST(m.shared AS BIGINT) AS linhas_comuns
 FROM m JOIN a ON a.f = m.fa JOIN a b ON b.f = m.fb
-WHERE m.covered = a.d
+WHERE 3 * m.shared >= a.lines
+"""
+
+MONTHLY_TOTALS_AS_KNOWN_SQL = """
+WITH l AS (
+  SELECT mes_competencia, CAST(valor_parcela AS DECIMAL(18,6)) AS v,
+         TRY_CAST(nullif(regexp_extract(regexp_extract(arquivo_origem, '[^/]*$'), '(\\d{6})', 1), '') AS INTEGER) AS f
+  FROM payments WHERE mes_competencia BETWEEN 100000 AND 999999 AND mes_competencia % 100 BETWEEN 1 AND 12
+), k AS (SELECT DISTINCT mes_competencia, f FROM l WHERE f IS NOT NULL)
+SELECT k.mes_competencia, k.f AS mes_arquivo, count(*) FILTER (l.f = k.f) AS linhas,
+       CAST(round(sum(v) FILTER (l.f = k.f), 2) AS DECIMAL(28,2)) AS valor,
+       count(*) FILTER (l.f <= k.f) AS linhas_acumuladas,
+       CAST(round(sum(v) FILTER (l.f <= k.f), 2) AS DECIMAL(28,2)) AS valor_acumulado,
+       count(*) FILTER (l.f <= k.f) / count(l.f) AS fracao
+FROM k JOIN l ON l.mes_competencia = k.mes_competencia GROUP BY k.mes_competencia, k.f
+"""
+
+_PLAIN = "lower(strip_accents(trim({}, ' ')))"
+_NAME_AND_STATE = f"{_PLAIN.format('nome_municipio')} AS name, {_PLAIN.format('uf')} AS state"
+
+ROLLUP_WITH_REPAIRED_KEYS_SQL = f"""
+WITH l AS (
+  SELECT mes_competencia AS m, TRY_CAST(trim(cod_municipio_siafi, ' ') AS INTEGER) AS code, {_NAME_AND_STATE},
+         split_part(trim(nome_favorecido, ' '), ' ', 1) AS given_name, nis_favorecido,
+         CAST(valor_parcela AS DECIMAL(18,6)) AS v
+  FROM payments
+), d AS (
+  SELECT *, {_NAME_AND_STATE} FROM municipalities
+), single AS (
+  SELECT name, state, min(Cod_Municipio_Siafi) AS named FROM d GROUP BY name, state HAVING count(*) = 1
+), placed AS (
+  SELECT l.*, coalesce(c.Cod_Municipio_Siafi, named) AS place,
+         c.Cod_Municipio_Siafi IS NULL AND named IS NOT NULL AS repaired,
+         CASE WHEN ends_with(given_name, 'A') OR ends_with(given_name, 'a') THEN 'Feminino' ELSE 'Masculino' END AS Genero
+  FROM l LEFT JOIN d c ON c.Cod_Municipio_Siafi = l.code LEFT JOIN single s ON s.name = l.name AND s.state = l.state
+), g AS (
+  SELECT m, Genero, place, count(nis_favorecido) AS n, CAST(round(sum(v), 2) AS DECIMAL(18,2)) AS total,
+         count(*) FILTER (repaired) AS repaired
+  FROM placed GROUP BY m, Genero, place
+)
+SELECT CASE WHEN m BETWEEN 100000 AND 999999 AND m % 100 BETWEEN 1 AND 12
+            THEN make_date(CAST(m // 100 AS INTEGER), CAST(m % 100 AS INTEGER), 1) END AS Data,
+       Genero, m AS mes_competencia, nome_municipio, place AS Cod_Municipio_Siafi, n AS total_beneficiarios, uf,
+       total AS valor_total_pago,
+       CAST(CASE WHEN m >= 202607 THEN round(total * 1.1504, 2) ELSE total END AS DECIMAL(18,2)) AS valor_total_pago_novo,
+       repaired AS linhas_reparadas
+FROM g LEFT JOIN municipalities ON Cod_Municipio_Siafi = place
 """
 
 # Late lines per file and paid month.

@@ -24,11 +24,17 @@ from monthfact.schema import EXCLUDED_PATH_TOKENS, REDUCED_MARKER
 FOOTERS_AT_ONCE = 16
 
 
+def delivered_path(path):
+    """The path a file was delivered under: for a part file inside a folder named '*.parquet', that folder."""
+    return F.regexp_replace(path, r"(?i)(\.parquet)/part-[^/]*$", "$1")
+
+
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """List every file under `root` recursively: path relative to root, length, modification time.
 
     Spark's `binaryFile` source lists the files in parallel; only the listing
-    columns are selected, so file contents are never read.
+    columns are selected, so file contents are never read. A slice that Spark wrote as a folder of part files is one
+    entry.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -39,11 +45,8 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     root_path = urlparse(root).path if "://" in root or root.startswith("file:") else root
     root_path = root_path.rstrip("/") + "/"
     start = F.instr(F.col("path"), root_path) + F.lit(len(root_path))
-    return listing.select(
-        F.col("path").substr(start, F.lit(1 << 30)).alias("path"),
-        "length",
-        F.col("modificationTime").alias("modification_time"),
-    )
+    return listing.groupBy(delivered_path(F.col("path").substr(start, F.lit(1 << 30))).alias("path")).agg(
+        F.sum("length").alias("length"), F.max("modificationTime").alias("modification_time"))
 
 
 def discover_files(manifest: DataFrame, exclude: Sequence[str] = EXCLUDED_PATH_TOKENS) -> DataFrame:
@@ -192,5 +195,6 @@ class FolderLanding(LandingArea):
         for files in layouts.values():
             df = self._spark.read.parquet(*files)
             start = F.instr(F.col("_metadata.file_path"), prefix) + F.lit(len(prefix))
-            out.append(df.withColumn("arquivo_origem", F.col("_metadata.file_path").substr(start, F.lit(1 << 30))))
+            own = delivered_path(F.col("_metadata.file_path").substr(start, F.lit(1 << 30)))
+            out.append(df.withColumn("arquivo_origem", own))
         return out

@@ -35,21 +35,24 @@ def _rows():
     return rows
 
 
-def test_resent_files_finds_contained_files(spark):
-    df = spark.createDataFrame(_rows(), LINE_SCHEMA)
-    got = {(r.arquivo_a, r.arquivo_b, r.linhas_a, r.linhas_b) for r in Q.resent_files(df).collect()}
-    # Brute force: A's multiset of lines is contained in B's.
+def test_resent_files_share_a_third_of_their_lines(spark):
+    changed = [("F", 6), ("G", 2), ("H", 1)]  # G repeats a third of F, H less
+    extra = [(*_rows()[0][:6], f"line {i}", *_rows()[0][7:-1], name) for name, n in changed for i in range(n)]
+    extra.append((*extra[0][:1], None, *extra[0][2:-1], "I"))
+    rows = _rows() + extra
+    got = {tuple(r) for r in Q.resent_files(spark.createDataFrame(rows, LINE_SCHEMA)).collect()}
     files = {}
-    for r in _rows():
+    for r in rows:
         files.setdefault(r[-1], Counter())[r[:-1]] += 1
     want = {
-        (a, b, sum(ca.values()), sum(cb.values()))
+        (a, b, sum(ca.values()), sum(cb.values()), sum((ca & cb).values()))
         for a, ca in files.items()
         for b, cb in files.items()
-        if a != b and all(cb[line] >= n for line, n in ca.items())
+        if a != b and 3 * sum((ca & cb).values()) >= sum(ca.values())
     }
     assert got == want
-    assert ("A", "B", 3, 4) in got and ("C", "A", 3, 3) in got and ("D", "E", 1, 2) in got
+    assert ("A", "B", 3, 4, 3) in got and ("C", "A", 3, 3, 3) in got and ("D", "E", 1, 2, 1) in got
+    assert ("F", "G", 6, 2, 2) in got and not any(r[:2] == ("F", "H") for r in got)
 
 
 def test_duplicate_lines_count_occurrences_and_files(spark):
