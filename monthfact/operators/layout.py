@@ -6,10 +6,9 @@ sorts within partitions. Each output file then covers a narrow range of every
 clustering column, so the Parquet min/max statistics let a reader skip most
 files for an equality filter on any one of them, not only the first.
 
-Numeric columns are bucketed on approximate quantile boundaries computed in one
-aggregate pass; low-cardinality string columns by their rank among the
-distinct values (a table whose size is checked before it is broadcast);
-high-cardinality strings by a hash. Null goes to bucket 0.
+Bucket numbers are ranks among approximate quantiles of all columns, computed in
+one aggregate pass. Texts are ranked by their first bytes, so that any number of values keeps its order.
+Null goes to bucket 0.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,35 +32,35 @@ from monthfact.schema import CODE, MONTH
 DEFAULT_ROWS_PER_FILE = 1_000_000
 # Bits of bucket number per clustering column (256 buckets each).
 DEFAULT_BITS = 8
-# A string column with at most this many distinct values is ranked; above it, hashed.
-MAX_RANKED_VALUES = 100_000
+# Quantiles compared at a time when a value's bucket is looked up.
+STEP = 16
 
 
-def _numeric_bucket(df: DataFrame, c: str, bits: int) -> Column:
-    """Bucket 1..2^bits-1 by approximate quantile boundaries; null is 0."""
-    n = (1 << bits) - 1
-    probs = [i / n for i in range(1, n)]
-    bounds = df.select(F.percentile_approx(F.col(c).cast("double"), probs, 10_000).alias("b")).first()["b"]
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in sorted(set(bounds))])
-    v = F.col(c).cast("double")
-    below = F.size(F.filter(arr, lambda b: b < v))
-    return F.when(v.isNull(), F.lit(0)).otherwise(below + 1)
-
-
-def _string_bucket(df: DataFrame, c: str, bits: int) -> tuple[Column, DataFrame | None]:
-    """Bucket 1..2^bits-1 by rank among distinct values (or by hash when too many); null is 0."""
-    distinct = df.select(c).where(F.col(c).isNotNull()).distinct()
-    n_values = distinct.count()
-    top = (1 << bits) - 2
-    if n_values <= MAX_RANKED_VALUES:
-        # A single-partition window, bounded by MAX_RANKED_VALUES rows.
-        ranks = distinct.select(
-            c, (F.percent_rank().over(Window.orderBy(c)) * top).cast("long").alias(f"_rank_{c}")
-        )
-        return F.coalesce(F.col(f"_rank_{c}") + 1, F.lit(0)), F.broadcast(ranks)
-    return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(c), F.lit(top)) + 1), None
+def _number(df: DataFrame, c: str) -> Column:
+    """The column as a number in its own order; a text by its first six bytes."""
+    if isinstance(df.schema[c].dataType, T.StringType):
+        first = F.hex(F.substring(F.col(c).cast("binary"), 1, 6))
+        return F.conv(F.rpad(first, 12, "0"), 16, 10).cast("double")
+    return F.col(c).cast("double")
+
+
+def _bucket(value: Column, bounds: Sequence[float], top: int) -> Column:
+    """The rank of a value among the bounds, spread over 1 to `top`; null is 0.
+
+    Two steps of up to STEP comparisons find it. A column with few values needs the spread, as the highest bits lead.
+    """
+    groups = [bounds[i : i + STEP] for i in range(0, len(bounds), STEP)] or [[]]
+
+    def below(limits: Column) -> Column:
+        return F.size(F.filter(limits, lambda b: b < value))
+
+    def doubles(values) -> Column:
+        return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
+
+    group = below(doubles(g[-1] for g in groups[:-1]))
+    within = below(F.get(F.array(*[doubles(g) for g in groups]), group))
+    width = (top - 1) // max(len(bounds), 1)
+    return F.when(value.isNull(), F.lit(0)).otherwise((group * STEP + within) * width + 1)
 
 
 def interleave(buckets: Sequence[Column], bits: int) -> Column:
@@ -93,23 +92,15 @@ def zorder_cluster(
     """
     if bits is None:
         bits = max(1, min(DEFAULT_BITS, 63 // max(1, len(cols))))
-    total = None
     if n_files is None:
-        total = df.count()
-        n_files = max(1, math.ceil(total / rows_per_file))
-    buckets = []
-    tagged = df
-    for c in cols:
-        dtype = df.schema[c].dataType
-        if isinstance(dtype, T.StringType):
-            bucket, ranks = _string_bucket(df, c, bits)
-            if ranks is not None:
-                tagged = tagged.join(ranks, on=tagged[c].eqNullSafe(ranks[c]), how="left").drop(ranks[c])
-        else:
-            bucket = _numeric_bucket(df, c, bits)
-        buckets.append(bucket)
+        n_files = max(1, math.ceil(df.count() / rows_per_file))
+    n = (1 << bits) - 1
+    shares = [i / n for i in range(1, n)]
+    numbers = [_number(df, c) for c in cols]
+    bounds = df.select(*[F.percentile_approx(v, shares, 10_000).alias(f"b{i}") for i, v in enumerate(numbers)]).first()
+    buckets = [_bucket(v, sorted(set(own or [])), n) for v, own in zip(numbers, bounds)]
     zcol = interleave(buckets, bits).alias("_z")
-    tagged = tagged.select(*[F.col(c) for c in df.columns], zcol)
+    tagged = df.select(*[F.col(c) for c in df.columns], zcol)
     keys = [*lead, "_z"]
     return tagged.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).drop("_z")
 

@@ -9,7 +9,8 @@ folder on shared storage, a journal entry in the table's `_loads` folder names
 that folder and the months, and Spark's dynamic partition overwrite then swaps
 the month directories. A swap that stops half-way loses nothing: every writer
 first finishes the swaps that the journal lists as unfinished, from their staged
-folders. Months are removed with a static-partition `INSERT OVERWRITE` of an empty query, which makes
+folders. A load also keeps the rows that it replaces, so that it can be undone; an undo that stops
+half-way is finished in the same way. Months are removed with a static-partition `INSERT OVERWRITE` of an empty query, which makes
 Spark delete that month's stored files.
 """
 
@@ -25,14 +26,21 @@ from pyspark.sql import types as T
 
 from monthfact.functions import valid_month
 from monthfact.operators.conform import align_to_schema
-from monthfact.schema import FACT_COLUMNS, MONTH
+from monthfact.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH
 from monthfact.sources.tables import fresh_location
 
 
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # names the directory of rows without a month
+
+
 class InvalidMonthError(ValueError):
     """A batch holds a null or invalid month and cannot be loaded."""
 
 
+class NothingToUndoError(ValueError):
+    """The table's journal names no load that could be undone."""
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,37 +72,87 @@ def write_journal(spark: SparkSession, table_path: str, run: str, state: str, pa
         out.close()
 
 
-def unfinished_loads(spark: SparkSession, table_path: str) -> list[dict]:
-    """Earlier changes of this table that started but never recorded their end, oldest first."""
+def _journal(spark: SparkSession, table_path: str) -> list[dict]:
+    """Every change in the journal, oldest first: what was recorded at its start, and in `states` how far it came."""
     fs, p = _hadoop_path(spark, _journal_dir(table_path))
     if not fs.exists(p):
         return []
-    files = {st.getPath().getName(): st for st in fs.listStatus(p)}
+    states, started = {}, []
+    for st in fs.listStatus(p):
+        run, _, state = st.getPath().getName().removesuffix(".json").partition(".")
+        states.setdefault(run, set()).add(state)
+        if state == "started":
+            started.append((st.getModificationTime(), run, st.getPath()))
     entries = []
-    for name, st in files.items():
-        run, _, state = name.partition(".")
-        if state != "started.json" or f"{run}.done.json" in files:
-            continue
-        stream = fs.open(st.getPath())
+    for at, run, file in started:
+        stream = fs.open(file)
         try:
             text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        entries.append((st.getModificationTime(), run, json.loads(text)))
-    return [entry for _, _, entry in sorted(entries, key=lambda e: e[:2])]
+        entry = json.loads(text)
+        entries.append((entry.get("number", 0), at, run, entry | {"states": states[run]}))
+    return [entry for *_, entry in sorted(entries, key=lambda e: e[:3])]
+
+
+def unfinished_loads(spark: SparkSession, table_path: str) -> list[dict]:
+    """Earlier changes of this table that started but never recorded their end, oldest first."""
+    return [entry for entry in _journal(spark, table_path) if "done" not in entry["states"]]
 
 
 def finish_swaps(spark: SparkSession, table_path: str) -> list[int]:
-    """Carry out the swaps that stopped half-way, from their staged rows; returns their months."""
+    """Carry out the swaps and undos that stopped half-way, from their kept rows; returns the swaps' months."""
     months = []
-    for entry in unfinished_loads(spark, table_path):
-        if "stage" in entry:
-            _swap_months(spark.read.parquet(entry["stage"]).repartition(MONTH), table_path)
-            write_journal(spark, table_path, entry["run"], "done", {"run": entry["run"], "replayed": True})
+    for entry in _journal(spark, table_path):
+        if "done" not in entry["states"] and "stage" in entry:
+            _carry_out(spark, table_path, entry)
             months += entry["months"]
+        if "undoing" in entry["states"] and "undone" not in entry["states"]:
+            _restore(spark, table_path, entry)
     return months
 
 
+def _carry_out(spark: SparkSession, path: str, entry: dict, max_records_per_file: int | None = None,
+               layout: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Swap the staged months of a journal entry in and record the end."""
+    staged = spark.read.parquet(entry["stage"])
+    rows = conform_to_table(staged, T.StructType.fromJson(entry["schema"]))
+    _swap_months(layout(rows) if layout else rows.repartition(MONTH), path, max_records_per_file)
+    if entry.get("whole"):
+        _drop_months(spark, path, _stored_months(spark, path) - set(entry["months"]))
+    write_journal(spark, path, entry["run"], "done", {"run": entry["run"]})
+
+
+def _restore(spark: SparkSession, path: str, entry: dict) -> None:
+    """Put the rows that a load replaced back, remove the months that it brought, and record the end."""
+    back = set()
+    if entry["replaced"]:
+        rows = spark.read.parquet(entry["replaced"])
+        back = {r[0] for r in rows.select(MONTH).distinct().collect()}
+        if back:
+            _swap_months(rows.repartition(MONTH), path)
+    _drop_months(spark, path, set(entry["months"]) - back)
+    write_journal(spark, path, entry["run"], "undone", {"run": entry["run"]})
+
+
+def undo_last_load(spark: SparkSession, path: str) -> list[int]:
+    """Give the months of the last load back the rows they had before it; returns these months.
+
+    The loads before it can be undone next, one by one. Raises NothingToUndoError when none is left. Months that only
+    this load brought are removed; changes made to its months since are lost with it.
+    """
+    stopped = [e for e in _journal(spark, path) if "undoing" in e["states"] and "undone" not in e["states"]]
+    finish_swaps(spark, path)
+    if stopped:
+        return stopped[-1]["months"]
+    loads = [e for e in _journal(spark, path) if "replaced" in e and "undone" not in e["states"]]
+    if not loads:
+        raise NothingToUndoError(f"no load of {path} is left to undo")
+    write_journal(spark, path, loads[-1]["run"], "undoing", {"run": loads[-1]["run"]})
+    _restore(spark, path, loads[-1])
+    return loads[-1]["months"]
+
+
 def canonical_order(df: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """The nine fact columns first, then `extra` in the given order, then any other columns."""
     extra = [c for c in extra if c in df.columns]
@@ -185,54 +243,102 @@ def overwrite_months(
     staged rows into the files of the table.
     """
     spark = batch.sparkSession
-    stage = fresh_location(spark, "months")
+    stage = stage_rows(batch, "months")
+    months = [r[0] for r in spark.read.parquet(stage).select(MONTH).distinct().collect()]
+    if months:
+        _swap_in(spark, stage, path, months, batch.schema, max_records_per_file, layout)
+
+
+def stage_rows(batch: DataFrame, name: str) -> str:
+    """Write the batch to a new folder on shared storage; returns the folder."""
+    stage = fresh_location(batch.sparkSession, name)
     batch.write.parquet(stage)
-    staged = spark.read.schema(batch.schema).parquet(stage)
-    months = [r[0] for r in staged.select(MONTH).distinct().collect()]
-    if not months:
-        return
-    run = uuid.uuid4().hex[:16]
-    write_journal(spark, path, run, "started", {"run": run, "months": months, "stage": stage})
-    _swap_months(layout(staged) if layout else staged, path, max_records_per_file)
-    write_journal(spark, path, run, "done", {"run": run, "months": months})
+    return stage
+
+
+def _swap_in(spark, stage, path, months, schema, max_records_per_file=None, layout=None, **recorded) -> None:
+    """Record a swap of staged months in the journal and carry it out."""
+    number = max((e.get("number", 0) for e in _journal(spark, path)), default=0) + 1
+    entry = {"run": uuid.uuid4().hex[:16], "number": number, "months": months, "stage": stage,
+             "schema": json.loads(schema.json()), **recorded}
+    write_journal(spark, path, entry["run"], "started", entry)
+    _carry_out(spark, path, entry, max_records_per_file, layout)
 
 
 def replace_months(
     spark: SparkSession,
     batch: DataFrame,
     path: str,
-    months: list[int] | None = None,
     max_records_per_file: int | None = None,
-    layout: Callable[[DataFrame], DataFrame] | None = None,
+    layout: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> list[int]:
     """Idempotent load: each month in the batch replaces that month whole; other months stay as they are.
 
-    Months are validated before anything is written (a null or invalid month
-    raises and leaves the table unchanged); an empty batch is a no-op. When no
+    The batch is written once, to the shared folder. Its months are validated there before the table changes (a null or
+    invalid month raises and leaves the table unchanged); an empty batch is a no-op. When no
     table exists yet the batch creates it (files other than month directories,
-    such as a load journal, are left alone). Returns the loaded months.
+    such as a load journal, are left alone). The rows that are replaced are kept beside the
+    staged ones, for `undo_last_load`. `layout` takes the staged rows and their number. Returns the loaded months.
     """
-    if months is None:
-        months = batch_months(batch)
+    stage = stage_rows(batch, "months")
+    staged = spark.read.parquet(stage)
+    counts = month_counts(staged)
+    months = list(counts)
     if not months:
         return []
     finish_swaps(spark, path)
+    schema, replaced = staged.schema, None
     if table_exists(spark, path):
-        batch = conform_to_table(batch, table_schema(spark, path))
-    overwrite_months(batch, path, max_records_per_file, layout)
+        current = read_fact_table(spark, path)
+        schema = current.schema
+        replaced = stage_rows(current.where(F.col(MONTH).isin(months)), "replaced")
+    rows = sum(counts.values())
+    _swap_in(spark, stage, path, months, schema, max_records_per_file,
+             (lambda df: layout(df, rows)) if layout else None, replaced=replaced)
     return months
 
 
+def replace_table(
+    spark: SparkSession, batch: DataFrame, path: str, max_records_per_file: int | None = None,
+    layout: Callable[[DataFrame, int], DataFrame] | None = None,
+) -> list[int]:
+    """Make the batch the table's full contents: its months are swapped in, all other months are removed.
+
+    A stop half-way is finished by the next writer, whatever the session's overwrite mode is.
+    """
+    stage = stage_rows(batch, "table")
+    staged = spark.read.parquet(stage)
+    counts = month_counts(staged)
+    rows = sum(counts.values())
+    if counts:
+        _swap_in(spark, stage, path, list(counts), staged.schema, max_records_per_file,
+                 (lambda df: layout(df, rows)) if layout else None, whole=True)
+    elif table_exists(spark, path):
+        _drop_months(spark, path, _stored_months(spark, path))
+    return list(counts)
+
+
+def _stored_months(spark: SparkSession, path: str) -> set[int | None]:
+    """The months that have a directory, None for rows without a month."""
+    fs, p = _hadoop_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    values = [n.partition("=")[2] for n in names if n.startswith(f"{MONTH}=")]
+    return {int(v) if v.lstrip("-").isdigit() else None for v in values}
+
+
 def delete_months(spark: SparkSession, path: str, months: Iterable[int]) -> None:
-    """Remove every row of the given months, deleting their stored files.
+    """Remove every row of the given months, deleting their stored files; absent months change nothing."""
+    finish_swaps(spark, path)
+    _drop_months(spark, path, {int(m) for m in months})
+
+
+def _drop_months(spark: SparkSession, path: str, months: set[int | None]) -> None:
+    """Remove months (None: the rows without one).
 
     The table folder is registered under a temporary catalog name and each month
     is overwritten through a static partition with an empty query, which Spark
-    implements by deleting the month's directory. Absent months and an empty
-    list change nothing; dropping the registration leaves the files alone.
+    implements by deleting the month's directory. Dropping the registration leaves the files alone.
     """
-    months = sorted({int(m) for m in months})
-    finish_swaps(spark, path)
     if not months or not table_exists(spark, path):
         return
     schema = table_schema(spark, path)
@@ -241,14 +347,15 @@ def delete_months(spark: SparkSession, path: str, months: Iterable[int]) -> None
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
     location = path.replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE {name} ({ddl}, `{MONTH}` INT) USING parquet "
+        f"CREATE TABLE {name} ({ddl}, `{MONTH}` STRING) USING parquet "
         f"PARTITIONED BY (`{MONTH}`) LOCATION '{location}'"
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for m in months:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{MONTH}` = {m}) SELECT {nulls} WHERE false")
+        for m in sorted(months, key=str):
+            value = NO_MONTH if m is None else m
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{MONTH}` = '{value}') SELECT {nulls} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -274,26 +381,22 @@ def dedupe_months(spark: SparkSession, path: str) -> list[int]:
     return sorted(months, key=lambda m: (m is None, m))
 
 
-def replace_months_in_named_table(spark: SparkSession, batch: DataFrame, name: str) -> list[int]:
-    """Month replacement for a catalog table partitioned by month (created on first load).
-
-    `insertInto` binds columns by position, so the batch is aligned to the
-    table's columns and order first; dynamic partition overwrite is switched on
-    for the session only for this write and the previous setting restored.
-    """
-    months = batch_months(batch)
-    if not months:
-        return []
+def named_table_location(spark: SparkSession, name: str, schema: T.StructType = FACT_SCHEMA) -> str:
+    """The folder of a catalog table partitioned by month, which is created empty when it doesn't exist."""
     if not spark.catalog.tableExists(name):
-        batch.write.partitionBy(MONTH).format("parquet").saveAsTable(name)
-        return months
-    target = spark.table(name)
-    aligned = conform_to_table(batch, target.schema).select(*target.columns)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        aligned.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+        spark.createDataFrame([], schema).write.partitionBy(MONTH).format("parquet").saveAsTable(name)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return described.first()["data_type"]
+
+
+def register_months(spark: SparkSession, name: str) -> None:
+    """Make months written to a named table's folder known to the catalog."""
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
+def replace_months_in_named_table(spark: SparkSession, batch: DataFrame, name: str) -> list[int]:
+    """Month replacement for a catalog table partitioned by month (created on first load), journalled in its folder."""
+    months = replace_months(spark, batch, named_table_location(spark, name, batch.schema))
+    register_months(spark, name)
     return months

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfact.functions import file_month_of, valid_month
+from monthfact.functions import file_month_of, file_name_of, valid_month
 from monthfact.operators.conform import (
     conform_reduced,
     normalize_columns,
@@ -27,11 +27,13 @@ from monthfact.operators.layout import DEFAULT_ROWS_PER_FILE, zorder_cluster
 from monthfact.operators.joins import broadcast_if_small
 from monthfact.operators.rollup import batch_from_layouts, control_totals, monthly_rollup
 from monthfact.operators.table import (
-    month_counts,
     create_table,
     finish_swaps,
+    named_table_location,
     read_fact_table,
+    register_months,
     replace_months,
+    replace_table,
     unfinished_loads,
     write_journal,
 )
@@ -45,12 +47,13 @@ SLICE_NAME = "{month}_fato_mensal_redz.parquet"
 
 @dataclass
 class LoadResult:
-    """What a load did: months replaced, their control totals, set-aside lines, earlier unfinished loads."""
+    """What a load did: months replaced, their control totals, set-aside lines, earlier unfinished loads, refused months."""
 
     months: list[int]
     control_totals: DataFrame | None
     quarantine: str | None = None
     unfinished_before: list[dict] = field(default_factory=list)
+    refused: list[int] = field(default_factory=list)
 
 
 def quarantine_months(layouts: list[DataFrame], location: str) -> list[DataFrame]:
@@ -70,26 +73,24 @@ def quarantine_months(layouts: list[DataFrame], location: str) -> list[DataFrame
     return kept
 
 
-def write_batch(
-    spark: SparkSession,
-    staged: DataFrame,
-    table_path: str,
-    months: list[int],
-    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-    rows: int | None = None,
-) -> None:
-    """Replace `months` of the table with the staged batch, clustered and sized in the same write.
+def clustered_layout(rows_per_file: int):
+    """Arrange a batch in files of about `rows_per_file` rows, clustered on month, municipality code and gender.
 
-    The batch is range-partitioned on (month, Z-value of code and gender), so
-    each month lands in a few large files clustered for skipping, and the swap
-    is journalled: one that stops half-way is finished by the next writer.
+    The rows are range-partitioned on (month, Z-value of code and gender), so
+    each month lands in a few large files and filters on any of the three skip most of them.
     """
-    n_files = None if rows is None else max(1, math.ceil(rows / rows_per_file))
+    def layout(batch: DataFrame, rows: int) -> DataFrame:
+        return zorder_cluster(batch, [CODE, "Genero"], n_files=max(1, math.ceil(rows / rows_per_file)))
 
-    def layout(batch: DataFrame) -> DataFrame:
-        return zorder_cluster(batch, [CODE, "Genero"], n_files=n_files, rows_per_file=rows_per_file)
+    return layout
 
-    replace_months(spark, staged, table_path, months=months, max_records_per_file=rows_per_file, layout=layout)
+
+def months_with_bad_lines(layouts: list[DataFrame], chosen: DataFrame) -> list[int]:
+    """File months of which a chosen file holds a line with a null or invalid month. Reads the months only."""
+    bad = [normalize_columns(df).select(SOURCE, F.col(MONTH).try_cast("int").alias(MONTH))
+           .where(~F.coalesce(valid_month(MONTH), F.lit(False))).select(SOURCE).distinct() for df in layouts]
+    files = union_batches(bad).distinct().join(chosen.withColumnRenamed("path", SOURCE), SOURCE)
+    return sorted(r["file_month"] for r in files.select("file_month").distinct().collect())
 
 
 def load_increment(
@@ -104,36 +105,57 @@ def load_increment(
 
     Files: fact files of the landing area; only pre-aggregated ones when any
     exist (`per_month=False`), or that preference applied within each file
-    month (`per_month=True`). With `quarantine=True`, lines with a null or
-    invalid month are written aside instead of failing the load. Every month in
-    the batch is replaced whole; a batch with a null or invalid month fails
-    before the table changes; an empty batch changes nothing. Loading the same
-    input twice gives the same table. An earlier load that stopped half-way is
-    finished first, whatever this load's months are.
+    month (`per_month=True`). Every month in the batch is replaced whole; an empty batch changes nothing. Loading the same
+    input twice gives the same table, and `undo_last_load` takes a load back.
+
+    Lines with a null or invalid month: with `quarantine=True` they are written aside and the rest loads. Otherwise they
+    fail the load before the table changes or, with `per_month=True`, refuse only the months of the files that
+    hold them: none of these files load, other files' lines of these months are left out, and the table keeps them as
+    they are. An earlier load that stopped half-way is finished first, whatever this load's months are.
     """
     unfinished = unfinished_loads(spark, table_path)
     finish_swaps(spark, table_path)
     files = L.discover_files(landing.manifest())
     chosen = L.prefer_reduced_per_month(files) if per_month else L.prefer_reduced(files)
     layouts = landing.lines(chosen)
-    quarantine_at = None
+    quarantine_at, refused = None, []
     if quarantine:
         quarantine_at = fresh_location(spark, "quarantine")
         layouts = quarantine_months(layouts, quarantine_at)
+    elif per_month and layouts:
+        refused = months_with_bad_lines(layouts, chosen)
+        if refused:
+            chosen = chosen.where(~F.col("file_month").isin(refused))
+            layouts = landing.lines(chosen)
+            if not layouts:
+                return LoadResult([], None, None, unfinished, refused)
     batch = batch_from_layouts(layouts)
-    stage = fresh_location(spark, "stage")
-    batch.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage)
-    counts = month_counts(staged)
-    months = list(counts)
+    if refused:
+        batch = batch.where(~F.col(MONTH).isin(refused))
+    months = replace_months(spark, batch, table_path, max_records_per_file=rows_per_file,
+                            layout=clustered_layout(rows_per_file))
     if not months:
-        return LoadResult([], None, quarantine_at, unfinished)
-    write_batch(spark, staged, table_path, months, rows_per_file, rows=sum(counts.values()))
+        return LoadResult([], None, quarantine_at, unfinished, refused)
     for run in unfinished:
         if "stage" not in run and set(run.get("months", [])) <= set(months):
             write_journal(spark, table_path, run["run"], "done", {"run": run["run"], "repaired": True})
     totals = control_totals(read_fact_table(spark, table_path), months)
-    return LoadResult(months, totals, quarantine_at, unfinished)
+    return LoadResult(months, totals, quarantine_at, unfinished, refused)
+
+
+def landing_facts(landing: L.LandingArea) -> DataFrame:
+    """The fact rows of all files of a landing area, each file read by its own headers, without loading them.
+
+    Fails when two headers of one file mean the same column.
+    """
+    return batch_from_layouts(landing.lines(L.discover_files(landing.manifest())))
+
+
+def load_into_named_table(spark: SparkSession, landing: L.LandingArea, name: str, **options) -> LoadResult:
+    """The monthly load with a catalog table as its target; the first load creates it. Takes load_increment's options."""
+    result = load_increment(spark, landing, named_table_location(spark, name), **options)
+    register_months(spark, name)
+    return result
 
 
 def ingested_landing(spark: SparkSession, base_dir: str) -> L.IngestedLanding:
@@ -206,7 +228,11 @@ def prepare_all_months(spark: SparkSession, manifest: DataFrame, payments: DataF
     table partitioned by slice month, from which each slice file is written.
     Returns all slices stacked with `slice_month`.
     """
-    files = raw_file_months(manifest)
+    return _issue_slices(spark, raw_file_months(manifest), payments, out_dir)
+
+
+def _issue_slices(spark: SparkSession, files: DataFrame, payments: DataFrame, out_dir: str) -> DataFrame:
+    """Write one slice per `slice_month` of the files from their lines; returns all of them stacked."""
     tagged = payments.join(broadcast_if_small(files), SOURCE, "inner")
     parts = project_payments(tagged, keep=["slice_month"])
     rolled = monthly_rollup(parts, by=["slice_month"])
@@ -219,22 +245,39 @@ def prepare_all_months(spark: SparkSession, manifest: DataFrame, payments: DataF
     return staged.select("slice_month", *FACT_COLUMNS)
 
 
+def reissue_months(spark: SparkSession, manifest: DataFrame, payments: DataFrame, out_dir: str,
+                   months: list[int] | None = None, corrected_in: str = "Files/reenvio/",
+                   mark: str = "_reenvio") -> DataFrame:
+    """Issue the slices of months with corrected files again, or of the given months; other slices stay untouched.
+
+    A corrected file takes the place of the raw file with the same name without the mark, or is added when there is none.
+    """
+    named = F.regexp_replace(file_name_of(SOURCE), mark + r"\.parquet$", ".parquet")
+    corrected = (
+        manifest.where(F.col("path").startswith(corrected_in) & F.col("path").endswith(f"{mark}.parquet"))
+        .select(F.col("path").alias(SOURCE), file_month_of("path").alias("slice_month"))
+        .where(F.col("slice_month").isNotNull())
+    )
+    originals = corrected.select(named.alias("_name"))
+    kept = raw_file_months(manifest).withColumn("_name", file_name_of(SOURCE)).join(originals, "_name", "left_anti")
+    files = kept.drop("_name").union(corrected)
+    if months is None:
+        files = files.join(corrected.select("slice_month").distinct(), "slice_month", "left_semi")
+    else:
+        files = files.where(F.col("slice_month").isin(months))
+    return _issue_slices(spark, files.select(SOURCE, "slice_month"), payments, out_dir)
+
+
 def rebuild_fact_table(
     spark: SparkSession, layouts: list[DataFrame], table_path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE
 ) -> None:
     """Create the table from scratch from raw lines of every layout (lines with invalid months left out).
 
-    The rollup is computed once and staged as a written table, so the passes
-    that size and cluster the output read the small aggregate, never the raw
-    lines again. It is then written partitioned by month and clustered on
+    The rollup is staged as a written table, then swapped in partitioned by month and clustered on
     municipality code and gender; any earlier table at the location is replaced.
     """
     lines = union_batches([project_payments(df) for df in layouts]).where(valid_month(MONTH))
-    stage = fresh_location(spark, "stage")
-    monthly_rollup(lines).write.mode("errorifexists").parquet(stage)
-    fact = spark.read.parquet(stage)
-    laid = zorder_cluster(fact, [CODE, "Genero"], rows_per_file=rows_per_file)
-    laid.write.mode("overwrite").partitionBy(MONTH).option("maxRecordsPerFile", rows_per_file).parquet(table_path)
+    replace_table(spark, monthly_rollup(lines), table_path, rows_per_file, clustered_layout(rows_per_file))
 
 
 # Jobs over a folder of tables, each writing under a fresh folder of the shared root.
@@ -257,6 +300,14 @@ def every_month_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def reissued_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The slices of months for which corrected files arrived, stacked with the slice month."""
+    return reissue_months(
+        spark, read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "payments"),
+        fresh_location(spark, "slices"),
+    )
+
+
 def rebuilt_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table rebuilt from all raw payments of both layouts, read back."""
     path = fresh_location(spark, "fact")
@@ -357,6 +408,23 @@ def _created_sql() -> str:
     return _rollup_of(_valid_lines(TYPED_PAYMENTS_SQL))
 
 
+_CORRECTED = "starts_with(path, 'Files/reenvio/') AND ends_with(path, '_reenvio.parquet')"
+_NAME = "regexp_extract({}, '[^/]*$')"
+
+# The slices of months with corrected files, from these and the raw files that they don't replace.
+REISSUED_SLICES_SQL = EVERY_MONTH_SLICE_SQL.replace(_RAW_FILE_MONTHS, f"""
+WITH c AS (
+  SELECT path AS arquivo_origem, replace({_NAME.format('path')}, '_reenvio.parquet', '.parquet') AS original,
+         TRY_CAST(nullif(regexp_extract({_NAME.format('path')}, '(\\d{{6}})', 1), '') AS INTEGER) AS slice_month
+  FROM landing_files WHERE {_CORRECTED}
+)
+SELECT arquivo_origem, slice_month FROM c
+UNION ALL
+SELECT * FROM ({_RAW_FILE_MONTHS})
+WHERE slice_month IN (SELECT slice_month FROM c)
+  AND {_NAME.format('arquivo_origem')} NOT IN (SELECT original FROM c WHERE slice_month IS NOT NULL)
+""")
+
 # The table rebuilt from both layouts' lines with valid months.
 REBUILT_TABLE_SQL = _rebuilt_sql()
 

@@ -154,7 +154,7 @@ class IngestedLanding(LandingArea):
 
     def __init__(self, listing: DataFrame, contents: list[DataFrame]):
         self._listing = listing
-        self._contents = contents
+        self.contents = contents
 
     def manifest(self) -> DataFrame:
         return self._listing
@@ -163,7 +163,7 @@ class IngestedLanding(LandingArea):
         from monthfact.operators.joins import broadcast_if_small
 
         chosen = broadcast_if_small(paths.select(F.col("path").alias("arquivo_origem")).distinct())
-        return [c.join(chosen, "arquivo_origem", "left_semi") for c in self._contents]
+        return [c.join(chosen, "arquivo_origem", "left_semi") for c in self.contents]
 
 
 class FolderLanding(LandingArea):

@@ -219,3 +219,66 @@ def test_a_rewrite_stopped_half_way_loses_no_month(spark, sf001, where, monkeypa
     assert table.unfinished_loads(spark, where) == [] and any("202406" in r for r in after_stop)
     changes[change]()
     assert rows() == after_stop
+
+
+def _every_row(spark, where):
+    columns = ["mes_competencia", "Genero", "Cod_Municipio_Siafi", "valor_total_pago", "dt_carga"]
+    return sorted(map(str, table.read_fact_table(spark, where).select(columns).collect()))
+
+
+def _two_loads(spark, sf001, where):
+    """A table with a null month and repeats, one load over it, and a second one that also brings a new month."""
+    history = spark.read.parquet(f"{sf001}/fact_history.parquet").where("mes_competencia IN (202405, 202406, 202407)")
+    start = history.union(history.limit(3).withColumn("mes_competencia", F.lit(None).cast("int")))
+    start.write.partitionBy("mes_competencia").parquet(where)
+    states = [_every_row(spark, where)]
+    table.replace_months(spark, history.where("mes_competencia = 202406").drop("dt_carga").limit(9), where)
+    states.append(_every_row(spark, where))
+    wrong = history.where("mes_competencia <> 202405").withColumn(
+        "mes_competencia", F.when(F.col("mes_competencia") == 202407, 202501).otherwise(F.col("mes_competencia")))
+    assert table.replace_months(spark, wrong, where) == [202406, 202501]
+    return states
+
+
+def test_loads_are_undone_one_by_one(spark, sf001, where):
+    start, first = _two_loads(spark, sf001, where)
+    assert table.undo_last_load(spark, where) == [202406, 202501]
+    assert _every_row(spark, where) == first
+    layout.compact_table(spark, where)
+    assert table.undo_last_load(spark, where) == [202406]
+    assert _every_row(spark, where) == start
+    with pytest.raises(table.NothingToUndoError):
+        table.undo_last_load(spark, where)
+    assert _every_row(spark, where) == start
+
+
+@pytest.mark.parametrize("stopped_at", ["_swap_months", "_drop_months"])
+@pytest.mark.parametrize("next_step", ["undo", "load"])
+def test_an_undo_stopped_half_way_is_finished(spark, sf001, where, monkeypatch, stopped_at, next_step):
+    _, first = _two_loads(spark, sf001, where)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, stopped_at, stop)
+        with pytest.raises(InterruptedError):
+            table.undo_last_load(spark, where)
+    if next_step == "undo":
+        assert table.undo_last_load(spark, where) == [202406, 202501]
+    else:
+        table.replace_months(spark, table.read_fact_table(spark, where).where("mes_competencia = 202405"), where)
+    assert _every_row(spark, where) == first
+
+
+def test_a_replaced_table_keeps_no_other_month(spark, sf001, where):
+    history = spark.read.parquet(f"{sf001}/fact_history.parquet")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        history.withColumn("mes_competencia", F.when(F.col("Genero") == "Feminino", F.col("mes_competencia"))).write.partitionBy(
+            "mes_competencia").parquet(where)
+        table.replace_table(spark, history.where("mes_competencia = 202406").drop("dt_carga"), where)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert {r[0] for r in table.read_fact_table(spark, where).select("mes_competencia").distinct().collect()} == {202406}
+    assert "dt_carga" not in table.read_fact_table(spark, where).columns
