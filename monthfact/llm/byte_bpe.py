@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from monthfact.llm.words import mix, text_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000  # finished pre-tokens kept by a Python worker
+REMEMBERED = 200_000  # finished pre-tokens kept by a Python worker
+REMEMBERED_BYTES = 16 << 20  # and their bytes
 BLOCK = 1 << 20  # bytes of text encoded at a time
 PAIR = 20  # bits of the second id in a pair of ids
 
@@ -91,6 +92,7 @@ class Tokenizer:
         self.index = PerfectHash(self.tokens)
         self.split = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}  # ids of pre-tokens
+        self.known_bytes = 0
         id_of = dict(zip(self.tokens, self.ids))
         self.byte_ids = [id_of[bytes([b])] for b in range(256)]
         # Every way to make a token out of two tokens; the pair is one integer.
@@ -135,10 +137,12 @@ class Tokenizer:
 
     def learn(self, pieces: set[str]) -> None:
         """Find the ids of new pre-tokens: whole tokens by the perfect hash, the rest by merging."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         new = [p for p in pieces if p not in self.known]
         raw = [p.encode() for p in new]
+        self.known_bytes += sum(map(len, raw))
         for piece, key, at in zip(new, raw, self.index.candidates(raw).tolist()):
             ids = (self.ids[at],) if self.tokens[at] == key else self.merge(key)
             self.known[piece] = pack(f"{len(ids)}i", *ids)

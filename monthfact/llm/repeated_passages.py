@@ -30,6 +30,7 @@ from monthfact.llm.words import Words, sequence_hashes, text_blocks, words
 
 WINDOW = 20  # words of a window
 GROUP = 2  # words of a minimiser
+BLOCK = 4 << 20  # bytes of text searched at a time
 CHUNK = 100_000  # packed strings compared at a time
 
 # `place` holds the text's checksum and the first word; `packed` the words, or four bytes for the length of a
@@ -52,7 +53,7 @@ def common_groups(texts: DataFrame, share: float, length: int = GROUP) -> np.nda
     """
 
     def count(batches):
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK):
             w = words(block.column("text"))
             at = w.runs(length)
             found, n = np.unique(sequence_hashes(w.hashes(), length)[at], return_counts=True)
@@ -90,7 +91,7 @@ def packed_windows(texts: DataFrame, common: np.ndarray, window: int = WINDOW, g
     """One row per run of windows with one minimiser, and one per range found to be repeated within a block."""
 
     def pack(batches):
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK):
             w = words(block.column("text"))
             at = w.runs(window)
             if not len(at):
@@ -237,7 +238,7 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     joined = texts.join(ranges, ["doc", "copy"], "left").select("doc", "text", "firsts", "lengths")
 
     def remove(batches):
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK):
             w = words(block.column("text"))
             firsts, lengths = block.column("firsts"), block.column("lengths")
             n_ranges = firsts.value_lengths().fill_null(0).to_numpy()

@@ -21,7 +21,7 @@ SPACE[[32, 9, 10, 11, 12, 13]] = True
 PUNCTUATION = SPACE.copy()
 PUNCTUATION[[c for c in range(128) if not chr(c).isalnum()]] = True
 
-TEXT_BLOCK = 4 << 20  # bytes of text handled at a time
+TEXT_BLOCK = 1 << 20  # bytes of text handled at a time
 _STEP = 1 << 18  # bytes hashed at a time
 _BASE = 0x9E3779B97F4A7C15  # any odd number: its powers have inverses modulo 2^64
 _MASK = (1 << 64) - 1
