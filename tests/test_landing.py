@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthfact.plans import landing
 from monthfact.sources import landing as L
@@ -97,3 +98,20 @@ def test_ingested_landing_picks_lines_of_chosen_files(spark):
     area = L.IngestedLanding(listing, [lines])
     (picked,) = area.lines(L.discover_files(area.manifest()))
     assert sorted(r.v for r in picked.collect()) == [1, 2]
+
+
+def test_files_with_different_headers_are_read_by_their_own(spark, tmp_path):
+    from monthfact.plans.loads import landing_facts
+
+    current = spark.createDataFrame([(202607, "SP", "0643", "X", "1", "ANA A", 10.0)],
+                                    "mes_competencia int, uf string, cod_municipio_siafi string, nome_municipio string, "
+                                    "nis_favorecido string, nome_favorecido string, valor_parcela double")
+    headers = ["MÊS REFERÊNCIA", "UF", "Código Município SIAFI", "Nome Município", "NIS Favorecido", "Nome-Favorecido",
+               "Valor Parcela"]
+    for i, lines in enumerate([current, current.toDF(*headers)]):
+        lines.write.parquet(f"{tmp_path}/Files/{i}")
+    (row,) = landing_facts(L.FolderLanding(spark, str(tmp_path))).collect()
+    assert (row["Cod_Municipio_Siafi"], row["total_beneficiarios"], float(row["valor_total_pago"])) == (643, 2, 20.0)
+    current.withColumn("Valor-Parcela", F.lit(1.0)).write.parquet(f"{tmp_path}/Files/collision")
+    with pytest.raises(ValueError, match="valor_parcela"):
+        landing_facts(L.FolderLanding(spark, str(tmp_path)))

@@ -14,7 +14,7 @@ from monthfact.operators import table
 from monthfact.operators.conform import project_payments
 from monthfact.operators.rollup import monthly_rollup
 from monthfact.plans import loads
-from monthfact.sources.landing import FolderLanding, list_landing
+from monthfact.sources.landing import FolderLanding, IngestedLanding, list_landing
 from monthfact.streaming import landing as S
 from test_rollup_rules import EDGE_LINES
 
@@ -228,3 +228,19 @@ def test_files_of_one_folder_keep_their_own_headers(spark, scratch):
                                          month)
         (row,) = spark.read.parquet(path).collect()
         assert (done, row.mes_competencia, row.Cod_Municipio_Siafi) == (wanted, wanted, 643)
+
+
+def test_a_month_with_a_bad_line_is_refused_alone(spark, scratch):
+    # Made-up lines: the file of 202607 holds a line without a month, and the next file a late line of 202607.
+    good = EDGE_LINES[0][1:]
+    files = {"202606": [202606], "202607": [202607, None], "202608": [202608, 202607]}
+    lines = spark.createDataFrame(
+        [(month, *good, f"Files/{name}_x.parquet") for name, months in files.items() for month in months],
+        "mes_competencia int, uf string, nome_municipio string, cod_municipio_siafi string, nome_favorecido string, "
+        "nis_favorecido string, valor_parcela double, arquivo_origem string")
+    listing = spark.createDataFrame([(f"Files/{name}_x.parquet",) for name in files], "path string")
+    target = os.path.join(tempfile.mkdtemp(prefix="refused-", dir=scratch), "fact")
+    result = loads.load_increment(spark, IngestedLanding(listing, [lines]), target, per_month=True)
+    assert result.refused == [202607] and result.months == [202606, 202608]
+    with pytest.raises(table.InvalidMonthError):
+        loads.load_increment(spark, IngestedLanding(listing, [lines]), target)
