@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from monthfact.schema import AMOUNT_TYPE, MONEY_TYPE, TOTAL_TYPE, UPLIFT_FACTOR, UPLIFT_SINCE
 
@@ -101,6 +102,7 @@ def adjust_amount(
     month: Column | str,
     since: int = UPLIFT_SINCE,
     factor: Decimal = UPLIFT_FACTOR,
+    kind: DecimalType = MONEY_TYPE,
 ) -> Column:
     """Apply the dated uplift: from month `since` (inclusive) multiply by `factor` and round to cents.
 
@@ -109,7 +111,7 @@ def adjust_amount(
     """
     v = _col(amount)
     return (
-        F.when(_col(month) >= since, F.round(v * F.lit(factor), 2)).otherwise(v).cast(MONEY_TYPE)
+        F.when(_col(month) >= since, F.round(v * F.lit(factor), 2)).otherwise(v).cast(kind)
     )
 
 

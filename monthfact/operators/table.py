@@ -145,12 +145,28 @@ def undo_last_load(spark: SparkSession, path: str) -> list[int]:
     finish_swaps(spark, path)
     if stopped:
         return stopped[-1]["months"]
-    loads = [e for e in _journal(spark, path) if "replaced" in e and "undone" not in e["states"]]
-    if not loads:
+    load = _last_load(spark, path)
+    if load is None:
         raise NothingToUndoError(f"no load of {path} is left to undo")
-    write_journal(spark, path, loads[-1]["run"], "undoing", {"run": loads[-1]["run"]})
-    _restore(spark, path, loads[-1])
-    return loads[-1]["months"]
+    write_journal(spark, path, load["run"], "undoing", {"run": load["run"]})
+    _restore(spark, path, load)
+    return load["months"]
+
+
+def _last_load(spark: SparkSession, path: str) -> dict | None:
+    """The journal entry of the newest load that was not undone."""
+    loads = [e for e in _journal(spark, path) if "replaced" in e and "undone" not in e["states"]]
+    return loads[-1] if loads else None
+
+
+def last_load_sides(spark: SparkSession, path: str) -> tuple[int, DataFrame, DataFrame] | None:
+    """The number of the last load, the rows that it replaced, and the rows of its months now; None without a load."""
+    load = _last_load(spark, path)
+    if load is None:
+        return None
+    after = read_fact_table(spark, path).where(F.col(MONTH).isin(load["months"]))
+    before = spark.read.parquet(load["replaced"]) if load["replaced"] else after.where(F.lit(False))
+    return load["number"], before, after
 
 
 def canonical_order(df: DataFrame, extra: Iterable[str] = ()) -> DataFrame:

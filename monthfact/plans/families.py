@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthfact.operators import families
-from monthfact.sources.tables import read_table
+from monthfact.operators.table import read_fact_table, replace_months, stage_rows
+from monthfact.plans.loads import LoadResult
+from monthfact.schema import CODE, MONTH, TOTAL_TYPE
+from monthfact.sources.tables import fresh_location, read_table
 
 
 def residences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,6 +27,38 @@ def daily_benefits(spark: SparkSession, base_dir: str) -> DataFrame:
     return families.daily_benefit_totals(read_table(spark, base_dir, "family_payments"))
 
 
+def load_family_payments(spark: SparkSession, lines: DataFrame, table_path: str) -> LoadResult:
+    """Load family payments into monthly facts per municipality and benefit type; their months are replaced whole.
+
+    Lines without a valid month, or whose components don't add up to the amount paid, are written aside with their
+    reasons and the others load. Returns the loaded months, their control totals and the folder of the lines set aside.
+    """
+    judged = spark.read.parquet(stage_rows(families.judged_payments(lines), "family-payments"))
+    loadable = F.size("motivos") == 0
+    aside = fresh_location(spark, "quarantine")
+    judged.where(~loadable).write.parquet(aside)
+    months = replace_months(spark, families.family_facts(judged.where(loadable)), table_path)
+    if not months:
+        return LoadResult([], None, aside)
+    totals = (
+        read_fact_table(spark, table_path).where(F.col(MONTH).isin(months)).groupBy(MONTH)
+        .agg(F.count(F.lit(1)).alias("linhas"), F.sum("componentes").alias("componentes"),
+             F.sum("valor_total_pago").cast(TOTAL_TYPE).alias("valor"))
+        .orderBy(F.col(MONTH).desc())
+    )
+    return LoadResult(months, totals, aside)
+
+
+def loaded_family_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A new table of monthly facts per municipality and benefit type after loading all family payments."""
+    path = fresh_location(spark, "family-facts")
+    result = load_family_payments(spark, read_table(spark, base_dir, "family_payments"), path)
+    columns = [MONTH, CODE, "tipo", "familias", "componentes", "valor_total_pago", "valor_total_pago_novo"]
+    if not result.months:
+        return families.family_facts(read_table(spark, base_dir, "family_payments").where(F.lit(False)))
+    return read_fact_table(spark, path).select(*columns)
+
+
 _VALID = "mes_competencia BETWEEN 100000 AND 999999 AND mes_competencia % 100 BETWEEN 1 AND 12"
 
 # Stays are runs of equal municipalities: the family's month number minus the number within its municipality.
@@ -83,3 +119,36 @@ SELECT data_pagamento, tipo, familias, componentes, CAST(valor AS DECIMAL(28,2))
        AS acumulado_mes
 FROM d
 """
+
+LOADED_FAMILY_FACTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM family_payments
+), good AS (
+  SELECT * FROM r WHERE {_VALID}
+    AND valor_pago = coalesce(list_sum(list_transform(beneficios, lambda b: CAST(b.valor AS DECIMAL(28,2)))), 0)
+), parts AS (
+  SELECT mes_competencia, TRY_CAST(trim(cod_municipio_siafi, ' ') AS INTEGER) AS code, id_familia, unnest(beneficios) AS b
+  FROM good
+), facts AS (
+  SELECT mes_competencia, code, upper(b.tipo) AS tipo, count(DISTINCT id_familia) AS familias, count(*) AS componentes,
+         CAST(coalesce(sum(b.valor), 0) AS DECIMAL(28,2)) AS total
+  FROM parts WHERE b IS NOT NULL GROUP BY mes_competencia, code, upper(b.tipo)
+)
+SELECT mes_competencia, code AS Cod_Municipio_Siafi, tipo, familias, componentes, total AS valor_total_pago,
+       CAST(CASE WHEN mes_competencia >= 202607 THEN round(total * 1.1504, 2) ELSE total END AS DECIMAL(28,2))
+       AS valor_total_pago_novo
+FROM facts
+"""
+
+# The latest payments of a family are those that tie for its last month and, within it, its last day.
+FAMILY_REGISTER_SQL = f"""
+WITH v AS (
+  SELECT *, min(mes_competencia) OVER (PARTITION BY id_familia) AS first_month,
+         rank() OVER (PARTITION BY id_familia ORDER BY mes_competencia DESC, data_pagamento DESC NULLS LAST) AS age
+  FROM family_payments WHERE id_familia IS NOT NULL AND {_VALID}
+)
+SELECT id_familia, min(first_month) AS primeiro_mes, max(mes_competencia) AS mes_competencia,
+       max(data_pagamento) AS data_pagamento, max(nis_responsavel) AS nis_responsavel, max(uf) AS uf,
+       max(cod_municipio_siafi) AS cod_municipio_siafi, max(valor_pago) AS valor_pago
+FROM v WHERE age = 1 GROUP BY id_familia
+"""

@@ -11,12 +11,13 @@ dynamic-partition write, and reports control totals for the loaded months.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfact.functions import file_month_of, file_name_of, valid_month
+from monthfact.functions import adjust_amount, file_month_of, file_name_of, month_start, valid_month
 from monthfact.operators.conform import (
     conform_reduced,
     normalize_columns,
@@ -25,11 +26,14 @@ from monthfact.operators.conform import (
 )
 from monthfact.operators.layout import DEFAULT_ROWS_PER_FILE, zorder_cluster
 from monthfact.operators.joins import broadcast_if_small
+from monthfact.operators.release import fact_changes
 from monthfact.operators.rollup import batch_from_layouts, control_totals, monthly_rollup
 from monthfact.operators.table import (
     create_table,
     finish_swaps,
+    last_load_sides,
     named_table_location,
+    overwrite_months,
     read_fact_table,
     register_months,
     replace_months,
@@ -143,6 +147,52 @@ def load_increment(
     return LoadResult(months, totals, quarantine_at, unfinished, refused)
 
 
+def load_and_publish_changes(
+    spark: SparkSession, landing: L.LandingArea, table_path: str, changes_dir: str, **options
+) -> tuple[LoadResult, str | None]:
+    """The monthly load, followed by a list of the facts that it changed, for reports that refresh only those.
+
+    Takes load_increment's options. Returns its result and the folder of the changes, None when nothing was loaded.
+    """
+    result = load_increment(spark, landing, table_path, **options)
+    return result, publish_last_changes(spark, table_path, changes_dir) if result.months else None
+
+
+def publish_last_changes(spark: SparkSession, table_path: str, changes_dir: str) -> str | None:
+    """Write the facts changed by the table's last load to a new folder; returns it, None without a load.
+
+    Only the loaded months are compared, with the rows kept when they were replaced. The folder lies under
+    `carga=<number of the load>`, so that readers of `changes_dir` can ask for the loads since their last refresh.
+    Publishing a load again, after a stop, adds a folder and leaves the earlier one alone.
+    """
+    sides = last_load_sides(spark, table_path)
+    if sides is None:
+        return None
+    number, before, after = sides
+    folder = f"{changes_dir.rstrip('/')}/carga={number}/publicacao={uuid.uuid4().hex[:12]}"
+    fact_changes(before, after).write.parquet(folder)
+    return folder
+
+
+def repair_adjusted_totals(spark: SparkSession, table_path: str) -> LoadResult:
+    """Set each row's date and adjusted total to what its month and unadjusted total imply.
+
+    Only months with a wrong row are rewritten; rows without a valid month, all other columns and repeated rows stay as
+    they are. Returns the rewritten months with their control totals.
+    """
+    finish_swaps(spark, table_path)
+    current = read_fact_table(spark, table_path)
+    right = {"Data": month_start(MONTH), "valor_total_pago_novo": adjust_amount("valor_total_pago", MONTH)}
+    wrong = ~(F.col("Data").eqNullSafe(right["Data"])
+              & F.col("valor_total_pago_novo").eqNullSafe(right["valor_total_pago_novo"]))
+    months = sorted(r[0] for r in current.where(valid_month(MONTH) & wrong).select(MONTH).distinct().collect())
+    if not months:
+        return LoadResult([], None)
+    overwrite_months(current.where(F.col(MONTH).isin(months)).withColumns(right), table_path,
+                     layout=lambda rows: rows.hint("rebalance", MONTH))
+    return LoadResult(months, control_totals(read_fact_table(spark, table_path), months))
+
+
 def landing_facts(landing: L.LandingArea) -> DataFrame:
     """The fact rows of all files of a landing area, each file read by its own headers, without loading them.
 
