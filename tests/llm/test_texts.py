@@ -86,6 +86,28 @@ def test_conversations_read_back(spark, corpus, limits):
     assert parsed_turns("") == []
 
 
+def test_a_long_conversation_is_spread_over_packs(spark, corpus):
+    # Made up: conversation 5 and the turns without an id hold most rows.
+    turns = [(5 if t % 3 else None, t, "assistant" if t % 2 else "user", f"{t} said") for t in range(9000)]
+    turns += [(c, t, "user", "short") for c in (4, 6) for t in range(2)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    packs = packed_conversations(table, max_chars=2000)
+    assert max(len(p.text) for p in packs.collect()) < 10_000
+    got = {r.conv_id: r for r in read_back(packs).collect()}
+    assert set(got) == {None, 4, 5, 6}
+    for c in got:
+        own = [(r, x) for i, _, r, x in turns if i == c]
+        said = "".join(f"{r}\n{x}\n" for r, x in own)
+        loss = "".join(x for r, x in own if r == "assistant")
+        assert (got[c].n_turns, got[c].turns_sha256) == (len(own), hashlib.sha256(said.encode()).hexdigest())
+        assert (got[c].loss_chars, got[c].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_no_conversations(spark, corpus):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert read_back(packed_conversations(none)).count() == 0
+
+
 def test_shards_are_contiguous_and_balanced(corpus, odd_texts):
     rows = sorted(((r.doc_id, r.size, r.shard, r.slot) for r in byte_shards(corpus(odd_texts), 4).collect()))
     assert [(i, s) for i, s, _, _ in rows] == sorted((i, len((t or "").encode()) + 1) for i, t in odd_texts)
