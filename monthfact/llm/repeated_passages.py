@@ -10,7 +10,9 @@ copy is removed.
 Groups of copies stay small everywhere: equal packed strings of one block of
 texts are settled before the shuffle, and word groups that hold a notable share
 of the corpus (found by counting all of it) are used as minimisers only where a
-window has no rarer one. At most 2 / share groups can be that common.
+window has no rarer one. At most 2 / share groups can be that common. The strings of
+one minimiser are compared chunk by chunk in order of their documents, and only
+those with the first occurrence of a window stay in memory for the next chunk.
 
 Documents are ordered by id, null ids last; rows with equal id and text count as
 one document, and both lose the same words. Null and short texts keep all words.
@@ -152,29 +154,31 @@ def _placed(table: pa.Table) -> pd.DataFrame:
                          "copy": place >> 32, "first": place & 0xFFFFFFFF})
 
 
-def _whole_keys(batches, rows: int):
-    """Tables of about `rows` rows that never split the rows of one key; the input is sorted by key."""
+def _by_key(batches, rows: int):
+    """Tables of about `rows` rows, with whether their last key goes on; only a key with more rows than that is split."""
     held = None
     for batch in batches:
         held = pa.concat_tables([held, pa.table(batch)]) if held is not None else pa.table(batch)
         if held.num_rows >= rows:
             keys = held.column("key").to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))
-            if cut:
-                yield held.slice(0, cut).combine_chunks()
-                held = held.slice(cut).combine_chunks()
+            yield held.slice(0, cut or held.num_rows).combine_chunks(), not cut
+            held = held.slice(cut).combine_chunks() if cut else None
     if held is not None and held.num_rows:
-        yield held.combine_chunks()
+        yield held.combine_chunks(), False
 
 
-def _later_copies(table: pa.Table, window: int) -> pd.DataFrame:
-    """Word ranges covered by windows that occur earlier, from all packed strings of some keys."""
+def _later_copies(table: pa.Table, window: int, n_settled: int = 0) -> tuple[pd.DataFrame, np.ndarray]:
+    """Word ranges covered by windows that occur earlier, and the strings in which a window occurs first.
+
+    The first `n_settled` strings are compared with, but their own ranges are known already.
+    """
     ids = _placed(table)
     n_same = ids.groupby("key", sort=False)["key"].transform("size").to_numpy()
     some = np.flatnonzero(n_same > 1)
     some = some[np.lexsort(tuple(ids[c].to_numpy()[some] for c in ("first", "copy", "doc")))]
     if not len(some):
-        return pd.DataFrame({c: [] for c in ("doc", "copy", "first", "n_words")}, dtype=np.int64)
+        return pd.DataFrame({c: [] for c in ("doc", "copy", "first", "n_words")}, dtype=np.int64), np.arange(len(ids))
     packed = table.column("packed").combine_chunks().take(pa.array(some))
     w: Words = words(packed)
     at = w.runs(window)
@@ -201,37 +205,45 @@ def _later_copies(table: pa.Table, window: int) -> pd.DataFrame:
             leader[i] = seen.setdefault(data[begin[i] : end[i]], i)
 
     earlier = (doc != doc[leader]) | (copy != copy[leader]) | (start != start[leader])
+    earlier &= some[row] >= n_settled
     found = pd.DataFrame({"doc": doc[earlier], "copy": copy[earlier], "first": start[earlier], "n_words": window})
-    return _merged(found)
+    return _merged(found), np.unique(some[row[leader]])
 
 
-def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
+                    chunk: int = CHUNK) -> DataFrame:
     """Word ranges (`first`, `n_words`) to remove, per document identity (`doc`, `copy`); ranges may overlap."""
     texts = _documents(docs, doc_id, text)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     common = common_groups(texts, 1 / (20 * partitions))
 
     def compare(batches):
-        for table in _whole_keys(batches, CHUNK):
+        seen = None  # strings of an unfinished key that hold the first occurrence of a window
+        for table, goes_on in _by_key(batches, chunk):
             known = pc.equal(pc.binary_length(table.column("packed")), 4).to_numpy()
             lengths = table.column("packed").filter(pa.array(known)).cast(pa.binary(4)).combine_chunks()
             settled = _placed(table.filter(pa.array(known)))[["doc", "copy", "first"]].assign(
                 n_words=lengths.view(pa.int32()).to_numpy())
-            found = _later_copies(table.filter(pa.array(~known)), window)
+            strings, n_seen = table.filter(pa.array(~known)), 0
+            if seen is not None:
+                strings, n_seen = pa.concat_tables([seen, strings]).combine_chunks(), seen.num_rows
+            found, firsts = _later_copies(strings, window, n_seen)
+            same = strings.column("key").to_numpy()[firsts] == table.column("key")[0].as_py()
+            seen = strings.take(pa.array(firsts[same])) if goes_on else None
             out = pd.concat([settled, found[settled.columns]]).astype(np.int64)
             yield pa.RecordBatch.from_pandas(out.astype({"copy": np.int32, "first": np.int32, "n_words": np.int32}),
                                              preserve_index=False)
 
     packed = packed_windows(texts, common, window)
-    return packed.repartition("key").sortWithinPartitions("key").mapInArrow(
+    return packed.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(
         compare, "doc bigint, copy int, first int, n_words int")
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                              window: int = WINDOW) -> DataFrame:
+                              window: int = WINDOW, chunk: int = CHUNK) -> DataFrame:
     """Every document's id, `n_words`, `n_removed` and `kept_text`: the kept words with one space between."""
     ranges = stored(
-        repeated_ranges(docs, doc_id, text, window).groupBy("doc", "copy").agg(
+        repeated_ranges(docs, doc_id, text, window, chunk).groupBy("doc", "copy").agg(
             F.collect_list("first").alias("firsts"), F.collect_list("n_words").alias("lengths")),
         "repeated-ranges")
     texts = _documents(docs.select(doc_id, text), doc_id, text)

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from samples import split_words
 from monthfact.llm import near_duplicates
@@ -35,6 +36,17 @@ def test_later_copies_of_passages_are_removed(corpus, odd_texts):
     assert got == _kept_words(odd_texts)
 
 
+@pytest.mark.parametrize("chunk", [1, 7])
+def test_a_passage_in_every_document_is_compared_in_chunks(corpus, odd_texts, chunk):
+    # Made up: one notice in all documents, with small changes around and inside it.
+    notice = " ".join(f"notice{k}" for k in range(60))
+    rows = odd_texts + [(5000 + i, f"start{i % 7} {notice if i % 3 else notice.replace('notice30', f'edit{i % 5}')} end{i}")
+                        for i in range(60)]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in
+           without_repeated_passages(corpus(rows).repartition(20), chunk=chunk).collect()}
+    assert got == _kept_words(rows)
+
+
 def test_rows_with_one_id_and_text_are_one_document(corpus):
     text = " ".join(map(str, range(50)))
     rows = without_repeated_passages(corpus([(1, text), (1, text), (None, text)])).collect()
