@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import shutil
 import tempfile
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -221,6 +223,24 @@ def test_a_rewrite_stopped_half_way_loses_no_month(spark, sf001, where, monkeypa
     assert rows() == after_stop
 
 
+def test_a_merge_reads_no_finished_change_of_the_journal(spark, where, monkeypatch):
+    from monthfact.streaming.landing import merge_changed_groups
+
+    def merge(total):
+        update = spark.createDataFrame([(202406, "a", total), (None, "a", total)], "mes_competencia int, k string, n long")
+        merge_changed_groups(update, where, ["mes_competencia", "k"])
+
+    for total in range(3):
+        merge(total)
+    read = []
+    monkeypatch.setattr(table, "json", SimpleNamespace(
+        dumps=json.dumps, loads=lambda text: read.append(text) or json.loads(text)))
+    merge(3)
+    assert not [text for text in read if '"stage"' in text]
+    assert sorted((str(r.mes_competencia), r.n) for r in spark.read.parquet(where).collect()) == [("202406", 3), ("None", 3)]
+    assert [e["number"] for e in table._journal(spark, where)] == [1, 2, 3, 4]
+
+
 def _every_row(spark, where):
     columns = ["mes_competencia", "Genero", "Cod_Municipio_Siafi", "valor_total_pago", "dt_carga"]
     return sorted(map(str, table.read_fact_table(spark, where).select(columns).collect()))
