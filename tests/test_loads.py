@@ -204,6 +204,64 @@ def test_streamed_control_totals_and_late_lines(spark, scratch):
     assert late == [(f1, 202606, 202607, 4, "1900.50"), (f2, 202607, 202608, 4, "900.01")]
 
 
+def _late_stream(spark, scratch, files=4):
+    """A landing folder of small files, each with late lines, and the function that streams it, a file a micro-batch."""
+    root = tempfile.mkdtemp(prefix="stream3-", dir=scratch)
+    landing_dir, target = os.path.join(root, "landing"), os.path.join(root, "late")
+    for i in range(files):
+        name = f"Files/detalhado/202608/202608_{i % 2}.parquet"
+        _write(landing_dir, f"{i}.parquet", CURRENT + ["arquivo_origem"], [r + (name,) for r in EDGE_LINES if r[0] == 202607])
+    schema = spark.read.parquet(landing_dir).schema
+
+    def start(every=None):
+        lines = S.raw_stream(spark, landing_dir, schema, files_per_batch=1)
+        return S.stream_late_lines(lines, target, os.path.join(root, "progress"), every)
+
+    def counts():
+        return sorted((r.arquivo_origem[-9], r.linhas) for r in spark.read.parquet(target).collect())
+
+    return start, counts, target
+
+
+def test_a_run_rewrites_the_months_of_many_files_once(spark, scratch):
+    start, counts, target = _late_stream(spark, scratch)
+    start().awaitTermination()
+    n = 2 * sum(r[0] == 202607 for r in EDGE_LINES)
+    assert counts() == [("0", n), ("1", n)]
+    assert len([f for f in os.listdir(os.path.join(target, "_loads")) if f.endswith(".done.json")]) == 1
+
+
+def test_a_run_stopped_before_the_table_changed_is_finished_by_the_next(spark, scratch, monkeypatch):
+    start, counts, _ = _late_stream(spark, scratch)
+
+    def stop(*args):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "merge_changed_groups", stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            start().awaitTermination()
+    start().awaitTermination()
+    n = 2 * sum(r[0] == 202607 for r in EDGE_LINES)
+    assert counts() == [("0", n), ("1", n)]
+
+
+def test_a_scheduled_stream_keeps_its_table_current(spark, scratch):
+    start, counts, _ = _late_stream(spark, scratch, files=2)
+    query = start(every="1 second")
+    query.processAllAvailable()
+    n = sum(r[0] == 202607 for r in EDGE_LINES)
+    assert counts() == [("0", n), ("1", n)]
+    query.stop()
+
+
+def test_rows_written_once_stay_when_written_again(spark, scratch):
+    folder = os.path.join(tempfile.mkdtemp(prefix="once-", dir=scratch), "7")
+    table.write_once(spark.range(3), folder)
+    table.write_once(spark.range(5), folder)
+    assert spark.read.parquet(folder).count() == 3
+
+
 def test_empty_landing_is_an_error(spark, scratch):
     root = tempfile.mkdtemp(prefix="empty-", dir=scratch)
     os.makedirs(os.path.join(root, "Files"))
