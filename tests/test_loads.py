@@ -156,6 +156,17 @@ def test_stream_survives_restarts(spark, scratch):
     assert _table_rows(spark, target) == want
 
 
+def test_streamed_rollup_rewrites_months_once_for_all_files_of_a_run(spark, scratch):
+    root = tempfile.mkdtemp(prefix="stream-once-", dir=scratch)
+    landing_dir, target = os.path.join(root, "landing"), os.path.join(root, "fact")
+    for i in range(3):
+        _write(landing_dir, f"{i}.parquet", CURRENT + ["arquivo_origem"], [r + (f"{i}.parquet",) for r in EDGE_LINES])
+    lines = S.raw_stream(spark, landing_dir, spark.read.parquet(landing_dir).schema, files_per_batch=1)
+    S.stream_monthly_rollup(lines, target, os.path.join(root, "progress")).awaitTermination()
+    assert _table_rows(spark, target) == _expected(spark, [r[:7] for r in EDGE_LINES * 3])
+    assert len([f for f in os.listdir(os.path.join(target, "_loads")) if f.endswith(".done.json")]) == 1
+
+
 def test_per_month_choice_sees_months_of_spark_written_slices(spark, landing_root, scratch):
     slice_dir = os.path.join(landing_root, "Files", "novos_meses")
     loads.prepare_month(spark, list_landing(spark, landing_root), _lines_with_origin(spark, landing_root), slice_dir)
